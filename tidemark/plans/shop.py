@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import poly_hash
+from tidemark.plans.sql_common import day as _day_sql
+from tidemark.plans.sql_common import hour_end as _hour_sql
+from tidemark.plans.sql_common import trim as _trim_sql
+from tidemark.plans.sql_common import ts as _ts_sql
 from tidemark.functions.text import trim_ws
 from tidemark.functions.timecols import HOUR_S, day_of, epoch_ts, window_end_ts
 from tidemark.operators.distinct import bitmap_distinct, running_distinct
@@ -206,3 +210,133 @@ def write_typed_behavior(typed: DataFrame, path: str) -> None:
     scale; each task writes one file per date it holds instead.
     """
     typed.write.mode("overwrite").partitionBy("event_date").parquet(path)
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_PV = f"{_trim_sql('behavior')} = 'pv'"
+
+
+def _top_by_window_sql(key: str, where: str, n: int, count: str = "views",
+                       extra_key: str = "") -> str:
+    part = f", {extra_key}" if extra_key else ""
+    return f"""
+WITH rows AS (
+  SELECT {extra_key + ', ' if extra_key else ''}{key}, epoch_s FROM shop_behavior WHERE {where}
+), wins AS (
+  SELECT {extra_key + ', ' if extra_key else ''}{key},
+         (floor(epoch_s / 300.0) + j) * 300 AS end_s
+  FROM rows CROSS JOIN range(1, 13) t(j)
+), counts AS (
+  SELECT end_s{part}, {key}, count(*) AS {count} FROM wins GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY end_s{part}
+                               ORDER BY {count} DESC, {key} ASC) AS rnk
+  FROM counts
+)
+SELECT {_ts_sql('end_s')} AS window_end{part}, CAST(rnk AS INTEGER) AS rank,
+       {key}, {count}
+FROM ranked WHERE rnk <= {n}
+"""
+
+
+HOT_ITEMS_SQL = _top_by_window_sql("item_id", f"{_PV} AND item_id IS NOT NULL", 3)
+
+HOT_CATEGORIES_SQL = _top_by_window_sql("category_id",
+                                        f"{_PV} AND category_id IS NOT NULL", 3)
+
+_HOT_BY_BEHAVIOR_BODY = _top_by_window_sql(
+    "item_id", "b IN ('pv', 'cart', 'fav', 'buy') AND item_id IS NOT NULL", 3,
+    count="events", extra_key="b")
+HOT_ITEMS_BY_BEHAVIOR_SQL = f"""
+SELECT window_end, b AS behavior, rank, item_id, events FROM (
+{_HOT_BY_BEHAVIOR_BODY.replace('FROM shop_behavior',
+    f"FROM (SELECT {_trim_sql('behavior')} AS b, item_id, epoch_s FROM shop_behavior)")}
+)
+"""
+
+HOT_ITEMS_REPORT_SQL = f"""
+WITH top AS ({HOT_ITEMS_SQL})
+SELECT window_end,
+       'windowEnd时间：' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0' || chr(10) ||
+       string_agg('排行榜top' || rank || ': 热门商品ID=' || item_id || ' 浏览量计数=' || views,
+                  chr(10) ORDER BY rank) || chr(10) || repeat('=', 32) AS report
+FROM top GROUP BY window_end
+"""
+
+ITEM_WINDOW_AVG_TIME_SQL = f"""
+WITH wins AS (
+  SELECT item_id, epoch_s, (floor(epoch_s / 300.0) + j) * 300 AS end_s
+  FROM shop_behavior CROSS JOIN range(1, 13) t(j)
+  WHERE {_PV} AND item_id IS NOT NULL
+)
+SELECT {_ts_sql('end_s')} AS window_end, item_id, count(*) AS views,
+       avg(epoch_s) AS avg_epoch_s
+FROM wins GROUP BY end_s, item_id
+"""
+
+PAGE_VIEWS_SQL = f"""
+SELECT {_hour_sql()} AS window_end, count(*) AS views
+FROM shop_behavior WHERE {_PV} GROUP BY 1
+"""
+
+UNIQUE_VISITORS_SQL = f"""
+SELECT {_hour_sql()} AS window_end, count(DISTINCT user_id) AS visitors
+FROM shop_behavior WHERE {_PV} GROUP BY 1
+"""
+
+# Decimal text of the user id folded with h = (h * 61 + code) mod 2^29.
+UNIQUE_VISITORS_BITMAP_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT {_hour_sql()} AS window_end, CAST(user_id AS VARCHAR) AS u
+  FROM shop_behavior WHERE {_PV}
+), h AS (
+  SELECT window_end,
+         list_reduce(list_prepend(CAST(0 AS BIGINT),
+                                  list_transform(string_split(u, ''), lambda c: CAST(ascii(c) AS BIGINT))),
+                     lambda acc, c: (acc * 61 + c) % 536870912) AS pos
+  FROM v
+)
+SELECT window_end, count(DISTINCT pos) AS visitors FROM h GROUP BY 1
+"""
+
+UNIQUE_VISITORS_RUNNING_SQL = f"""
+WITH v AS (
+  SELECT {_hour_sql()} AS window_end, epoch_s, user_id FROM shop_behavior WHERE {_PV}
+), firsts AS (
+  SELECT window_end, user_id, min(epoch_s) AS f FROM v GROUP BY 1, 2
+)
+SELECT v.window_end, {_ts_sql('v.epoch_s')} AS ts, v.user_id,
+       (SELECT count(*) FROM firsts WHERE firsts.window_end = v.window_end
+                                      AND firsts.f <= v.epoch_s) AS visitors
+FROM v
+"""
+
+PAGE_VIEWS_BY_CATEGORY_HOURLY_SQL = f"""
+SELECT {_hour_sql()} AS window_end, category_id, count(*) AS views,
+       count(DISTINCT user_id) AS visitors
+FROM shop_behavior WHERE {_PV} GROUP BY 1, 2
+"""
+
+ITEM_VIEWS_HOURLY_SQL = f"""
+SELECT {_hour_sql()} AS window_end, item_id, count(*) AS views,
+       count(DISTINCT user_id) AS visitors
+FROM shop_behavior WHERE {_PV} AND item_id IS NOT NULL GROUP BY 1, 2
+"""
+
+PAGE_VIEWS_DAILY_SQL = f"""
+SELECT {_day_sql()} AS day, count(*) AS views, count(DISTINCT user_id) AS visitors
+FROM shop_behavior WHERE {_PV} GROUP BY 1
+"""
+
+BEHAVIOR_COUNTS_HOURLY_SQL = f"""
+SELECT {_hour_sql()} AS window_end, {_trim_sql('behavior')} AS behavior,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM shop_behavior GROUP BY 1, 2
+"""
+
+SHOP_BEHAVIOR_TYPED_SQL = f"""
+SELECT user_id, item_id, category_id, {_trim_sql('behavior')} AS behavior,
+       {_ts_sql('epoch_s')} AS ts, {_day_sql()} AS event_date
+FROM shop_behavior
+"""
