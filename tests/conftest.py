@@ -78,7 +78,8 @@ def assert_same(spark_df, duck_df: pd.DataFrame, float_tol: float = 1e-9) -> Non
             diff = (a.astype(float) - b.astype(float)).abs().fillna(0)
             assert (diff <= float_tol * (1 + b.astype(float).abs().fillna(0))).all(), c
         elif pd.api.types.is_datetime64_any_dtype(a):
-            assert (a.values == b.values).all(), c
+            same = (a.values == b.values) | (pd.isna(a).values & pd.isna(b).values)
+            assert same.all(), (c, [(x, y) for x, y, ok in zip(a, b, same) if not ok][:5])
         else:
             av = [None if pd.isna(v) else (int(v) if isinstance(v, float) else v) for v in a]
             bv = [None if pd.isna(v) else (int(v) if isinstance(v, float) else v) for v in b]

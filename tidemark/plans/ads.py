@@ -18,6 +18,10 @@ from tidemark.operators.caps import (
     apply_cap, first_over_cap, over_cap_groups, with_period)
 from tidemark.operators.windows import sliding_sums
 from tidemark.plans.common import load
+from tidemark.plans.sql_common import day as day_sql
+from tidemark.plans.sql_common import hour_end as hour_sql
+from tidemark.plans.sql_common import trim as trim_sql
+from tidemark.plans.sql_common import ts as ts_sql
 
 DAILY_CAP = 50
 WINDOW_S = 3600
@@ -26,8 +30,12 @@ SLIDE_S = 5
 FRAUD_MESSAGE = "点击超过50次"
 
 PAIR = ["user_id", "ad_id"]
-CLICK_ORDER = [F.col("epoch_s").asc(), F.col("province").asc_nulls_first(),
-               F.col("city").asc_nulls_first()]
+
+
+def click_order() -> list[F.Column]:
+    """Order of a pair's clicks: time, then province and city, nulls first."""
+    return [F.col("epoch_s").asc(), F.col("province").asc_nulls_first(),
+            F.col("city").asc_nulls_first()]
 
 
 def _with_day(clicks: DataFrame, period_s: int | None = DAY_S) -> DataFrame:
@@ -37,14 +45,14 @@ def _with_day(clicks: DataFrame, period_s: int | None = DAY_S) -> DataFrame:
 def kept_clicks(clicks: DataFrame, cap: int = DAILY_CAP,
                 period_s: int | None = DAY_S) -> DataFrame:
     """Clicks that pass the per-pair cap of each period (``_period`` added)."""
-    return apply_cap(_with_day(clicks, period_s), [*PAIR, "_period"], CLICK_ORDER, cap)
+    return apply_cap(_with_day(clicks, period_s), [*PAIR, "_period"], click_order(), cap)
 
 
 def fraud_warnings(clicks: DataFrame, cap: int = DAILY_CAP,
                    period_s: int | None = DAY_S) -> DataFrame:
     """The first click over the cap per pair and period."""
     first = first_over_cap(_with_day(clicks, period_s), [*PAIR, "_period"],
-                           CLICK_ORDER, cap)
+                           click_order(), cap)
     return first.select(*PAIR, "_period", epoch_ts("epoch_s").alias("warn_ts"),
                         F.lit(FRAUD_MESSAGE).alias("message"))
 
@@ -99,3 +107,57 @@ def ad_clicks_by_city_hourly(spark: SparkSession, base: str) -> DataFrame:
                         trim_ws("province").alias("province"),
                         trim_ws("city").alias("city")).agg(
         F.count(F.lit(1)).alias("clicks"))
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_RANKED_CLICKS = """
+  SELECT *, floor(epoch_s / 86400.0) AS d,
+         row_number() OVER (PARTITION BY user_id, ad_id, floor(epoch_s / 86400.0)
+                            ORDER BY epoch_s, province NULLS FIRST, city NULLS FIRST) AS seq
+  FROM ad_clicks
+"""
+_KEPT = f"SELECT * FROM ({_RANKED_CLICKS}) WHERE seq <= 50"
+
+AD_CLICKS_BY_PROVINCE_SQL = f"""
+WITH kept AS ({_KEPT}),
+wins AS (
+  SELECT {trim_sql('province')} AS province, (floor(epoch_s / 5.0) + j) * 5 AS end_s
+  FROM kept CROSS JOIN range(1, 721) t(j)
+)
+SELECT {ts_sql('end_s')} AS window_end, province, count(*) AS clicks
+FROM wins GROUP BY end_s, province
+"""
+
+AD_CLICK_FRAUD_WARNINGS_SQL = f"""
+SELECT user_id, ad_id, CAST({ts_sql('d * 86400')} AS DATE) AS day,
+       {ts_sql('epoch_s')} AS warn_ts, '点击超过50次' AS message
+FROM ({_RANKED_CLICKS}) WHERE seq = 51
+"""
+
+AD_CLICK_FRAUD_WARNINGS_SINGLE_QUOTA_SQL = f"""
+SELECT user_id, ad_id, {ts_sql('epoch_s')} AS warn_ts, '点击超过50次' AS message
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, ad_id
+                               ORDER BY epoch_s, province NULLS FIRST, city NULLS FIRST) AS seq
+  FROM ad_clicks
+) WHERE seq = 51
+"""
+
+BLOCKED_CLICKS_DAILY_SQL = f"""
+SELECT user_id, ad_id, {day_sql()} AS day, count(*) AS clicks,
+       CAST(50 AS BIGINT) AS kept, count(*) - 50 AS dropped
+FROM ad_clicks GROUP BY user_id, ad_id, 3 HAVING count(*) > 50
+"""
+
+AD_CLICKS_HOURLY_BY_AD_SQL = f"""
+SELECT {hour_sql()} AS window_end, ad_id, count(*) AS clicks,
+       count(DISTINCT user_id) AS users
+FROM ({_KEPT}) GROUP BY 1, 2
+"""
+
+AD_CLICKS_BY_CITY_HOURLY_SQL = f"""
+SELECT {hour_sql()} AS window_end, {trim_sql('province')} AS province,
+       {trim_sql('city')} AS city, count(*) AS clicks
+FROM ({_KEPT}) GROUP BY 1, 2, 3
+"""

@@ -46,3 +46,42 @@ def parse_feed_lines_from(classified: DataFrame) -> DataFrame:
 
 __all__ = ["ingest_feed_lines", "feed_line_rejects", "write_feed_tables",
            "parse_feed_lines"]
+
+
+# --- reference SQL ------------------------------------------------------------
+
+def _feed_sql() -> str:
+    from tidemark.sources.feed_lines import OUTPUT_COLUMNS
+    ws = " || ".join(f"chr({code})" for code in range(1, 33))
+    checks, values = [], {c: [] for c, _ in OUTPUT_COLUMNS}
+    for feed, layout in FEEDS.items():
+        conds = [f"len(f) = {len(layout)}"]
+        for i, (col, kind) in enumerate(layout, start=1):
+            if kind in ("long", "int"):
+                sql_type = "BIGINT" if kind == "long" else "INTEGER"
+                conds.append(f"regexp_full_match(f[{i}], '-?[0-9]+') "
+                             f"AND TRY_CAST(f[{i}] AS {sql_type}) IS NOT NULL")
+                values[col].append(f"WHEN '{feed}' THEN TRY_CAST(f[{i}] AS {sql_type})")
+            else:
+                if kind == "text":
+                    conds.append(f"f[{i}] <> ''")
+                values[col].append(f"WHEN '{feed}' THEN f[{i}]")
+        checks.append(f"(feed = '{feed}' AND {' AND '.join('(' + c + ')' for c in conds)})")
+    cols = ",\n       ".join(
+        f"CAST(CASE feed {' '.join(v)} END AS {'INTEGER' if t == 'int' else ('BIGINT' if t == 'bigint' else 'VARCHAR')}) AS {c}"
+        for (c, t), v in ((ct, values[ct[0]]) for ct in OUTPUT_COLUMNS))
+    return f"""
+WITH s AS (
+  SELECT line_id, feed, line,
+         list_transform(string_split(trim(line, {ws}), ','), lambda x: trim(x, {ws})) AS f
+  FROM feed_lines
+), v AS (
+  SELECT *, ({' OR '.join(checks)}) AS ok FROM s
+)
+SELECT line_id, feed,
+       {cols}
+FROM v WHERE ok
+"""
+
+
+INGEST_FEED_LINES_SQL = _feed_sql()

@@ -15,14 +15,21 @@ from tidemark.functions.text import trim_ws
 from tidemark.functions.timecols import HOUR_S, epoch_ts, window_end_ts
 from tidemark.operators.sequences import runs_of_hits
 from tidemark.plans.common import load
+from tidemark.plans.sql_common import hour_end as hour_sql
+from tidemark.plans.sql_common import trim as trim_sql
+from tidemark.plans.sql_common import ts as ts_sql
 
 FAILURES_IN_A_ROW = 3
 WITHIN_S = 2
 # Text attached to every repeated-failure alert.
 ALERT_MESSAGE = "：该用户在该时间段内出现恶意登录！"
 
-EVENT_ORDER = [F.col("epoch_s").asc(), F.col("_is_fail").desc(),
-               F.col("ip").asc_nulls_first()]
+
+
+def event_order() -> list[F.Column]:
+    """Order of a user's events: time, failures first, then address."""
+    return [F.col("epoch_s").asc(), F.col("_is_fail").desc(),
+            F.col("ip").asc_nulls_first()]
 
 
 def is_failure() -> F.Column:
@@ -35,7 +42,7 @@ def fail_alerts_of(logins: DataFrame, n: int = FAILURES_IN_A_ROW,
     events = logins.select("user_id", "ip", "epoch_s",
                            F.coalesce(is_failure(), F.lit(False)).alias("_is_fail"))
     runs = runs_of_hits(events, ["user_id"], "epoch_s", F.col("_is_fail"),
-                        EVENT_ORDER, n, within_s)
+                        event_order(), n, within_s)
     return runs.select("user_id", epoch_ts("_first_time").alias("first_fail_ts"),
                        epoch_ts("epoch_s").alias("last_fail_ts"),
                        F.lit(ALERT_MESSAGE).alias("message"))
@@ -56,3 +63,30 @@ def login_failures_hourly(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(kind == F.lit("success"), F.lit(1))).alias("successes"),
         F.count_distinct(F.when(fail, F.col("user_id"))).alias("failing_users"),
         F.count_distinct(F.when(fail, trim_ws("ip"))).alias("failing_ips"))
+
+
+# --- reference SQL ------------------------------------------------------------
+
+LOGIN_FAIL_ALERTS_SQL = f"""
+WITH e AS (
+  SELECT user_id, ip, epoch_s, coalesce({trim_sql('event_type')} = 'fail', false) AS f
+  FROM login_events
+), l AS (
+  SELECT *,
+    lag(f, 1) OVER w AS f1, lag(f, 2) OVER w AS f2, lag(epoch_s, 2) OVER w AS t2
+  FROM e
+  WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, f DESC, ip NULLS FIRST)
+)
+SELECT user_id, {ts_sql('t2')} AS first_fail_ts, {ts_sql('epoch_s')} AS last_fail_ts,
+       '：该用户在该时间段内出现恶意登录！' AS message
+FROM l WHERE f AND f1 AND f2 AND epoch_s - t2 < 2
+"""
+
+LOGIN_FAILURES_HOURLY_SQL = f"""
+SELECT {hour_sql()} AS window_end,
+  count(*) FILTER (WHERE {trim_sql('event_type')} = 'fail') AS fails,
+  count(*) FILTER (WHERE {trim_sql('event_type')} = 'success') AS successes,
+  count(DISTINCT user_id) FILTER (WHERE {trim_sql('event_type')} = 'fail') AS failing_users,
+  count(DISTINCT {trim_sql('ip')}) FILTER (WHERE {trim_sql('event_type')} = 'fail') AS failing_ips
+FROM login_events GROUP BY 1
+"""

@@ -17,6 +17,8 @@ from tidemark.functions.text import trim_ws
 from tidemark.functions.timecols import day_of, epoch_ms_ts
 from tidemark.operators.windows import sliding_sums
 from tidemark.plans.common import load
+from tidemark.plans.sql_common import trim as trim_sql
+from tidemark.plans.sql_common import ts_ms as ts_ms_sql
 
 WINDOW_MS = 3_600_000
 SLIDE_MS = 10_000
@@ -59,3 +61,35 @@ def marketing_by_channel_daily(spark: SparkSession, base: str) -> DataFrame:
                         trim_ws("channel").alias("channel"),
                         trim_ws("behavior").alias("behavior")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_B = trim_sql("behavior")
+_CH = trim_sql("channel")
+_COUNTED = f"({_B} IS NULL OR {_B} <> 'UNINSTALL')"
+_WINS = f"""
+  SELECT {_CH} AS channel, {_B} AS behavior,
+         (floor(epoch_ms / 10000.0) + j) * 10000 AS end_ms
+  FROM app_marketing CROSS JOIN range(1, 361) t(j) WHERE {_COUNTED}
+"""
+
+MARKETING_TOTAL_SQL = f"""
+WITH wins AS ({_WINS})
+SELECT {ts_ms_sql('end_ms - 3600000')} AS window_start, {ts_ms_sql('end_ms')} AS window_end,
+       count(*) AS events
+FROM wins GROUP BY end_ms
+"""
+
+MARKETING_BY_CHANNEL_SQL = f"""
+WITH wins AS ({_WINS})
+SELECT {ts_ms_sql('end_ms - 3600000')} AS window_start, {ts_ms_sql('end_ms')} AS window_end,
+       channel, behavior, count(*) AS events
+FROM wins GROUP BY end_ms, channel, behavior
+"""
+
+MARKETING_BY_CHANNEL_DAILY_SQL = f"""
+SELECT CAST({ts_ms_sql('epoch_ms')} AS DATE) AS day, {_CH} AS channel, {_B} AS behavior,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM app_marketing GROUP BY 1, 2, 3
+"""

@@ -21,6 +21,9 @@ from tidemark.functions.timecols import epoch_ts
 from tidemark.operators.quantiles import histogram_quantiles
 from tidemark.operators.sequences import next_match_within
 from tidemark.plans.common import load
+from tidemark.plans.sql_common import day as day_sql
+from tidemark.plans.sql_common import trim as trim_sql
+from tidemark.plans.sql_common import ts as ts_sql
 
 PAY_WITHIN_S = 900
 
@@ -111,3 +114,49 @@ def order_pay_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
     means = hist.groupBy("day").agg((F.sum("_sum") / F.sum("n")).alias("mean_s"))
     return qs.join(means, "day").select("day", F.col("orders").cast("bigint"),
                                         "mean_s", *LATENCY_QUANTILES)
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_EVENTS = f"""
+  SELECT order_id, {trim_sql('event_type')} AS k, epoch_s FROM order_events
+  WHERE {trim_sql('event_type')} IN ('create', 'pay')
+"""
+
+ORDER_PAY_TIMEOUTS_SQL = f"""
+WITH e AS ({_EVENTS}),
+c AS (SELECT order_id, epoch_s, row_number() OVER () AS rid FROM e WHERE k = 'create'),
+p AS (SELECT order_id, epoch_s FROM e WHERE k = 'pay'),
+m AS (
+  SELECT c.rid, c.order_id, c.epoch_s AS c, min(p.epoch_s) AS p
+  FROM c LEFT JOIN p ON p.order_id = c.order_id AND p.epoch_s >= c.epoch_s
+  GROUP BY c.rid, c.order_id, c.epoch_s
+)
+SELECT order_id,
+       CASE WHEN p IS NOT NULL AND p - c < 900 THEN 'paid' ELSE 'timeout' END AS status,
+       {ts_sql('c')} AS create_ts,
+       CASE WHEN p IS NOT NULL AND p - c < 900 THEN {ts_sql('p')} END AS pay_ts,
+       {ts_sql('c + 900')} AS deadline
+FROM m
+"""
+
+_FIRSTS = f"""
+  SELECT order_id, min(epoch_s) FILTER (WHERE k = 'create') AS c,
+         min(epoch_s) FILTER (WHERE k = 'pay') AS p
+  FROM ({_EVENTS}) GROUP BY order_id
+"""
+_STATUS = """CASE WHEN p IS NULL THEN 'timeout'
+            WHEN c IS NULL THEN 'pay_without_create'
+            WHEN p < c THEN 'pay_before_create'
+            WHEN p >= c + 900 THEN 'paid_late'
+            ELSE 'paid' END"""
+
+ORDER_PAY_STATUS_SQL = f"""
+SELECT order_id, {_STATUS} AS status, {ts_sql('c')} AS create_ts, {ts_sql('p')} AS pay_ts
+FROM ({_FIRSTS})
+"""
+
+ORDER_STATUS_COUNTS_DAILY_SQL = f"""
+SELECT {day_sql('coalesce(c, p)')} AS day, {_STATUS} AS status, count(*) AS orders
+FROM ({_FIRSTS}) GROUP BY 1, 2
+"""

@@ -18,6 +18,8 @@ from tidemark.functions.timecols import epoch_ts
 from tidemark.operators.quantiles import histogram_quantiles
 from tidemark.operators.reconcile import interval_pairs, one_to_one
 from tidemark.plans.common import load
+from tidemark.plans.sql_common import trim as trim_sql
+from tidemark.plans.sql_common import ts as ts_sql
 
 TOLERANCE_S = 5
 OUTPUT = ["tx_id", "status", "order_id", "event_type", "order_ts", "pay_channel",
@@ -148,3 +150,94 @@ def receipt_gap_quantiles(spark: SparkSession, base: str) -> DataFrame:
     qs = histogram_quantiles(hist, ["pay_channel"], "gap", "w", GAP_QUANTILES,
                              total="pairs")
     return qs.select("pay_channel", F.col("pairs").cast("bigint"), *GAP_QUANTILES)
+
+
+# --- reference SQL ------------------------------------------------------------
+
+_SIDES = f"""
+o AS (
+  SELECT {trim_sql('tx_id')} AS tx_id, order_id, {trim_sql('event_type')} AS event_type,
+         epoch_s AS t
+  FROM order_events WHERE {trim_sql('tx_id')} IS NOT NULL AND {trim_sql('tx_id')} <> ''
+),
+r AS (SELECT {trim_sql('tx_id')} AS tx_id, pay_channel, epoch_s AS t FROM receipts)
+"""
+
+
+def _one_to_one_sql(gap: str) -> str:
+    return f"""
+WITH {_SIDES},
+u AS (
+  SELECT tx_id, t, 0 AS side, order_id, event_type, CAST(NULL AS VARCHAR) AS pay_channel FROM o
+  UNION ALL
+  SELECT tx_id, t, 1, CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), pay_channel FROM r
+),
+s AS (
+  SELECT *, row_number() OVER w AS rn, lag(side) OVER w AS ps, lag(t) OVER w AS pt,
+         lag(order_id) OVER w AS p_oid, lag(event_type) OVER w AS p_et,
+         lag(pay_channel) OVER w AS p_pc
+  FROM u
+  WINDOW w AS (PARTITION BY tx_id ORDER BY t, side, order_id NULLS FIRST,
+               event_type NULLS FIRST, pay_channel NULLS FIRST)
+),
+m AS (SELECT *, coalesce(side <> ps AND {gap}, false) AS mark FROM s),
+k AS (
+  SELECT *, mark AND ((rn - max(CASE WHEN NOT mark THEN rn END)
+                       OVER (PARTITION BY tx_id ORDER BY rn ROWS UNBOUNDED PRECEDING) - 1)
+                      % 2 = 0) AS take
+  FROM m
+),
+n AS (SELECT *, coalesce(lead(take) OVER (PARTITION BY tx_id ORDER BY rn), false) AS taken_next
+      FROM k)
+SELECT tx_id, 'matched' AS status,
+       CASE WHEN side = 0 THEN order_id ELSE p_oid END AS order_id,
+       CASE WHEN side = 0 THEN event_type ELSE p_et END AS event_type,
+       {ts_sql('CASE WHEN side = 0 THEN t ELSE pt END')} AS order_ts,
+       CASE WHEN side = 1 THEN pay_channel ELSE p_pc END AS pay_channel,
+       {ts_sql('CASE WHEN side = 1 THEN t ELSE pt END')} AS receipt_ts
+FROM n WHERE take
+UNION ALL
+SELECT tx_id, CASE WHEN side = 0 THEN 'unmatched_order' ELSE 'unmatched_receipt' END,
+       order_id, event_type, CASE WHEN side = 0 THEN {ts_sql('t')} END, pay_channel,
+       CASE WHEN side = 1 THEN {ts_sql('t')} END
+FROM n WHERE NOT take AND NOT taken_next
+"""
+
+
+RECONCILE_PAYMENTS_SQL = _one_to_one_sql("t - pt <= 5")
+
+RECONCILE_PAYMENTS_UNBOUNDED_SQL = _one_to_one_sql("true")
+
+RECONCILE_PAYMENTS_PAIRS_SQL = f"""
+WITH {_SIDES}
+SELECT o.tx_id, 'matched' AS status, o.order_id, o.event_type, {ts_sql('o.t')} AS order_ts,
+       r.pay_channel, {ts_sql('r.t')} AS receipt_ts
+FROM o JOIN r ON o.tx_id = r.tx_id AND abs(r.t - o.t) <= 5
+UNION ALL
+SELECT o.tx_id, 'unmatched_order', o.order_id, o.event_type, {ts_sql('o.t')}, NULL, NULL
+FROM o WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.tx_id = o.tx_id AND abs(r.t - o.t) <= 5)
+UNION ALL
+SELECT r.tx_id, 'unmatched_receipt', NULL, NULL, NULL, r.pay_channel, {ts_sql('r.t')}
+FROM r WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.tx_id = r.tx_id AND abs(r.t - o.t) <= 5)
+"""
+
+ORDERS_WITHOUT_RECEIPT_SQL = f"""
+WITH {_SIDES}
+SELECT order_id, event_type, tx_id, {ts_sql('t')} AS order_ts
+FROM o WHERE tx_id NOT IN (SELECT tx_id FROM r WHERE tx_id IS NOT NULL)
+"""
+
+RECEIPTS_WITHOUT_ORDER_SQL = f"""
+WITH {_SIDES}
+SELECT tx_id, pay_channel, {ts_sql('t')} AS receipt_ts
+FROM r WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.tx_id = r.tx_id)
+"""
+
+RECEIPT_MATCH_DAILY_SQL = f"""
+WITH rows AS ({RECONCILE_PAYMENTS_SQL})
+SELECT CAST(coalesce(order_ts, receipt_ts) AS DATE) AS day,
+       count(*) FILTER (WHERE status = 'matched') AS matched,
+       count(*) FILTER (WHERE status = 'unmatched_order') AS unmatched_orders,
+       count(*) FILTER (WHERE status = 'unmatched_receipt') AS unmatched_receipts
+FROM rows GROUP BY 1
+"""
