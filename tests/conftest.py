@@ -36,7 +36,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoints)
+        session.sparkContext.setCheckpointDir(checkpoints)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -78,9 +78,24 @@ def sliding_sums(df: DataFrame, time_col: str, size: int, slide: int,
         *keys, *names)
 
 
+def windows_from_panes(panes: DataFrame, keys: list[str], names: list[str],
+                       size: int, slide: int) -> DataFrame:
+    """Sliding-window sums from pane partials ``(keys, _pane, [_enter], names)``.
+
+    ``_enter`` (default ``_pane + 1``) is the first window end, in slides, a
+    partial counts in; it is later than the pane's own first window when its
+    rows arrived after some of their windows had closed.
+    """
+    out = _change_points(panes, list(keys), list(names), size // slide)
+    end = F.col("_end") * F.lit(slide)
+    return out.select((end - F.lit(size)).alias("window_start_n"),
+                      end.alias("window_end_n"), *keys, *names)
+
+
 def _change_points(panes: DataFrame, keys: list[str], names: list[str],
                    k: int) -> DataFrame:
-    enter = panes.select(*keys, (F.col("_pane") + 1).alias("_at"),
+    first = F.col("_enter") if "_enter" in panes.columns else F.col("_pane") + 1
+    enter = panes.select(*keys, first.alias("_at"),
                          *[F.col(n).alias(n) for n in names])
     leave = panes.select(*keys, (F.col("_pane") + k + 1).alias("_at"),
                          *[(-F.col(n)).alias(n) for n in names])

@@ -1,0 +1,104 @@
+"""Run a two-stage streaming job to the end of its input.
+
+Stage one sequences the source into the stage folder; stage two is a native
+streaming query over the stage folder with its own checkpoint.  Both use the
+``availableNow`` trigger, so a run processes everything available and stops;
+running again with the same job folder resumes from the checkpoints.
+
+A finite input is closed by two end-of-input markers: the first moves the
+watermark past every open window, the second gives Spark a batch in which to
+evict and emit those windows (``availableNow`` runs no trailing empty batch).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.session import configure, new_job_dir
+from tidemark.streaming.arrival import Sequencer, write_end_marker
+from tidemark.streaming.files import exists, write_once
+
+# Event time of the end-of-input markers: 2100-01-01 in epoch seconds.
+END_OF_INPUT_S = 4_102_444_800
+
+
+@dataclass
+class StageQuery:
+    """A streaming query over the stage folder and where its output goes."""
+
+    frame: DataFrame
+    mode: str = "append"
+    transform: Callable[[DataFrame, int], DataFrame] | None = None
+
+
+class TwoStageJob:
+    """One streaming analysis with a job folder holding all of its state."""
+
+    def __init__(self, spark: SparkSession, name: str, source: DataFrame,
+                 time_col: str, time_unit: int = 1,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None,
+                 after: Callable[[DataFrame, int], DataFrame] | None = None,
+                 job_dir: str | None = None):
+        configure(spark)
+        self.spark = spark
+        self.name = name
+        self.source = source
+        self.time_col = time_col
+        self.time_unit = time_unit
+        self.dir = job_dir or new_job_dir(spark, name)
+        self.stage = f"{self.dir}/stage"
+        self.sequencer = Sequencer(self.stage, time_col, prepare, after)
+
+    # -- stage one -----------------------------------------------------------
+    def sequence(self) -> None:
+        """Sequence everything available into the stage folder."""
+        q = (self.source.writeStream.foreachBatch(self.sequencer)
+             .option("checkpointLocation", f"{self.dir}/checkpoints/sequence")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    def stage_rows(self) -> DataFrame:
+        """The stage folder as a stream."""
+        schema = self.spark.read.parquet(f"{self.stage}/data").schema
+        return self.spark.readStream.schema(schema).parquet(f"{self.stage}/data")
+
+    # -- stage two -----------------------------------------------------------
+    def aggregate(self, build: Callable[[DataFrame], StageQuery], out: str = "out") -> None:
+        """Run the stage-two query built by ``build`` over the stage folder."""
+        query = build(self.stage_rows())
+        target = f"{self.dir}/{out}"
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            rows = query.transform(batch, batch_id) if query.transform else batch
+            write_once(rows, target, f"batch={batch_id}")
+
+        q = (query.frame.writeStream.outputMode(query.mode).foreachBatch(sink)
+             .option("checkpointLocation", f"{self.dir}/checkpoints/{out}")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    def finish(self, builds: dict[str, Callable[[DataFrame], StageQuery]]) -> None:
+        """Close the input and drain every stage-two query."""
+        if not exists(self.spark, f"{self.stage}/data"):
+            return
+        template = self.spark.read.parquet(f"{self.stage}/data")
+        for seq in (0, 1):
+            write_end_marker(self.spark, self.stage, template, self.time_col,
+                             END_OF_INPUT_S * self.time_unit, seq)
+            for out, build in builds.items():
+                self.aggregate(build, out)
+
+    def run(self, builds: dict[str, Callable[[DataFrame], StageQuery]]) -> None:
+        """Sequence all input, then drain the stage-two queries."""
+        self.sequence()
+        self.finish(builds)
+
+    def output(self, out: str = "out") -> DataFrame | None:
+        """Everything stage two has emitted to ``out`` (batch), or None."""
+        path = f"{self.dir}/{out}"
+        if not exists(self.spark, path):
+            return None
+        return self.spark.read.parquet(path)
