@@ -18,13 +18,13 @@ from tidemark.plans.marketing import EXCLUDED_BEHAVIOR
 from tidemark.sources.access_log import parse_access_log
 from tidemark.streaming.arrival import arrival_stream
 from tidemark.streaming.runner import StageQuery, TwoStageJob
-from tidemark.streaming.windowed import pane_partials, windows_of
+from tidemark.streaming.windowed import after_watermark, pane_partials, windows_of
 
 HOUR = 3600
 
 
-def _is_view(df: DataFrame) -> DataFrame:
-    return df.where(trim_ws("behavior") == F.lit("pv"))
+def _is_view() -> F.Column:
+    return trim_ws("behavior") == F.lit("pv")
 
 
 def behavior_job(spark: SparkSession, base: str, name: str,
@@ -45,16 +45,16 @@ def page_views_stream(spark: SparkSession, base: str, job_dir: str | None = None
                       files_per_batch: int | None = None) -> DataFrame:
     """Page views per UTC hour; a view counts if it arrived before the hour closed."""
     job = behavior_job(spark, base, "page_views_stream", job_dir, files_per_batch)
-    job.run({"out": pane_partials([], "epoch_s", HOUR, HOUR, keep=_is_view)})
+    job.run({"out": pane_partials([], "epoch_s", HOUR, HOUR, keep=_is_view())})
     return windows_of(job.output(), [], HOUR, HOUR, count="views").select(
         "window_end", "views")
 
 
 def _hour_views(rows: DataFrame) -> DataFrame:
     late = F.col("_m") >= (F.floor(F.col("epoch_s") / HOUR) + 1) * HOUR
-    return (_is_view(rows.withColumn("ts", F.timestamp_seconds("epoch_s"))
-                     .withWatermark("ts", "0 seconds").where(~F.col("_eos")))
-            .where(F.col("_m").isNull() | ~late))
+    counted = ~F.col("_eos") & _is_view() & (F.col("_m").isNull() | ~late)
+    return (rows.withColumn("ts", F.timestamp_seconds("epoch_s"))
+            .withWatermark("ts", "0 seconds").where(after_watermark(counted)))
 
 
 def unique_visitors_stream(spark: SparkSession, base: str, job_dir: str | None = None,
@@ -143,7 +143,7 @@ def hot_items_stream(spark: SparkSession, base: str, job_dir: str | None = None,
     """Top 3 viewed items per 1-hour window sliding 5 minutes, counting a view
     in a window only if it arrived before the window closed."""
     job = behavior_job(spark, base, "hot_items_stream", job_dir, files_per_batch)
-    keep = (lambda df: _is_view(df).where(F.col("item_id").isNotNull()))
+    keep = _is_view() & F.col("item_id").isNotNull()
     job.run({"out": pane_partials(["item_id"], "epoch_s", HOUR, 300, keep=keep)})
     counts = windows_of(job.output(), ["item_id"], HOUR, 300, count="views")
     ranked = top_n(counts, ["window_end"], [F.col("views").desc(), F.col("item_id").asc()], 3)
@@ -157,7 +157,7 @@ def _marketing(spark: SparkSession, base: str, name: str, keys: list[str],
     source = arrival_stream(spark, base, "app_marketing", files_per_batch)
     job = TwoStageJob(spark, name, source, "epoch_ms", time_unit=1000, job_dir=job_dir)
     behavior = trim_ws("behavior")
-    keep = (lambda df: df.where(behavior.isNull() | (behavior != F.lit(EXCLUDED_BEHAVIOR))))
+    keep = behavior.isNull() | (behavior != F.lit(EXCLUDED_BEHAVIOR))
     exprs = {"channel": trim_ws("channel"), "behavior": behavior}
     job.run({"out": pane_partials(keys, "epoch_ms", 3_600_000, 10_000, unit=1000,
                                   keep=keep, key_exprs={k: exprs[k] for k in keys})})
@@ -200,3 +200,106 @@ def hot_urls_stream(spark: SparkSession, base: str, job_dir: str | None = None,
     counts = windows_of(job.output(), ["url"], 600, 5, count="views")
     ranked = top_n(counts, ["window_end"], [F.col("views").desc(), F.col("url").asc()], 5)
     return ranked.select("window_end", F.col("rank").cast("int"), "url", "views")
+
+
+# --- reference SQL ------------------------------------------------------------
+# These statements read the tables with an arrival position column
+# ``file_row_number`` (DuckDB's ``read_parquet(..., file_row_number = true)``)
+# and state each stream's final result with the per-row watermark ``m``.
+
+_PV_SQL = "trim(behavior, ' ' || chr(9) || chr(10) || chr(13)) = 'pv'"
+_ARRIVAL_MAX = ("max({t}) OVER (ORDER BY {pos} ROWS BETWEEN UNBOUNDED PRECEDING "
+                "AND 1 PRECEDING) AS m")
+
+_BEHAVIOR_M = f"""
+  SELECT *, {_ARRIVAL_MAX.format(t='epoch_s', pos='file_row_number')} FROM shop_behavior
+"""
+
+PAGE_VIEWS_STREAM_SQL = f"""
+WITH r AS ({_BEHAVIOR_M})
+SELECT make_timestamp(CAST((floor(epoch_s / 3600.0) + 1) * 3600 AS BIGINT) * 1000000)
+         AS window_end, count(*) AS views
+FROM r WHERE {_PV_SQL} AND (m IS NULL OR m < (floor(epoch_s / 3600.0) + 1) * 3600)
+GROUP BY 1
+"""
+
+UNIQUE_VISITORS_STREAM_SQL = f"""
+WITH r AS ({_BEHAVIOR_M})
+SELECT make_timestamp(CAST((floor(epoch_s / 3600.0) + 1) * 3600 AS BIGINT) * 1000000)
+         AS window_end, count(DISTINCT user_id) AS visitors
+FROM r WHERE {_PV_SQL} AND (m IS NULL OR m < (floor(epoch_s / 3600.0) + 1) * 3600)
+GROUP BY 1
+"""
+
+UNIQUE_VISITORS_BITMAP_STREAM_SQL = f"""
+WITH r AS ({_BEHAVIOR_M}),
+v AS (
+  SELECT DISTINCT make_timestamp(CAST((floor(epoch_s / 3600.0) + 1) * 3600 AS BIGINT) * 1000000)
+           AS window_end, CAST(user_id AS VARCHAR) AS u
+  FROM r WHERE {_PV_SQL} AND (m IS NULL OR m < (floor(epoch_s / 3600.0) + 1) * 3600)
+)
+SELECT window_end,
+       count(DISTINCT list_reduce(list_prepend(CAST(0 AS BIGINT),
+             list_transform(string_split(u, ''), lambda c: CAST(ascii(c) AS BIGINT))),
+             lambda acc, c: (acc * 61 + c) % 536870912)) AS visitors
+FROM v GROUP BY 1
+"""
+
+HOT_ITEMS_STREAM_SQL = f"""
+WITH r AS ({_BEHAVIOR_M}),
+w AS (
+  SELECT item_id, (floor(epoch_s / 300.0) + j) * 300 AS end_s, m
+  FROM r CROSS JOIN range(1, 13) t(j) WHERE {_PV_SQL} AND item_id IS NOT NULL
+),
+c AS (SELECT end_s, item_id, count(*) AS views FROM w
+      WHERE m IS NULL OR m < end_s GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY views DESC, item_id) AS rnk
+      FROM c)
+SELECT make_timestamp(CAST(end_s AS BIGINT) * 1000000) AS window_end,
+       CAST(rnk AS INTEGER) AS rank, item_id, views
+FROM k WHERE rnk <= 3
+"""
+
+
+def _marketing_stream_sql(keys: str) -> str:
+    ws = "' ' || chr(9) || chr(10) || chr(13)"
+    sel = f", trim(channel, {ws}) AS channel, trim(behavior, {ws}) AS behavior" if keys else ""
+    group = ", channel, behavior" if keys else ""
+    return f"""
+WITH r AS (
+  SELECT *, {_ARRIVAL_MAX.format(t='epoch_ms', pos='file_row_number')} FROM app_marketing
+),
+w AS (
+  SELECT (floor(epoch_ms / 10000.0) + j) * 10000 AS end_ms, m{sel}
+  FROM r CROSS JOIN range(1, 361) t(j)
+  WHERE trim(behavior, {ws}) IS NULL OR trim(behavior, {ws}) <> 'UNINSTALL'
+)
+SELECT make_timestamp(CAST(end_ms - 3600000 AS BIGINT) * 1000) AS window_start,
+       make_timestamp(CAST(end_ms AS BIGINT) * 1000) AS window_end{group}, count(*) AS events
+FROM w WHERE m IS NULL OR m < end_ms GROUP BY end_ms{group}
+"""
+
+
+MARKETING_TOTAL_STREAM_SQL = _marketing_stream_sql("")
+
+MARKETING_BY_CHANNEL_STREAM_SQL = _marketing_stream_sql("channel, behavior")
+
+
+def _hot_urls_stream_sql() -> str:
+    from tidemark.plans.traffic import REQUESTS_SQL
+    return f"""
+WITH q AS ({REQUESTS_SQL}),
+r AS (SELECT url, epoch(ts) AS t,
+             max(epoch(ts)) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING
+                                  AND 1 PRECEDING) AS m FROM q),
+w AS (SELECT url, (floor(t / 5.0) + j) * 5 AS end_s, m FROM r CROSS JOIN range(1, 121) x(j)),
+c AS (SELECT end_s, url, count(*) AS views FROM w
+      WHERE m IS NULL OR m < end_s + 61 GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY views DESC, url) AS rnk FROM c)
+SELECT make_timestamp(CAST(end_s AS BIGINT) * 1000000) AS window_end,
+       CAST(rnk AS INTEGER) AS rank, url, views
+FROM k WHERE rnk <= 5
+"""
+
+
+HOT_URLS_STREAM_SQL = _hot_urls_stream_sql()

@@ -20,6 +20,16 @@ from tidemark.operators.windows import windows_from_panes
 from tidemark.streaming.runner import StageQuery
 
 
+def after_watermark(cond: Column) -> Column:
+    """A filter that Catalyst keeps above the watermark operator.
+
+    Filters that do not mention the event-time column are pushed below
+    ``withWatermark``; the end-of-input marker (and every row) must reach the
+    watermark first, so row filters are phrased through the event time.
+    """
+    return F.when(F.col("ts").isNotNull(), cond).otherwise(F.lit(False))
+
+
 def _ts(col: Column, unit: int) -> Column:
     return F.timestamp_millis(col) if unit == 1000 else F.timestamp_seconds(col)
 
@@ -33,7 +43,7 @@ def enter_slide(t: Column, m: Column, slide: int, lateness: int = 0) -> Column:
 
 def pane_partials(keys: Sequence[str], time_col: str, size: int, slide: int,
                   unit: int = 1, lateness: int = 0,
-                  keep: Callable[[DataFrame], DataFrame] | None = None,
+                  keep: Column | None = None,
                   key_exprs: dict[str, Column] | None = None
                   ) -> Callable[[DataFrame], StageQuery]:
     """Builder of the pane-partial query (times in the unit of ``time_col``)."""
@@ -41,17 +51,17 @@ def pane_partials(keys: Sequence[str], time_col: str, size: int, slide: int,
 
     def build(rows: DataFrame) -> StageQuery:
         delay_s = (size - slide + lateness) / unit
+        pane = F.floor(F.col(time_col) / F.lit(slide)).cast("bigint")
         df = (rows.withColumn("ts", _ts(F.col(time_col), unit))
               .withWatermark("ts", f"{delay_s} seconds")
-              .where(~F.col("_eos")))
+              .withColumn("_pane", pane)
+              .withColumn("_enter", enter_slide(F.col(time_col), F.col("_m"), slide, lateness)))
+        wanted = ~F.col("_eos") & (F.col("_enter") <= F.col("_pane") + F.lit(k))
         if keep is not None:
-            df = keep(df)
+            wanted = wanted & keep
+        df = df.where(after_watermark(wanted))
         for name, expr in (key_exprs or {}).items():
             df = df.withColumn(name, expr)
-        pane = F.floor(F.col(time_col) / F.lit(slide)).cast("bigint")
-        df = (df.withColumn("_pane", pane)
-              .withColumn("_enter", enter_slide(F.col(time_col), F.col("_m"), slide, lateness))
-              .where(F.col("_enter") <= F.col("_pane") + F.lit(k)))
         agg = df.groupBy(F.window("ts", f"{slide / unit} seconds"), "_pane", *keys,
                          "_enter").agg(F.count(F.lit(1)).alias("n"))
         return StageQuery(agg.select(*keys, "_pane", "_enter", "n"))
