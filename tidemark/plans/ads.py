@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import trim_ws
 from tidemark.functions.timecols import DAY_S, HOUR_S, epoch_ts, window_end_ts
+from tidemark.functions.timecols import day_of as day_of_s
 from tidemark.operators.caps import (
     apply_cap, first_over_cap, over_cap_groups, with_period)
 from tidemark.operators.windows import sliding_sums
@@ -161,3 +162,42 @@ SELECT {hour_sql()} AS window_end, {trim_sql('province')} AS province,
        {trim_sql('city')} AS city, count(*) AS clicks
 FROM ({_KEPT}) GROUP BY 1, 2, 3
 """
+
+
+# --- blacklist table merged batch by batch --------------------------------------
+
+def blacklist_table(spark: SparkSession, path: str):
+    """Clicks per user, ad and UTC day, merged batch by batch under ``path``."""
+    from tidemark.streaming.keyed_table import KeyedTable
+    return KeyedTable(spark, path, [*PAIR, "day"], {"clicks": "sum"})
+
+
+def merge_click_batch(table, clicks: DataFrame, batch_id: int) -> bool:
+    """Add one batch of clicks to the per-(user, ad, day) counts.
+
+    A batch id already merged is skipped, so a replayed batch counts once.
+    """
+    counts = clicks.groupBy(*PAIR, day_of_s("epoch_s").alias("day")).agg(
+        F.count(F.lit(1)).alias("clicks"))
+    return table.merge(counts, batch_id)
+
+
+def blacklist(table) -> DataFrame:
+    """The over-cap keys of a merged click table."""
+    current = table.read()
+    return current.where(F.col("clicks") > DAILY_CAP).select(*PAIR, "day", "clicks")
+
+
+def fraud_blacklist_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the click log in arrival batches into the blacklist table."""
+    from tidemark.plans.orders import REPLAY_BATCHES, arrival_batches
+    from tidemark.session import new_job_dir
+    table = blacklist_table(spark, new_job_dir(spark, "fraud_blacklist_merge"))
+    for i, part in enumerate(arrival_batches(load(spark, base, "ad_clicks"), REPLAY_BATCHES)):
+        merge_click_batch(table, part, i)
+    return blacklist(table)
+
+FRAUD_BLACKLIST_SQL = f"""
+SELECT user_id, ad_id, {day_sql()} AS day, count(*) AS clicks
+FROM ad_clicks GROUP BY user_id, ad_id, 3 HAVING count(*) > 50
+"""

@@ -160,3 +160,42 @@ ORDER_STATUS_COUNTS_DAILY_SQL = f"""
 SELECT {day_sql('coalesce(c, p)')} AS day, {_STATUS} AS status, count(*) AS orders
 FROM ({_FIRSTS}) GROUP BY 1, 2
 """
+
+
+# --- status table merged batch by batch ----------------------------------------
+
+REPLAY_BATCHES = 4
+
+
+def merge_order_batch(table, events: DataFrame, batch_id: int) -> bool:
+    """Upsert one batch of order events into the status table.
+
+    The table keeps the earliest create and pay per order, so the result does
+    not depend on how the events were split, and a batch merged again under
+    the same id is skipped.
+    """
+    return table.merge(first_times(events), batch_id)
+
+
+def order_status_table(spark: SparkSession, path: str):
+    """The order status table stored under ``path``."""
+    from tidemark.streaming.keyed_table import KeyedTable
+    return KeyedTable(spark, path, ["order_id"], {"c": "min", "p": "min"})
+
+
+def arrival_batches(df: DataFrame, batches: int) -> list[DataFrame]:
+    """Cut a stored table into ``batches`` consecutive slices of its rows."""
+    pos = F.col("_metadata.row_index")
+    n = df.count()
+    step = max(1, -(-n // batches))
+    return [df.where((pos >= i * step) & (pos < (i + 1) * step)) for i in range(batches)]
+
+
+def order_status_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the order log in arrival batches into the upserted status table."""
+    from tidemark.session import new_job_dir
+    table = order_status_table(spark, new_job_dir(spark, "order_status_merge"))
+    for i, part in enumerate(arrival_batches(load(spark, base, "order_events"),
+                                             REPLAY_BATCHES)):
+        merge_order_batch(table, part, i)
+    return status_table(table.read())
