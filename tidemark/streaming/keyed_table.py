@@ -2,7 +2,7 @@
 
 Each merge writes a new version, named by its batch id, holding the rows of
 the previous version combined with the batch by key (sum, min or max per
-column).  A batch whose version already exists is skipped, so replaying a
+column, or ``last``: the value of the row with the largest ``_version``).  A batch whose version already exists is skipped, so replaying a
 batch after a failure, or merging the same batch twice, changes nothing.
 A version folder is committed with one rename, so readers only ever see
 complete versions.  Old versions stay in place as the table's history.
@@ -68,8 +68,9 @@ class KeyedTable:
         current = self.read(before=batch_id)
         if current is not None:
             rows = current.select(*self.keys, *self.combine).unionByName(rows)
-        merged = rows.groupBy(*self.keys).agg(
-            *[_COMBINE[rule](c).alias(c) for c, rule in self.combine.items()])
+        merged = rows.groupBy(*self.keys).agg(*[
+            (F.max_by(c, "_version") if rule == "last" else _COMBINE[rule](c)).alias(c)
+            for c, rule in self.combine.items()])
         if keep is not None:
             merged = merged.where(keep)
         return write_once(merged, self.path, f"v={batch_id}")

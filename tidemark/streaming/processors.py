@@ -1,0 +1,238 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function keeps a small per-key state (a reorder buffer and what the
+rule needs to remember), releases buffered rows in event-time order once the
+watermark guarantees no earlier row can still arrive, and asks for an
+event-time timeout when buffered rows or deadlines are still pending.
+
+The watermark column is the row's arrival watermark, so Spark never drops an
+input row; every late-data rule is applied explicitly before these run.
+Times are epoch seconds; the watermark is milliseconds, one below the largest
+arrival watermark seen so far.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+
+def _seen_s(state) -> int:
+    """Largest arrival time (s) of earlier batches."""
+    return (state.getCurrentWatermarkMs() + 1) // 1000
+
+
+def _wake_at(state, second: float) -> None:
+    """Ask to be called once the watermark passes ``second``."""
+    wm = state.getCurrentWatermarkMs()
+    state.setTimeoutTimestamp(int(max(second * 1000 - 2, wm + 1)))
+
+
+def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    frames = [p for p in pdfs if len(p)]
+    return pd.concat(frames, ignore_index=True) if frames else None
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
+
+
+# --- repeated login failures -------------------------------------------------------
+
+LOGIN_OUT = "user_id long, first_s long, last_s long"
+LOGIN_STATE = ("buf_t array<long>, buf_f array<boolean>, buf_ip array<string>, "
+               "tail_t array<long>, tail_f array<boolean>")
+
+
+def login_failure_runs(n: int = 3, within: int = 2, delay: int = 3):
+    """Alerts for ``n`` consecutive failures within ``within`` seconds; rows
+    are released ``delay`` seconds behind the watermark."""
+
+    def run(key, pdfs, state):
+        buf_t, buf_f, buf_ip, tail_t, tail_f = (
+            [list(x or []) for x in state.get] if state.exists else [[], [], [], [], []])
+        new = _rows(pdfs)
+        if new is not None:
+            buf_t += [int(v) for v in new["epoch_s"]]
+            buf_f += [bool(v) for v in new["_is_fail"]]
+            buf_ip += [_none(v) for v in new["ip"]]
+        cutoff = _seen_s(state) - delay
+        rows = sorted(zip(buf_t, buf_f, buf_ip),
+                      key=lambda r: (r[0], not r[1], r[2] is not None, r[2] or ""))
+        ready = [r for r in rows if r[0] <= cutoff]
+        waiting = [r for r in rows if r[0] > cutoff]
+        seq_t, seq_f = tail_t + [r[0] for r in ready], tail_f + [r[1] for r in ready]
+        alerts = []
+        for i in range(max(len(tail_t), n - 1), len(seq_t)):
+            if all(seq_f[i - n + 1:i + 1]) and seq_t[i] - seq_t[i - n + 1] < within:
+                alerts.append((key[0], seq_t[i - n + 1], seq_t[i]))
+        tail_t, tail_f = seq_t[-(n - 1):], seq_f[-(n - 1):]
+        if not waiting and (not tail_t or tail_t[-1] <= cutoff - within):
+            state.remove()
+        else:
+            state.update(([r[0] for r in waiting], [r[1] for r in waiting],
+                          [r[2] for r in waiting], tail_t, tail_f))
+            if waiting:
+                _wake_at(state, waiting[0][0] + delay)
+        yield pd.DataFrame(alerts, columns=["user_id", "first_s", "last_s"])
+
+    return run
+
+
+# --- order payment timeouts (each create against the next pay) --------------------
+
+TIMEOUT_OUT = "order_id long, status string, create_s long, pay_s long"
+TIMEOUT_STATE = "buf_t array<long>, buf_k array<string>, pending array<long>"
+
+
+def pay_timeouts(within: int = 900):
+    """Each create is paid by the first pay at or after it if that comes
+    within ``within`` seconds, else times out; the timeout is emitted as soon
+    as the watermark passes the deadline."""
+
+    def run(key, pdfs, state):
+        buf_t, buf_k, pending = (
+            [list(x or []) for x in state.get] if state.exists else [[], [], []])
+        new = _rows(pdfs)
+        if new is not None:
+            buf_t += [int(v) for v in new["epoch_s"]]
+            buf_k += list(new["kind"])
+        seen = _seen_s(state)
+        rows = sorted(zip(buf_t, buf_k), key=lambda r: (r[0], r[1] != "create"))
+        ready = [r for r in rows if r[0] < seen]
+        waiting = [r for r in rows if r[0] >= seen]
+        out = []
+        for t, kind in ready:
+            if kind == "create":
+                pending.append(t)
+                continue
+            for c in pending:
+                out.append((key[0], "paid", c, t) if t - c < within
+                           else (key[0], "timeout", c, None))
+            pending = []
+        expired = [c for c in pending if c + within <= seen]
+        out += [(key[0], "timeout", c, None) for c in expired]
+        pending = [c for c in pending if c + within > seen]
+        if not waiting and not pending:
+            state.remove()
+        else:
+            state.update(([r[0] for r in waiting], [r[1] for r in waiting], pending))
+            wake = [r[0] + 1 for r in waiting[:1]]
+            if pending:
+                wake.append(min(pending) + within)
+            _wake_at(state, min(wake))
+        yield pd.DataFrame(out, columns=["order_id", "status", "create_s", "pay_s"])
+
+    return run
+
+
+# --- five-way order status with corrections -----------------------------------------
+
+STATUS_OUT = "order_id long, status string, create_s long, pay_s long, seq int"
+STATUS_STATE = "c long, p long, last string, seq int"
+
+
+def status_of(c: int | None, p: int | None, within: int) -> str | None:
+    if p is None:
+        return None
+    if c is None:
+        return "pay_without_create"
+    if p < c:
+        return "pay_before_create"
+    return "paid_late" if p >= c + within else "paid"
+
+
+def order_status(within: int = 900):
+    """Status from the earliest create and pay; 'timeout' once event time
+    passes create + ``within`` with no pay, corrected when a pay arrives."""
+
+    def run(key, pdfs, state):
+        c, p, last, seq = state.get if state.exists else (None, None, None, 0)
+        new = _rows(pdfs)
+        if new is not None:
+            creates = new.loc[new["kind"] == "create", "epoch_s"]
+            pays = new.loc[new["kind"] == "pay", "epoch_s"]
+            if len(creates):
+                c = int(creates.min()) if c is None else min(c, int(creates.min()))
+            if len(pays):
+                p = int(pays.min()) if p is None else min(p, int(pays.min()))
+        status = status_of(c, p, within)
+        if status is None and c is not None:
+            if c + within <= _seen_s(state):
+                status = "timeout"
+            else:
+                _wake_at(state, c + within)
+        out = []
+        if status is not None and status != last:
+            seq += 1
+            out.append((key[0], status, c, p, seq))
+            last = status
+        state.update((c, p, last, seq))
+        yield pd.DataFrame(out, columns=["order_id", "status", "create_s", "pay_s", "seq"])
+
+    return run
+
+
+# --- one-to-one reconciliation -------------------------------------------------------
+
+PAIR_OUT = ("tx_id string, status string, order_id long, event_type string, o_t long, "
+            "pay_channel string, r_t long")
+PAIR_STATE = ("t array<long>, side array<int>, oid array<long>, et array<string>, "
+              "pc array<string>, w_t array<long>, w_side array<int>, w_oid array<long>, "
+              "w_et array<string>, w_pc array<string>")
+
+
+def one_to_one_pairs(tolerance: int = 5, delay: int = 3600):
+    """Greedy pairing of adjacent opposite-side rows per id, in time order
+    (order rows first, then order id, event type, channel)."""
+
+    def emit_alone(tx, row):
+        t, side, oid, et, pc = row
+        if side == 0:
+            return (tx, "unmatched_order", oid, et, t, None, None)
+        return (tx, "unmatched_receipt", None, None, None, pc, t)
+
+    def run(key, pdfs, state):
+        tx = key[0]
+        if state.exists:
+            g = [list(x or []) for x in state.get]
+            buf = list(zip(*g[:5])) if g[0] else []
+            waiting = tuple(v[0] for v in g[5:]) if g[5] else None
+        else:
+            buf, waiting = [], None
+        new = _rows(pdfs)
+        if new is not None:
+            buf += [(int(r.t), int(r.side), _none(r.order_id), _none(r.event_type),
+                     _none(r.pay_channel)) for r in new.itertuples(index=False)]
+        cutoff = _seen_s(state) - delay
+        order = (lambda r: (r[0], r[1], r[2] is not None, r[2] or 0, r[3] is not None,
+                            r[3] or "", r[4] is not None, r[4] or ""))
+        rows = sorted(buf, key=order)
+        ready = [r for r in rows if r[0] <= cutoff]
+        held = [r for r in rows if r[0] > cutoff]
+        out = []
+        for r in ready:
+            if waiting and waiting[1] != r[1] and r[0] - waiting[0] <= tolerance:
+                o, rc = (waiting, r) if waiting[1] == 0 else (r, waiting)
+                out.append((tx, "matched", o[2], o[3], o[0], rc[4], rc[0]))
+                waiting = None
+            else:
+                if waiting:
+                    out.append(emit_alone(tx, waiting))
+                waiting = r
+        if waiting and waiting[0] + tolerance <= cutoff:
+            out.append(emit_alone(tx, waiting))
+            waiting = None
+        if not held and waiting is None:
+            state.remove()
+        else:
+            cols = [list(c) for c in zip(*held)] if held else [[], [], [], [], []]
+            wcols = [[v] for v in waiting] if waiting else [[], [], [], [], []]
+            state.update(tuple(cols + wcols))
+            wake = [r[0] for r in held[:1]] + ([waiting[0] + tolerance] if waiting else [])
+            _wake_at(state, min(wake) + delay)
+        yield pd.DataFrame(out, columns=["tx_id", "status", "order_id", "event_type", "o_t",
+                                         "pay_channel", "r_t"])
+
+    return run

@@ -34,6 +34,21 @@ class StageQuery:
     transform: Callable[[DataFrame, int], DataFrame] | None = None
 
 
+def run_to_end(query: StageQuery, job_dir: str, out: str) -> None:
+    """Run ``query`` over everything available, committing each batch's
+    output once to ``job_dir/out/batch=<id>``."""
+    target = f"{job_dir}/{out}"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = query.transform(batch, batch_id) if query.transform else batch
+        write_once(rows, target, f"batch={batch_id}")
+
+    q = (query.frame.writeStream.outputMode(query.mode).foreachBatch(sink)
+         .option("checkpointLocation", f"{job_dir}/checkpoints/{out}")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
 class TwoStageJob:
     """One streaming analysis with a job folder holding all of its state."""
 
@@ -68,26 +83,20 @@ class TwoStageJob:
     # -- stage two -----------------------------------------------------------
     def aggregate(self, build: Callable[[DataFrame], StageQuery], out: str = "out") -> None:
         """Run the stage-two query built by ``build`` over the stage folder."""
-        query = build(self.stage_rows())
-        target = f"{self.dir}/{out}"
-
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            rows = query.transform(batch, batch_id) if query.transform else batch
-            write_once(rows, target, f"batch={batch_id}")
+        run_to_end(build(self.stage_rows()), self.dir, out)
 
-        q = (query.frame.writeStream.outputMode(query.mode).foreachBatch(sink)
-             .option("checkpointLocation", f"{self.dir}/checkpoints/{out}")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
+    def end_marker(self, seq: int) -> None:
+        """Commit end-of-input marker number ``seq`` to the stage folder."""
+        template = self.spark.read.parquet(f"{self.stage}/data")
+        write_end_marker(self.spark, self.stage, template, self.time_col,
+                         END_OF_INPUT_S * self.time_unit, seq)
 
     def finish(self, builds: dict[str, Callable[[DataFrame], StageQuery]]) -> None:
         """Close the input and drain every stage-two query."""
         if not exists(self.spark, f"{self.stage}/data"):
             return
-        template = self.spark.read.parquet(f"{self.stage}/data")
         for seq in (0, 1):
-            write_end_marker(self.spark, self.stage, template, self.time_col,
-                             END_OF_INPUT_S * self.time_unit, seq)
+            self.end_marker(seq)
             for out, build in builds.items():
                 self.aggregate(build, out)
 
