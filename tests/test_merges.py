@@ -39,3 +39,10 @@ def test_blacklist_merge_counts_each_batch_once(spark, tmp_path):
     assert_same(ads.fraud_blacklist_merge(spark, base), expected)
     warned = ads.ad_click_fraud_warnings(spark, base).select("user_id", "ad_id", "day")
     assert warned.exceptAll(ads.blacklist(table).select("user_id", "ad_id", "day")).count() == 0
+
+
+def test_published_lines_equal_feed_lines(spark):
+    from tidemark.plans import ingest
+    base = odd_dir()
+    expected = duck(base).execute(ingest.PUBLISH_FEED_LINES_SQL).df()
+    assert_same(ingest.publish_feed_lines(spark, base), expected)

@@ -85,3 +85,23 @@ FROM v WHERE ok
 
 
 INGEST_FEED_LINES_SQL = _feed_sql()
+
+
+# --- publishing raw lines ------------------------------------------------------------
+
+def publish_feed_lines_to(spark: SparkSession, base: str, topic) -> None:
+    """Publish every feed line, unchanged, as one unkeyed message."""
+    from tidemark.sources.topic import publish
+    publish(load(spark, base, "feed_lines"), topic, value="line")
+
+
+def publish_feed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Publish all feed lines to a new topic; returns the topic's messages."""
+    from tidemark.session import new_job_dir
+    from tidemark.sources.topic import create_folder_topic, messages
+    topic = create_folder_topic(spark, "feed_lines", new_job_dir(spark, "feed_topic"))
+    publish_feed_lines_to(spark, base, topic)
+    return messages(spark, topic)
+
+
+PUBLISH_FEED_LINES_SQL = "SELECT line AS value FROM feed_lines"
