@@ -58,16 +58,9 @@ def _field_ok(fields: Column, index: int, kind: str) -> Column:
     return F.lit(True)
 
 
-def classify_feed_lines(lines: DataFrame) -> DataFrame:
-    """Add every typed column and a ``reason`` (null for a valid line).
-
-    Input columns: ``line_id``, ``feed``, ``line``.  A single projection of
-    built-in expressions; no shuffle and no Python.
-    """
-    fields = F.transform(F.split(trim_ws("line"), ",", -1), trim_ws)
+def _classify(fields: Column, feed: Column) -> Column:
+    """Struct of every typed column and ``reason`` for one line's fields."""
     n = F.size(fields)
-    feed = F.col("feed")
-
     reason = F.when(~feed.isin(*FEEDS), F.lit("unknown feed"))
     for name, layout in FEEDS.items():
         is_feed = feed == F.lit(name)
@@ -77,7 +70,6 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
         for i, (column, kind) in enumerate(layout):
             reason = reason.when(is_feed & ~_field_ok(fields, i, kind),
                                  F.lit(f"bad {column}"))
-
     typed = []
     for column, type_name in OUTPUT_COLUMNS:
         branches = [(name, i, kind) for name, layout in FEEDS.items()
@@ -88,7 +80,22 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
             F.when(feed == F.lit(branches[0][0]),
                    _field_value(fields, branches[0][1], branches[0][2])))
         typed.append(value.cast(type_name).alias(column))
-    return lines.select("line_id", "feed", "line", *typed, reason.alias("reason"))
+    return F.struct(*typed, reason.alias("reason"))
+
+
+def classify_feed_lines(lines: DataFrame) -> DataFrame:
+    """Add every typed column and a ``reason`` (null for a valid line).
+
+    Input columns: ``line_id``, ``feed``, ``line``.  The split line is bound
+    once per row as the variable of a higher-order function, so the checks
+    and casts read it without splitting again; one projection of built-in
+    expressions, no shuffle and no Python.
+    """
+    fields = F.transform(F.split(trim_ws("line"), ",", -1), trim_ws)
+    parsed = F.transform(F.array(fields), lambda f: _classify(f, F.col("feed")))[0]
+    names = [c for c, _ in OUTPUT_COLUMNS] + ["reason"]
+    return (lines.select("line_id", "feed", "line", parsed.alias("_p"))
+            .select("line_id", "feed", "line", *[F.col("_p")[c].alias(c) for c in names]))
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def login_failure_runs(n: int = 3, within: int = 2, delay: int = 3):
                           [r[2] for r in waiting], tail_t, tail_f))
             if waiting:
                 _wake_at(state, waiting[0][0] + delay)
-        yield pd.DataFrame(alerts, columns=["user_id", "first_s", "last_s"])
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["user_id", "first_s", "last_s"])
 
     return run
 
@@ -122,7 +123,8 @@ def pay_timeouts(within: int = 900):
             if pending:
                 wake.append(min(pending) + within)
             _wake_at(state, min(wake))
-        yield pd.DataFrame(out, columns=["order_id", "status", "create_s", "pay_s"])
+        if out:
+            yield pd.DataFrame(out, columns=["order_id", "status", "create_s", "pay_s"])
 
     return run
 
@@ -169,7 +171,8 @@ def order_status(within: int = 900):
             out.append((key[0], status, c, p, seq))
             last = status
         state.update((c, p, last, seq))
-        yield pd.DataFrame(out, columns=["order_id", "status", "create_s", "pay_s", "seq"])
+        if out:
+            yield pd.DataFrame(out, columns=["order_id", "status", "create_s", "pay_s", "seq"])
 
     return run
 
@@ -232,7 +235,8 @@ def one_to_one_pairs(tolerance: int = 5, delay: int = 3600):
             state.update(tuple(cols + wcols))
             wake = [r[0] for r in held[:1]] + ([waiting[0] + tolerance] if waiting else [])
             _wake_at(state, min(wake) + delay)
-        yield pd.DataFrame(out, columns=["tx_id", "status", "order_id", "event_type", "o_t",
-                                         "pay_channel", "r_t"])
+        if out:
+            yield pd.DataFrame(out, columns=["tx_id", "status", "order_id", "event_type",
+                                             "o_t", "pay_channel", "r_t"])
 
     return run

@@ -102,30 +102,33 @@ def order_pay_timeouts_stream(spark: SparkSession, base: str, job_dir: str | Non
 
 def order_pay_status_stream(spark: SparkSession, base: str, job_dir: str | None = None,
                             files_per_batch: int | None = None) -> DataFrame:
-    """Order status kept as an upserted table: 'timeout' at the deadline,
-    corrected when a payment arrives later; returns the final table."""
+    """Order status as an upserted table: 'timeout' at the deadline, corrected
+    when a payment arrives later; returns the final table.
+
+    Every status change is appended to the job's status log with its batch
+    and a per-order sequence number; the table is the latest entry per order
+    (merge on read), so a batch costs what it changed, not the table size.
+    """
     source = arrival_stream(spark, base, "order_events", files_per_batch)
     job = TwoStageJob(spark, "order_pay_status_stream", source, "epoch_s", job_dir=job_dir)
-    table = KeyedTable(spark, f"{job.dir}/status", ["order_id"],
-                       {"_version": "max", "status": "last", "create_s": "last",
-                        "pay_s": "last"})
 
     def build(rows: DataFrame) -> StageQuery:
         rows = _order_rows(rows)
-        updates = _keyed(rows, ["order_id"], F.col("kind").isin("create", "pay"),
-                         P.order_status(PAY_WITHIN_S), P.STATUS_OUT, P.STATUS_STATE)
-
-        def upsert(batch: DataFrame, batch_id: int) -> DataFrame:
-            versioned = batch.withColumn(
-                "_version", F.lit(batch_id).cast("bigint") * 1_000_000 + F.col("seq"))
-            table.merge(versioned, batch_id)
-            return batch
-        return StageQuery(updates, transform=upsert)
+        return StageQuery(_keyed(rows, ["order_id"], F.col("kind").isin("create", "pay"),
+                                 P.order_status(PAY_WITHIN_S), P.STATUS_OUT,
+                                 P.STATUS_STATE))
 
     job.run({"out": build})
-    final = table.read()
-    return final.select("order_id", "status", _ts("create_s").alias("create_ts"),
-                        _ts("pay_s").alias("pay_ts"))
+    return latest_status(job.output())
+
+
+def latest_status(log: DataFrame) -> DataFrame:
+    """The status table from a status log: the newest entry per order."""
+    version = F.struct(F.col("batch"), F.col("seq"))
+    latest = log.groupBy("order_id").agg(
+        F.max_by(F.struct("status", "create_s", "pay_s"), version).alias("s"))
+    return latest.select("order_id", F.col("s.status").alias("status"),
+                         _ts("s.create_s").alias("create_ts"), _ts("s.pay_s").alias("pay_ts"))
 
 
 # --- ad clicks ------------------------------------------------------------------------------
