@@ -60,8 +60,7 @@ def sliding_sums(df: DataFrame, time_col: str, size: int, slide: int,
     k = size // slide
     keys = list(keys)
     names = list(measures)
-    pane = ((F.col(time_col) - F.pmod(F.col(time_col), F.lit(slide)))
-            / F.lit(slide)).cast("bigint")
+    pane = F.floor(F.col(time_col) / F.lit(slide)).cast("bigint")
     panes = df.groupBy(*keys, pane.alias("_pane")).agg(
         *[F.sum(expr).alias(name) for name, expr in measures.items()])
     method = method or ("expand" if k <= EXPAND_LIMIT else "change_points")
@@ -95,11 +94,13 @@ def windows_from_panes(panes: DataFrame, keys: list[str], names: list[str],
 def _change_points(panes: DataFrame, keys: list[str], names: list[str],
                    k: int) -> DataFrame:
     first = F.col("_enter") if "_enter" in panes.columns else F.col("_pane") + 1
-    enter = panes.select(*keys, first.alias("_at"),
-                         *[F.col(n).alias(n) for n in names])
-    leave = panes.select(*keys, (F.col("_pane") + k + 1).alias("_at"),
-                         *[(-F.col(n)).alias(n) for n in names])
-    deltas = (enter.unionByName(leave)
+    # Both change points of a pane come out of one pass over the partials.
+    points = F.explode(F.array(
+        F.struct(first.alias("_at"), *[F.col(n).alias(n) for n in names]),
+        F.struct((F.col("_pane") + k + 1).alias("_at"),
+                 *[(-F.col(n)).alias(n) for n in names])))
+    deltas = (panes.select(*keys, points.alias("_p"))
+              .select(*keys, "_p._at", *[f"_p.{n}" for n in names])
               .groupBy(*keys, "_at").agg(*[F.sum(n).alias(n) for n in names]))
     by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
     ordered = by_key.orderBy("_at")
