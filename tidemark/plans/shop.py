@@ -103,15 +103,25 @@ def hot_items_by_behavior(spark: SparkSession, base: str) -> DataFrame:
                          "item_id", "events")
 
 
-def item_window_avg_time(spark: SparkSession, base: str) -> DataFrame:
-    """Per item and sliding window: view count and true mean view time."""
-    views = (page_view_rows(load(spark, base, "shop_behavior"))
-             .where(F.col("item_id").isNotNull()))
+def item_window_avg_of(behavior: DataFrame, truncate: bool = False) -> DataFrame:
+    """Per item and sliding window: views and mean view time.
+
+    ``truncate`` gives the integer quotient of the sum by the count instead
+    of the true mean.
+    """
+    views = page_view_rows(behavior).where(F.col("item_id").isNotNull())
     sums = sliding_sums(views, "epoch_s", LEADERBOARD_SIZE_S, LEADERBOARD_SLIDE_S,
                         ["item_id"], {"views": F.lit(1).cast("bigint"),
                                       "_sum_s": F.col("epoch_s")})
+    mean = (F.floor(F.col("_sum_s") / F.col("views")) if truncate
+            else F.col("_sum_s") / F.col("views")).cast("double")
     return sums.select(epoch_ts("window_end_n").alias("window_end"), "item_id",
-                       "views", (F.col("_sum_s") / F.col("views")).alias("avg_epoch_s"))
+                       "views", mean.alias("avg_epoch_s"))
+
+
+def item_window_avg_time(spark: SparkSession, base: str) -> DataFrame:
+    """Per item and sliding window: view count and true mean view time."""
+    return item_window_avg_of(load(spark, base, "shop_behavior"))
 
 
 # --- hourly and daily counts ---------------------------------------------

@@ -18,7 +18,6 @@ from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming.files import exists, write_once
 
 BLOCK_ROWS = 1 << 20
-BROADCAST_BLOCKS = 100_000
 END_BATCH = 1 << 30
 
 
@@ -51,8 +50,8 @@ def with_prior_max(df: DataFrame, value: str, prior: int | None,
     blocks = blocked.groupBy("_src", "_blk").agg(F.max(value).alias("_bmax"))
     before = Window.orderBy("_src", "_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_src", "_blk", F.max("_bmax").over(before).alias("_before"))
-    if blocks.count() <= BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
+    # One row per million input rows; adaptive execution broadcasts it once
+    # its measured size is under the broadcast threshold.
     joined = blocked.join(blocks, ["_src", "_blk"])
     inside = Window.partitionBy("_src", "_blk").orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, -1)
