@@ -23,6 +23,7 @@ CASES = [
     ("page_views_daily", shop.PAGE_VIEWS_DAILY_SQL),
     ("behavior_counts_hourly", shop.BEHAVIOR_COUNTS_HOURLY_SQL),
     ("shop_behavior_typed", shop.SHOP_BEHAVIOR_TYPED_SQL),
+    ("item_conversion_daily", shop.ITEM_CONVERSION_DAILY_SQL),
 ]
 
 

@@ -93,3 +93,29 @@ SELECT CAST({ts_ms_sql('epoch_ms')} AS DATE) AS day, {_CH} AS channel, {_B} AS b
        count(*) AS events, count(DISTINCT user_id) AS users
 FROM app_marketing GROUP BY 1, 2, 3
 """
+
+
+# --- install funnel --------------------------------------------------------------
+
+FUNNEL_STEPS = ["CLICK", "DOWNLOAD", "INSTALL", "UNINSTALL"]
+
+
+def channel_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day and trimmed channel: distinct users at each promotion step
+    (exact, case-sensitive CLICK, DOWNLOAD, INSTALL, UNINSTALL)."""
+    rows = load(spark, base, "app_marketing")
+    step = trim_ws("behavior")
+    users = [F.count_distinct(F.when(step == F.lit(s), F.col("user_id")))
+             .alias(f"{s.lower()}_users") for s in FUNNEL_STEPS]
+    return rows.groupBy(day_of("epoch_ms", "ms").alias("day"),
+                        trim_ws("channel").alias("channel")).agg(*users)
+
+
+CHANNEL_FUNNEL_DAILY_SQL = f"""
+SELECT CAST({ts_ms_sql('epoch_ms')} AS DATE) AS day, {_CH} AS channel,
+       count(DISTINCT user_id) FILTER (WHERE {_B} = 'CLICK') AS click_users,
+       count(DISTINCT user_id) FILTER (WHERE {_B} = 'DOWNLOAD') AS download_users,
+       count(DISTINCT user_id) FILTER (WHERE {_B} = 'INSTALL') AS install_users,
+       count(DISTINCT user_id) FILTER (WHERE {_B} = 'UNINSTALL') AS uninstall_users
+FROM app_marketing GROUP BY 1, 2
+"""

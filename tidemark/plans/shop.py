@@ -350,3 +350,45 @@ SELECT user_id, item_id, category_id, {_trim_sql('behavior')} AS behavior,
        {_ts_sql('epoch_s')} AS ts, {_day_sql()} AS event_date
 FROM shop_behavior
 """
+
+
+# --- conversion -----------------------------------------------------------------
+
+def item_conversion_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per item and UTC day: views, carts, favourites, purchases, distinct
+    buyers and the purchase-to-view ratio (null without views).
+
+    Behaviour values are trimmed and compared exactly; rows without an item
+    are left out.  One map-side combined aggregation keyed by item and day.
+    """
+    rows = load(spark, base, "shop_behavior").where(F.col("item_id").isNotNull())
+    kind = trim_ws("behavior")
+
+    def n(value: str) -> F.Column:
+        return F.count(F.when(kind == F.lit(value), F.lit(1)))
+
+    counts = rows.groupBy("item_id", day_of("epoch_s").alias("day")).agg(
+        n("pv").alias("views"), n("cart").alias("carts"), n("fav").alias("favs"),
+        n("buy").alias("buys"),
+        F.count_distinct(F.when(kind == F.lit("buy"), F.col("user_id"))).alias("buyers"))
+    counts = counts.where((F.col("views") + F.col("carts") + F.col("favs")
+                           + F.col("buys")) > 0)
+    ratio = F.when(F.col("views") > 0, F.col("buys") / F.col("views"))
+    return counts.select("day", "item_id", "views", "carts", "favs", "buys", "buyers",
+                         ratio.alias("buy_rate"))
+
+
+ITEM_CONVERSION_DAILY_SQL = f"""
+WITH r AS (SELECT item_id, user_id, {_day_sql()} AS day, {_trim_sql('behavior')} AS b
+           FROM shop_behavior WHERE item_id IS NOT NULL),
+c AS (
+  SELECT day, item_id, count(*) FILTER (WHERE b = 'pv') AS views,
+         count(*) FILTER (WHERE b = 'cart') AS carts,
+         count(*) FILTER (WHERE b = 'fav') AS favs,
+         count(*) FILTER (WHERE b = 'buy') AS buys,
+         count(DISTINCT user_id) FILTER (WHERE b = 'buy') AS buyers
+  FROM r GROUP BY day, item_id
+)
+SELECT *, CASE WHEN views > 0 THEN buys / views END AS buy_rate FROM c
+WHERE views + carts + favs + buys > 0
+"""
