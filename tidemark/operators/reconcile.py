@@ -117,3 +117,91 @@ def one_to_one(left: DataFrame, right: DataFrame, key: str, lt: str, rt: str,
         key, F.when(is_left, F.lit("left")).otherwise(F.lit("right")).alias("_status"),
         *[F.col(c) for c in [*lcols, *rcols]])
     return pairs.unionByName(alone)
+
+
+def one_to_one_bucketed(left: DataFrame, right: DataFrame, key: str, lt: str, rt: str,
+                        tolerance: int, left_cols: Sequence[str],
+                        right_cols: Sequence[str], tie_order: Sequence[Column],
+                        bucket_s: int = 3600) -> DataFrame:
+    """``one_to_one`` with a finite tolerance, split by time buckets.
+
+    A mark needs the previous row within ``tolerance``, so each bucket plus
+    the last ``tolerance`` seconds of the bucket before it yields every mark
+    exactly.  Runs of marks may cross buckets: a per-bucket summary (rows,
+    whether a run breaks inside, marks after the last break) is scanned per
+    id to give each bucket the length of the run it continues, and a mark is
+    taken when its place in its run is odd.  No id is ever sorted whole.
+    """
+    if bucket_s < tolerance:
+        raise ValueError("buckets must be at least as long as the tolerance")
+    lcols, rcols = [lt, *left_cols], [rt, *right_cols]
+    allc = [*lcols, *rcols]
+    both = (left.select(key, F.col(lt).alias("_t"), F.lit(0).alias("_side"),
+                        *lcols, *[F.lit(None).cast(right.schema[c].dataType).alias(c)
+                                  for c in rcols])
+            .unionByName(right.select(
+                key, F.col(rt).alias("_t"), F.lit(1).alias("_side"),
+                *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols],
+                *rcols)))
+    order = [F.col("_t"), F.col("_side"), *tie_order]
+    bucket = floor_to("_t", bucket_s)
+    # 1. number the rows of each (id, bucket) in order
+    own = both.withColumn("_bucket", bucket)
+    numbered = own.withColumn("_r", F.row_number().over(
+        Window.partitionBy(key, "_bucket").orderBy(*order)))
+    # 2. marks, with the tail of the previous bucket as context
+    tail = (numbered.where(F.col("_t") >= F.col("_bucket") + F.lit(bucket_s - tolerance))
+            .withColumn("_home", F.col("_bucket"))
+            .withColumn("_bucket", F.col("_bucket") + F.lit(bucket_s))
+            .withColumn("_context", F.lit(True)))
+    rows = (numbered.withColumn("_home", F.col("_bucket"))
+            .withColumn("_context", F.lit(False)).unionByName(tail))
+    w = Window.partitionBy(key, "_bucket").orderBy(*order)
+    prev = {c: F.lag(c).over(w) for c in ["_t", "_side", "_home", "_r", *allc]}
+    marked = rows.select(
+        "*", *[prev[c].alias(f"_prev{c}" if c.startswith("_") else f"_prev_{c}")
+               for c in prev])
+    marked = marked.where(~F.col("_context")).withColumn(
+        "_mark", F.coalesce((F.col("_side") != F.col("_prev_side"))
+                            & (F.col("_t") - F.col("_prev_t") <= F.lit(tolerance)),
+                            F.lit(False)))
+    # 3. per-bucket summary and the run length carried into each bucket
+    summary = marked.groupBy(key, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.when(~F.col("_mark"), F.col("_r"))).alias("_last_plain"))
+    summary = summary.withColumn(
+        "_trailing", F.col("_n") - F.coalesce(F.col("_last_plain"), F.lit(0)))
+    wb = Window.partitionBy(key).orderBy("_bucket")
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_cum_n", F.sum("_n").over(
+        wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    last_break = F.last(F.when(F.col("_last_plain").isNotNull(),
+                               F.struct(F.col("_trailing").alias("tr"),
+                                        F.col("_cum_n").alias("cn"))),
+                        ignorenulls=True).over(before)
+    summary = summary.select(
+        key, "_bucket",
+        (last_break["tr"] + (F.col("_cum_n") - F.col("_n") - last_break["cn"]))
+        .alias("_carry"))
+    # 4. place in run; odd places are taken
+    plain_so_far = F.max(F.when(~F.col("_mark"), F.col("_r"))).over(
+        Window.partitionBy(key, "_bucket").orderBy("_r")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = marked.join(summary, [key, "_bucket"], "left").withColumn(
+        "_place", F.when(plain_so_far.isNotNull(), F.col("_r") - plain_so_far)
+        .otherwise(F.col("_r") + F.coalesce(F.col("_carry"), F.lit(0))))
+    placed = placed.withColumn("_take", F.col("_mark") & (F.col("_place") % 2 == 1))
+    is_left = F.col("_side") == 0
+    pair_cols = [F.when(is_left, F.col(c)).otherwise(F.col(f"_prev_{c}")).alias(c)
+                 for c in lcols] + \
+                [F.when(~is_left, F.col(c)).otherwise(F.col(f"_prev_{c}")).alias(c)
+                 for c in rcols]
+    taken = placed.where("_take")
+    pairs = taken.select(key, F.lit("matched").alias("_status"), *pair_cols)
+    used = taken.select(key, F.col("_prev_home").alias("_bucket"),
+                        F.col("_prev_r").alias("_r")).unionByName(
+        taken.select(key, "_bucket", "_r"))
+    alone = placed.join(used, [key, "_bucket", "_r"], "left_anti").select(
+        key, F.when(is_left, F.lit("left")).otherwise(F.lit("right")).alias("_status"),
+        *[F.col(c) for c in allc])
+    return pairs.unionByName(alone)

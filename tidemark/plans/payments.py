@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import trim_ws
 from tidemark.functions.timecols import epoch_ts
 from tidemark.operators.quantiles import histogram_quantiles
-from tidemark.operators.reconcile import interval_pairs, one_to_one
+from tidemark.operators.reconcile import interval_pairs, one_to_one, one_to_one_bucketed
 from tidemark.plans.common import load
 from tidemark.plans.sql_common import trim as trim_sql
 from tidemark.plans.sql_common import ts as ts_sql
@@ -53,8 +53,13 @@ def _typed_null(name: str, kind: str) -> F.Column:
 
 def reconcile_one_to_one(orders: DataFrame, receipts: DataFrame,
                          tolerance_s: int | None) -> DataFrame:
-    """One-to-one reconciliation (``None`` tolerance means unbounded)."""
-    paired = one_to_one(
+    """One-to-one reconciliation (``None`` tolerance means unbounded).
+
+    With a finite tolerance each id's timeline is split into time buckets;
+    without one, pairs may span any time, so each id is ordered as a whole.
+    """
+    pairing = one_to_one if tolerance_s is None else one_to_one_bucketed
+    paired = pairing(
         order_side(orders), receipt_side(receipts), "tx_id", "o_t", "r_t",
         tolerance_s, ["order_id", "event_type"], ["pay_channel"],
         [F.col("order_id").asc_nulls_first(), F.col("event_type").asc_nulls_first(),
