@@ -167,3 +167,19 @@ def test_partitioning_does_not_change_results(spark, n_files):
     a = logins.fail_alerts_of(df)
     b = logins.fail_alerts_of(df.repartition(n_files * 3, "epoch_s"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_change_point_chunks_equal_expansion(spark):
+    from tidemark.operators import windows as W
+    rows = [(k if k < 3 else None, t) for k in range(4) for t in range(0, 90000, 7 + 13 * k)]
+    df = spark.createDataFrame(rows, "k int, t long")
+    a = W.sliding_sums(df, "t", 600, 5, ["k"], {"n": F.lit(1).cast("bigint")},
+                       method="expand")
+    b = W.sliding_sums(df, "t", 600, 5, ["k"], {"n": F.lit(1).cast("bigint")},
+                       method="change_points")
+    c = W.sliding_sums(df, "t", 600, 5, [], {"n": F.lit(1).cast("bigint")},
+                       method="change_points")
+    d = W.sliding_sums(df, "t", 600, 5, [], {"n": F.lit(1).cast("bigint")},
+                       method="expand")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0

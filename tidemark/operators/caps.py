@@ -69,5 +69,3 @@ def first_over_cap(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return (first_events_of_capped(df, keys, order, cap)
             .where(F.col("_seq") == cap + 1).drop("_seq"))
 
-
-DAILY = DAY_S

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timecols import floor_to
 
 EXPAND_LIMIT = 16
+CHUNK_SLIDES = 4096
 
 
 def tumbling(df: DataFrame, time_col: str, size: int, keys: Sequence[str],
@@ -102,13 +103,31 @@ def _change_points(panes: DataFrame, keys: list[str], names: list[str],
     deltas = (panes.select(*keys, points.alias("_p"))
               .select(*keys, "_p._at", *[f"_p.{n}" for n in names])
               .groupBy(*keys, "_at").agg(*[F.sum(n).alias(n) for n in names]))
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    ordered = by_key.orderBy("_at")
-    running = deltas.select(
+    # Scan the change points of each key in chunks of CHUNK_SLIDES slides: a
+    # small table of chunk totals gives each chunk the running sum it starts
+    # from, so no key (nor the whole table, when there are no keys) has to
+    # be sorted in one task.
+    d = deltas.withColumn("_chunk", F.floor(F.col("_at") / F.lit(CHUNK_SLIDES)))
+    chunks = d.groupBy(*keys, "_chunk").agg(
+        F.min("_at").alias("_first"), *[F.sum(n).alias(f"_tot_{n}") for n in names])
+    over_chunks = (Window.partitionBy(*keys) if keys else Window.partitionBy()) \
+        .orderBy("_chunk")
+    chunks = chunks.select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        F.col("_chunk").alias("_c"),
+        F.lead("_first").over(over_chunks).alias("_next_first"),
+        *[F.sum(f"_tot_{n}").over(over_chunks.rowsBetween(Window.unboundedPreceding, -1))
+          .alias(f"_carry_{n}") for n in names])
+    cond = [d[k].eqNullSafe(chunks[f"_key_{i}"]) for i, k in enumerate(keys)] + [
+        d["_chunk"] == chunks["_c"]]
+    joined = d.join(chunks, cond)
+    inside = Window.partitionBy(*keys, "_chunk").orderBy("_at")
+    running = joined.select(
         *keys, "_at",
-        F.lead("_at").over(ordered).alias("_next"),
-        *[F.sum(n).over(ordered.rowsBetween(Window.unboundedPreceding,
-                                            Window.currentRow)).alias(n)
+        F.coalesce(F.lead("_at").over(inside), F.col("_next_first")).alias("_next"),
+        *[(F.coalesce(F.col(f"_carry_{n}"), F.lit(0))
+           + F.sum(n).over(inside.rowsBetween(Window.unboundedPreceding,
+                                              Window.currentRow))).alias(n)
           for n in names])
     return (running.where(F.col(names[0]) > 0)
             .select(*keys, *names,

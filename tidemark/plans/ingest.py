@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.common import load
-from tidemark.sources.feed_lines import FEEDS, feed_line_rejects as rejects_of
-from tidemark.sources.feed_lines import classify_feed_lines, parse_feed_lines, typed_feed
+from tidemark.sources.feed_lines import FEEDS, OUTPUT_COLUMNS, classify_feed_lines
+from tidemark.sources.feed_lines import feed_line_rejects as rejects_of
+from tidemark.sources.feed_lines import parse_feed_lines, typed_feed
 
 
 def ingest_feed_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -39,19 +40,13 @@ def write_feed_tables(lines: DataFrame, path: str) -> None:
 
 def parse_feed_lines_from(classified: DataFrame) -> DataFrame:
     """Valid rows of an already classified line table."""
-    from tidemark.sources.feed_lines import OUTPUT_COLUMNS
     return (classified.where("reason is null")
             .select("line_id", "feed", *[c for c, _ in OUTPUT_COLUMNS]))
 
 
-__all__ = ["ingest_feed_lines", "feed_line_rejects", "write_feed_tables",
-           "parse_feed_lines"]
-
-
 # --- reference SQL ------------------------------------------------------------
 
 def _feed_sql() -> str:
-    from tidemark.sources.feed_lines import OUTPUT_COLUMNS
     ws = " || ".join(f"chr({code})" for code in range(1, 33))
     checks, values = [], {c: [] for c, _ in OUTPUT_COLUMNS}
     for feed, layout in FEEDS.items():

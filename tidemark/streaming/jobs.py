@@ -35,10 +35,6 @@ def behavior_job(spark: SparkSession, base: str, name: str,
     return TwoStageJob(spark, name, source, "epoch_s", job_dir=job_dir)
 
 
-def _hourly(job: TwoStageJob, builds) -> None:
-    job.run(builds)
-
-
 # --- shop behaviour -----------------------------------------------------------
 
 def page_views_stream(spark: SparkSession, base: str, job_dir: str | None = None,
