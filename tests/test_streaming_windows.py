@@ -81,3 +81,31 @@ def test_resume_after_stop_gives_same_result(spark, tmp_path):
     assert_same(again, expected)
     # running the finished job once more changes nothing
     assert_same(jobs.hot_items_stream(spark, str(feed), job_dir=job_dir), expected)
+
+
+def test_url_rankings_are_revised_and_only_newest_kept(spark, tmp_path):
+    base = data_dir("0.01")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    _split(spark, base, "access_log", 3, str(feed))
+    job_dir = str(tmp_path / "job")
+    # files arrive one at a time; both stages run after each arrival
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    names = sorted(n for n in os.listdir(feed) if n.endswith(".parquet"))
+    for name in names:
+        os.rename(feed / name, inbox / name)
+    job, builds = jobs.hot_urls_job(spark, str(feed), job_dir=job_dir)
+    for name in names:
+        os.rename(inbox / name, feed / name)
+        job.sequence()
+        for out, build in builds.items():
+            job.aggregate(build, out)
+    job.finish(builds)
+    got = jobs.newest_rankings(job.output("rankings"))
+    expected = arrival_duck(base).execute(jobs.HOT_URLS_STREAM_SQL).df()
+    assert_same(got, expected)
+    log = spark.read.parquet(f"{job_dir}/rankings")
+    per_window = log.groupBy("window_end").agg(F.countDistinct("batch").alias("b"))
+    assert per_window.where(F.col("b") > 1).count() > 0
+    assert got.groupBy("window_end", "rank").count().where(F.col("count") > 1).count() == 0

@@ -17,6 +17,7 @@ from tidemark.operators.ranking import top_n
 from tidemark.plans.marketing import EXCLUDED_BEHAVIOR
 from tidemark.sources.access_log import parse_access_log
 from tidemark.streaming.arrival import arrival_stream
+from tidemark.streaming.files import write_once
 from tidemark.streaming.runner import StageQuery, TwoStageJob
 from tidemark.streaming.windowed import after_watermark, pane_partials, windows_of
 
@@ -182,7 +183,21 @@ def hot_urls_stream(spark: SparkSession, base: str, job_dir: str | None = None,
                     files_per_batch: int | None = None) -> DataFrame:
     """Top 5 URLs per 10-minute window sliding 5 s; a line counts in a window
     if it arrived less than 61 s (1 s delay plus 60 s lateness) after the
-    window end was passed by the largest earlier request time."""
+    window end was passed by the largest earlier request time.
+
+    Pane partials are kept in update mode: every batch logs the partials it
+    changed and re-ranks only the windows those panes belong to, so a late
+    line yields a revised ranking of its whole window.  The result keeps the
+    newest ranking of each window.
+    """
+    job, builds = hot_urls_job(spark, base, job_dir, files_per_batch)
+    job.run(builds)
+    return newest_rankings(job.output("rankings"))
+
+
+def hot_urls_job(spark: SparkSession, base: str, job_dir: str | None = None,
+                 files_per_batch: int | None = None):
+    """The URL leaderboard job and its stage-two queries, to run piecewise."""
     source = arrival_stream(spark, base, "access_log", files_per_batch)
 
     def prepare(batch: DataFrame) -> DataFrame:
@@ -192,10 +207,39 @@ def hot_urls_stream(spark: SparkSession, base: str, job_dir: str | None = None,
 
     job = TwoStageJob(spark, "hot_urls_stream", source, "epoch_s", prepare=prepare,
                       job_dir=job_dir)
-    job.run({"out": pane_partials(["url"], "epoch_s", 600, 5, lateness=61)})
-    counts = windows_of(job.output(), ["url"], 600, 5, count="views")
-    ranked = top_n(counts, ["window_end"], [F.col("views").desc(), F.col("url").asc()], 5)
-    return ranked.select("window_end", F.col("rank").cast("int"), "url", "views")
+    size, slide, k = 600, 5, 120
+    log_dir = f"{job.dir}/partials"
+
+    def rerank(changed: DataFrame, batch_id: int) -> DataFrame:
+        write_once(changed, log_dir, f"batch={batch_id}")
+        span = changed.agg(F.min("_enter"), F.max("_pane")).first()
+        if span[0] is None:
+            return top_n(_empty_counts(spark), ["window_end"], [F.col("views")], 5) \
+                .select("window_end", F.col("rank").cast("int"), "url", "views")
+        lo, hi = span[0], span[1] + k
+        touched = (changed.select(F.explode(F.sequence("_enter", F.col("_pane") + k))
+                                  .alias("_e")).distinct())
+        log = (spark.read.parquet(log_dir)
+               .where((F.col("_pane") >= lo - k) & (F.col("_pane") <= hi)))
+        counts = windows_of(log, ["url"], size, slide, count="views", latest=True)
+        counts = counts.join(touched, F.unix_seconds("window_end") == F.col("_e") * slide,
+                             "left_semi")
+        ranked = top_n(counts, ["window_end"], [F.col("views").desc(), F.col("url").asc()], 5)
+        return ranked.select("window_end", F.col("rank").cast("int"), "url", "views")
+
+    return job, {"rankings": pane_partials(["url"], "epoch_s", size, slide, lateness=61,
+                                           mode="update", transform=rerank)}
+
+
+def _empty_counts(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "window_end timestamp, url string, views bigint")
+
+
+def newest_rankings(rankings: DataFrame) -> DataFrame:
+    """Each window's ranking from the newest batch that ranked it."""
+    newest = rankings.groupBy("window_end").agg(F.max("batch").alias("batch"))
+    return (rankings.join(newest, ["window_end", "batch"])
+            .select("window_end", "rank", "url", "views"))
 
 
 # --- reference SQL ------------------------------------------------------------

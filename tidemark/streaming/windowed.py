@@ -44,9 +44,16 @@ def enter_slide(t: Column, m: Column, slide: int, lateness: int = 0) -> Column:
 def pane_partials(keys: Sequence[str], time_col: str, size: int, slide: int,
                   unit: int = 1, lateness: int = 0,
                   keep: Column | None = None,
-                  key_exprs: dict[str, Column] | None = None
+                  key_exprs: dict[str, Column] | None = None,
+                  mode: str = "append",
+                  transform: Callable[[DataFrame, int], DataFrame] | None = None
                   ) -> Callable[[DataFrame], StageQuery]:
-    """Builder of the pane-partial query (times in the unit of ``time_col``)."""
+    """Builder of the pane-partial query (times in the unit of ``time_col``).
+
+    In ``append`` mode each partial is emitted once, when final; in
+    ``update`` mode every batch emits the partials it changed, with their
+    counts so far.
+    """
     k = size // slide
 
     def build(rows: DataFrame) -> StageQuery:
@@ -64,16 +71,22 @@ def pane_partials(keys: Sequence[str], time_col: str, size: int, slide: int,
             df = df.withColumn(name, expr)
         agg = df.groupBy(F.window("ts", f"{slide / unit} seconds"), "_pane", *keys,
                          "_enter").agg(F.count(F.lit(1)).alias("n"))
-        return StageQuery(agg.select(*keys, "_pane", "_enter", "n"))
+        return StageQuery(agg.select(*keys, "_pane", "_enter", "n"), mode=mode,
+                          transform=transform)
 
     return build
 
 
 def windows_of(partials: DataFrame, keys: Sequence[str], size: int, slide: int,
-               unit: int = 1, count: str = "n") -> DataFrame:
-    """Window totals from emitted partials: ``window_start, window_end``."""
+               unit: int = 1, count: str = "n", latest: bool = False) -> DataFrame:
+    """Window totals from emitted partials: ``window_start, window_end``.
+
+    ``latest`` reads an update log, where a partial's newest count is its
+    largest one.
+    """
     keys = list(keys)
-    summed = partials.groupBy(*keys, "_pane", "_enter").agg(F.sum("n").alias(count))
+    combine = F.max("n") if latest else F.sum("n")
+    summed = partials.groupBy(*keys, "_pane", "_enter").agg(combine.alias(count))
     out = windows_from_panes(summed, keys, [count], size, slide)
     return out.select(_ts(F.col("window_start_n"), unit).alias("window_start"),
                       _ts(F.col("window_end_n"), unit).alias("window_end"),
