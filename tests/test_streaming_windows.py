@@ -109,3 +109,28 @@ def test_url_rankings_are_revised_and_only_newest_kept(spark, tmp_path):
     per_window = log.groupBy("window_end").agg(F.countDistinct("batch").alias("b"))
     assert per_window.where(F.col("b") > 1).count() > 0
     assert got.groupBy("window_end", "rank").count().where(F.col("count") > 1).count() == 0
+
+
+def test_item_windows_emitted_once_when_closed(spark, tmp_path):
+    base = data_dir("0.001")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    _split(spark, base, "shop_behavior", 3, str(feed))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    names = sorted(n for n in os.listdir(feed) if n.endswith(".parquet"))
+    for name in names:
+        os.rename(feed / name, inbox / name)
+    job_dir = str(tmp_path / "job")
+    # files arrive one at a time; the whole job runs after each arrival
+    for name in names[:-1]:
+        os.rename(inbox / name, feed / name)
+        job = jobs.behavior_job(spark, str(feed), "hot_items_stream", job_dir)
+        job.sequence()
+    os.rename(inbox / names[-1], feed / names[-1])
+    got = jobs.hot_items_stream(spark, str(feed), job_dir=job_dir)
+    expected = arrival_duck(base).execute(jobs.HOT_ITEMS_STREAM_SQL).df()
+    assert_same(got, expected)
+    out = spark.read.parquet(f"{job_dir}/out")
+    assert out.groupBy("window_end").agg(F.countDistinct("batch").alias("b")) \
+        .where(F.col("b") > 1).count() == 0

@@ -19,7 +19,8 @@ from tidemark.sources.access_log import parse_access_log
 from tidemark.streaming.arrival import arrival_stream
 from tidemark.streaming.files import write_once
 from tidemark.streaming.runner import StageQuery, TwoStageJob
-from tidemark.streaming.windowed import after_watermark, pane_partials, windows_of
+from tidemark.streaming.windowed import (
+    after_watermark, WindowCloser, pane_partials, windows_of)
 
 HOUR = 3600
 
@@ -141,10 +142,17 @@ def hot_items_stream(spark: SparkSession, base: str, job_dir: str | None = None,
     in a window only if it arrived before the window closed."""
     job = behavior_job(spark, base, "hot_items_stream", job_dir, files_per_batch)
     keep = _is_view() & F.col("item_id").isNotNull()
-    job.run({"out": pane_partials(["item_id"], "epoch_s", HOUR, 300, keep=keep)})
-    counts = windows_of(job.output(), ["item_id"], HOUR, 300, count="views")
-    ranked = top_n(counts, ["window_end"], [F.col("views").desc(), F.col("item_id").asc()], 3)
-    return ranked.select("window_end", F.col("rank").cast("int"), "item_id", "views")
+
+    def leaderboard(counts: DataFrame) -> DataFrame:
+        ranked = top_n(counts, ["window_end"],
+                       [F.col("views").desc(), F.col("item_id").asc()], 3)
+        return ranked.select("window_end", F.col("rank").cast("int"), "item_id", "views")
+
+    emit = WindowCloser(f"{job.dir}/partials", ["item_id"], HOUR, 300, count="views",
+                         finish=leaderboard)
+    job.run({"out": pane_partials(["item_id"], "epoch_s", HOUR, 300, keep=keep,
+                                  transform=emit)})
+    return job.output().select("window_end", "rank", "item_id", "views")
 
 
 # --- app marketing ---------------------------------------------------------------
@@ -156,9 +164,12 @@ def _marketing(spark: SparkSession, base: str, name: str, keys: list[str],
     behavior = trim_ws("behavior")
     keep = behavior.isNull() | (behavior != F.lit(EXCLUDED_BEHAVIOR))
     exprs = {"channel": trim_ws("channel"), "behavior": behavior}
+    emit = WindowCloser(f"{job.dir}/partials", keys, 3_600_000, 10_000, unit=1000,
+                         count="events")
     job.run({"out": pane_partials(keys, "epoch_ms", 3_600_000, 10_000, unit=1000,
-                                  keep=keep, key_exprs={k: exprs[k] for k in keys})})
-    return windows_of(job.output(), keys, 3_600_000, 10_000, unit=1000, count="events")
+                                  keep=keep, key_exprs={k: exprs[k] for k in keys},
+                                  transform=emit)})
+    return job.output()
 
 
 def marketing_total_stream(spark: SparkSession, base: str, job_dir: str | None = None,

@@ -23,6 +23,8 @@ from tidemark.streaming.files import exists, write_once
 
 # Event time of the end-of-input markers: 2100-01-01 in epoch seconds.
 END_OF_INPUT_S = 4_102_444_800
+# Batch number under which the end-of-input output is committed.
+END_OF_INPUT_BATCH = (1 << 31) - 1
 
 
 @dataclass
@@ -92,13 +94,19 @@ class TwoStageJob:
                          END_OF_INPUT_S * self.time_unit, seq)
 
     def finish(self, builds: dict[str, Callable[[DataFrame], StageQuery]]) -> None:
-        """Close the input and drain every stage-two query."""
+        """Close the input, drain every stage-two query, then emit what only
+        the end of input closes (steps with a ``remaining`` method)."""
         if not exists(self.spark, f"{self.stage}/data"):
             return
         for seq in (0, 1):
             self.end_marker(seq)
             for out, build in builds.items():
                 self.aggregate(build, out)
+        for out, build in builds.items():
+            step = getattr(build, "transform", None)
+            rest = step.remaining(self.spark) if hasattr(step, "remaining") else None
+            if rest is not None:
+                write_once(rest, f"{self.dir}/{out}", f"batch={END_OF_INPUT_BATCH}")
 
     def run(self, builds: dict[str, Callable[[DataFrame], StageQuery]]) -> None:
         """Sequence all input, then drain the stage-two queries."""

@@ -16,7 +16,7 @@ from tidemark.streaming import processors as P
 from tidemark.streaming.arrival import arrival_stream
 from tidemark.streaming.keyed_table import KeyedTable
 from tidemark.streaming.runner import StageQuery, TwoStageJob, run_to_end
-from tidemark.streaming.windowed import pane_partials, windows_of
+from tidemark.streaming.windowed import WindowCloser, pane_partials
 
 # Largest delay, in seconds, with which a row may arrive behind the newest
 # event time and still be placed in order by the reconciliation streams.
@@ -198,11 +198,11 @@ def ad_clicks_by_province_stream(spark: SparkSession, base: str,
     """Capped clicks per province in 1-hour windows sliding 5 s, streamed;
     warnings go to a side output of the same job."""
     job = click_job(spark, base, "ad_clicks_by_province_stream", job_dir, files_per_batch)
+    emit = WindowCloser(f"{job.dir}/partials", ["province"], 3600, 5, count="clicks")
     counts = pane_partials(["province"], "epoch_s", 3600, 5, keep=F.col("_kept"),
-                           key_exprs={"province": trim_ws("province")})
+                           key_exprs={"province": trim_ws("province")}, transform=emit)
     job.run({"out": counts, "warnings": _warnings_query})
-    return windows_of(job.output(), ["province"], 3600, 5, count="clicks").select(
-        "window_end", "province", "clicks")
+    return job.output().select("window_end", "province", "clicks")
 
 
 def ad_click_fraud_warnings_stream(spark: SparkSession, base: str,

@@ -74,6 +74,7 @@ def pane_partials(keys: Sequence[str], time_col: str, size: int, slide: int,
         return StageQuery(agg.select(*keys, "_pane", "_enter", "n"), mode=mode,
                           transform=transform)
 
+    build.transform = transform
     return build
 
 
@@ -91,3 +92,58 @@ def windows_of(partials: DataFrame, keys: Sequence[str], size: int, slide: int,
     return out.select(_ts(F.col("window_start_n"), unit).alias("window_start"),
                       _ts(F.col("window_end_n"), unit).alias("window_end"),
                       *keys, count)
+
+
+class WindowCloser:
+    """Sink step for append-mode pane partials: emit each window once, in
+    the batch where it closes.
+
+    Partials are evicted in time order, so once pane ``p`` is emitted every
+    pane up to ``p`` is final, and so is every window whose last pane is at
+    most ``p``.  The batch's partials are logged; the windows that became
+    final are summed from the log (read only over their pane range) and
+    passed through ``finish`` (a ranking, say).  The windows after the last
+    pane close when the input ends (``remaining``).
+    """
+
+    def __init__(self, log_dir: str, keys: Sequence[str], size: int, slide: int,
+                 unit: int = 1, count: str = "n",
+                 finish: Callable[[DataFrame], DataFrame] | None = None):
+        self.log_dir = log_dir
+        self.keys = list(keys)
+        self.size, self.slide, self.unit, self.count = size, slide, unit, count
+        self.finish = finish
+        self.k = size // slide
+
+    def _emit(self, log: DataFrame, lo: int, last: int) -> DataFrame:
+        rows = log.where((F.col("_pane") >= lo - self.k) & (F.col("_pane") <= last))
+        windows = windows_of(rows, self.keys, self.size, self.slide, self.unit, self.count)
+        end_slide = _n(F.col("window_end"), self.unit) / F.lit(self.slide)
+        windows = windows.where((end_slide - 1 >= F.lit(lo)) & (end_slide - 1 <= F.lit(last)))
+        return self.finish(windows) if self.finish else windows
+
+    def __call__(self, partials: DataFrame, batch_id: int) -> DataFrame:
+        from tidemark.streaming.files import write_once
+        spark = partials.sparkSession
+        write_once(partials, self.log_dir, f"batch={batch_id}")
+        log = spark.read.parquet(self.log_dir)
+        prev = log.where(F.col("batch") < batch_id).agg(F.max("_pane")).first()[0]
+        top = partials.agg(F.max("_pane")).first()[0]
+        lo = -(1 << 62) if prev is None else prev + 1
+        last = top if top is not None and top >= lo else lo - 1
+        return self._emit(log, lo, last)
+
+    def remaining(self, spark) -> DataFrame | None:
+        """Windows still open when the input has ended."""
+        from tidemark.streaming.files import exists
+        if not exists(spark, self.log_dir):
+            return None
+        log = spark.read.parquet(self.log_dir)
+        top = log.agg(F.max("_pane")).first()[0]
+        if top is None:
+            return None
+        return self._emit(log, top + 1, top + self.k)
+
+
+def _n(ts: Column, unit: int) -> Column:
+    return F.unix_millis(ts) if unit == 1000 else F.unix_seconds(ts)
