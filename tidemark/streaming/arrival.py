@@ -91,14 +91,16 @@ class Sequencer:
             return
         rows = self.prepare(batch) if self.prepare else batch
         prior = self._prior(spark, batch_id)
+        top = rows.agg(F.max(self.time_col)).first()[0]
+        known = [v for v in (prior, top) if v is not None]
+        m = max(known) if known else None
         tagged = with_prior_max(rows, self.time_col, prior)
         if self.after is not None:
             tagged = self.after(tagged, batch_id)
-        tagged = tagged.withColumn("_eos", F.lit(False))
-        top = rows.agg(F.max(self.time_col)).first()[0]
+        # _g: the largest event time of all rows up to the end of this batch.
+        tagged = (tagged.withColumn("_g", F.lit(m).cast("bigint"))
+                  .withColumn("_eos", F.lit(False)))
         write_once(tagged, f"{self.stage}/data", f"batch={batch_id}")
-        known = [v for v in (prior, top) if v is not None]
-        m = max(known) if known else None
         write_once(spark.createDataFrame([(batch_id, m)], "batch int, m bigint"),
                    f"{self.stage}/max", f"batch={batch_id}")
 

@@ -29,6 +29,16 @@ def _wake_at(state, second: float) -> None:
     state.setTimeoutTimestamp(int(max(second * 1000 - 2, wm + 1)))
 
 
+def _reached_s(state, new: pd.DataFrame | None) -> int:
+    """Event time every later row is known to be at or after, ignoring rows
+    the caller drops as late: the watermark, or the largest time up to the
+    end of the newest batch among ``new`` (``_g``) when that is later."""
+    seen = _seen_s(state)
+    if new is not None and "_g" in new and new["_g"].notna().any():
+        seen = max(seen, int(new["_g"].max()))
+    return seen
+
+
 def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
     frames = [p for p in pdfs if len(p)]
     return pd.concat(frames, ignore_index=True) if frames else None
@@ -57,7 +67,7 @@ def login_failure_runs(n: int = 3, within: int = 2, delay: int = 3):
             buf_t += [int(v) for v in new["epoch_s"]]
             buf_f += [bool(v) for v in new["_is_fail"]]
             buf_ip += [_none(v) for v in new["ip"]]
-        cutoff = _seen_s(state) - delay
+        cutoff = _reached_s(state, new) - delay
         rows = sorted(zip(buf_t, buf_f, buf_ip),
                       key=lambda r: (r[0], not r[1], r[2] is not None, r[2] or ""))
         ready = [r for r in rows if r[0] <= cutoff]
@@ -99,7 +109,7 @@ def pay_timeouts(within: int = 900):
         if new is not None:
             buf_t += [int(v) for v in new["epoch_s"]]
             buf_k += list(new["kind"])
-        seen = _seen_s(state)
+        seen = _reached_s(state, new)
         rows = sorted(zip(buf_t, buf_k), key=lambda r: (r[0], r[1] != "create"))
         ready = [r for r in rows if r[0] < seen]
         waiting = [r for r in rows if r[0] >= seen]
@@ -161,7 +171,7 @@ def order_status(within: int = 900):
                 p = int(pays.min()) if p is None else min(p, int(pays.min()))
         status = status_of(c, p, within)
         if status is None and c is not None:
-            if c + within <= _seen_s(state):
+            if c + within <= _reached_s(state, new):
                 status = "timeout"
             else:
                 _wake_at(state, c + within)
