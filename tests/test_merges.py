@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tidemark.plans import ads, orders
 from tests.conftest import assert_same, data_dir, duck, odd_dir

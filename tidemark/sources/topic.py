@@ -9,6 +9,7 @@ Messages are unkeyed; the value is the UTF-8 text, unchanged.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -35,15 +36,27 @@ def publish(df: DataFrame, topic: Topic, value: str = "value") -> None:
          .option("kafka.bootstrap.servers", topic.servers)
          .option("topic", topic.name).save())
         return
-    write_once(values, topic.folder, f"segment={uuid.uuid4().hex}")
+    # Segment names start with the publish time, so they sort in publish order.
+    write_once(values, topic.folder, f"segment={time.time_ns():020d}-{uuid.uuid4().hex}")
 
 
-def read_stream(spark: SparkSession, topic: Topic, starting: str = "latest") -> DataFrame:
+def start_position(spark: SparkSession, path: str) -> str:
+    """Where a consumer started: recorded at ``path`` on its first start and
+    read back on every restart, so "latest" means latest at the first start."""
+    from tidemark.streaming.files import exists
+    if not exists(spark, path):
+        write_once(spark.createDataFrame([(f"{time.time_ns():020d}",)], "since string"),
+                   path.rsplit("/", 1)[0], path.rsplit("/", 1)[1])
+    return spark.read.parquet(path).first()[0]
+
+
+def read_stream(spark: SparkSession, topic: Topic, starting: str = "latest",
+                since: str | None = None) -> DataFrame:
     """The topic's messages as a stream with one ``value`` column.
 
-    Kafka starts at ``starting``; the segment folder is read from the
-    segments published after the consuming job was first started (the job
-    creates the folder before anything is published to it).
+    Kafka starts at ``starting`` on the first run and from the checkpoint
+    after that.  A segment folder yields the segments published at or after
+    ``since`` (see ``start_position``), or all of them when it is None.
     """
     if topic.servers:
         return (spark.readStream.format("kafka")
@@ -51,8 +64,10 @@ def read_stream(spark: SparkSession, topic: Topic, starting: str = "latest") ->
                 .option("subscribe", topic.name)
                 .option("startingOffsets", starting).load()
                 .select(F.col("value").cast("string").alias("value")))
-    return (spark.readStream.schema("value string, segment string")
-            .parquet(topic.folder).select("value"))
+    stream = spark.readStream.schema("value string, segment string").parquet(topic.folder)
+    if since is not None:
+        stream = stream.where(F.col("segment") >= F.lit(since))
+    return stream.select("value")
 
 
 def messages(spark: SparkSession, topic: Topic) -> DataFrame:

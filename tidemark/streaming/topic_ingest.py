@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import configure
 from tidemark.sources.feed_lines import FEEDS, classify_feed_lines
-from tidemark.sources.topic import Topic, read_stream
+from tidemark.sources.topic import Topic, read_stream, start_position
 from tidemark.streaming.files import write_once
 
 BEHAVIOR_COLUMNS = [c for c, _ in FEEDS["behavior"]]
@@ -29,7 +29,11 @@ def typed_behavior_messages(batch: DataFrame) -> DataFrame:
 
 def ingest_behavior_topic(spark: SparkSession, topic: Topic, table: str,
                           quarantine: str, checkpoint: str) -> None:
-    """Process every message available now, then stop (resumable)."""
+    """Process every message available now, then stop (resumable).
+
+    The job starts at the latest offset: messages published before its first
+    start are not read.
+    """
     configure(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +48,8 @@ def ingest_behavior_topic(spark: SparkSession, topic: Topic, table: str,
         finally:
             classified.unpersist()
 
-    q = (read_stream(spark, topic).writeStream.foreachBatch(sink)
+    since = None if topic.servers else start_position(spark, f"{checkpoint}-start")
+    q = (read_stream(spark, topic, "latest", since).writeStream.foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
