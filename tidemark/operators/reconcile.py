@@ -149,13 +149,16 @@ def one_to_one_bucketed(left: DataFrame, right: DataFrame, key: str, lt: str, rt
     own = both.withColumn("_bucket", bucket)
     numbered = own.withColumn("_r", F.row_number().over(
         Window.partitionBy(key, "_bucket").orderBy(*order)))
-    # 2. marks, with the tail of the previous bucket as context
-    tail = (numbered.where(F.col("_t") >= F.col("_bucket") + F.lit(bucket_s - tolerance))
-            .withColumn("_home", F.col("_bucket"))
-            .withColumn("_bucket", F.col("_bucket") + F.lit(bucket_s))
-            .withColumn("_context", F.lit(True)))
+    # 2. marks, with the tail of the previous bucket as context (one pass:
+    #    rows near a bucket's end also explode into a copy for the next one)
+    in_tail = F.col("_t") >= F.col("_bucket") + F.lit(bucket_s - tolerance)
+    copies = F.when(in_tail, F.array(F.lit(False), F.lit(True))).otherwise(
+        F.array(F.lit(False)))
     rows = (numbered.withColumn("_home", F.col("_bucket"))
-            .withColumn("_context", F.lit(False)).unionByName(tail))
+            .withColumn("_context", F.explode(copies))
+            .withColumn("_bucket", F.col("_bucket") + F.when(F.col("_context"),
+                                                             F.lit(bucket_s))
+                        .otherwise(F.lit(0))))
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     prev = {c: F.lag(c).over(w) for c in ["_t", "_side", "_home", "_r", *allc]}
     marked = rows.select(

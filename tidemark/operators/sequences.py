@@ -21,14 +21,18 @@ from tidemark.functions.timecols import floor_to
 def bucket_with_context(df: DataFrame, time_col: str, bucket_s: int,
                         lookback_s: int) -> DataFrame:
     """Assign ``_bucket`` and add, flagged ``_context``, copies of the rows in
-    the last ``lookback_s`` seconds of each bucket into the next bucket."""
+    the last ``lookback_s`` seconds of each bucket into the next bucket.
+
+    One pass: each row explodes into itself and, near the end of its bucket,
+    its context copy.
+    """
     start = floor_to(time_col, bucket_s)
-    own = df.withColumn("_bucket", start).withColumn("_context", F.lit(False))
-    tail = (df.where(F.col(time_col) >= floor_to(time_col, bucket_s)
-                     + F.lit(bucket_s - lookback_s))
-            .withColumn("_bucket", floor_to(time_col, bucket_s) + F.lit(bucket_s))
-            .withColumn("_context", F.lit(True)))
-    return own.unionByName(tail)
+    in_tail = F.col(time_col) >= start + F.lit(bucket_s - lookback_s)
+    copies = F.when(in_tail, F.array(F.lit(False), F.lit(True))).otherwise(
+        F.array(F.lit(False)))
+    return (df.withColumn("_context", F.explode(copies))
+            .withColumn("_bucket", start + F.when(F.col("_context"), F.lit(bucket_s))
+                        .otherwise(F.lit(0))))
 
 
 def runs_of_hits(df: DataFrame, keys: Sequence[str], time_col: str, hit: Column,
