@@ -25,3 +25,50 @@ CASES = [
 def test_stateful_stream_final_result(spark, base, name, sql):
     expected = arrival_duck(base).execute(sql).df()
     assert_same(getattr(stateful, name)(spark, base), expected)
+
+
+def test_fraud_warnings_once_across_restart(spark, tmp_path):
+    import os
+
+    from tests.test_streaming_windows import _split
+    base = data_dir("0.01")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    _split(spark, base, "ad_clicks", 3, str(feed))
+    later = tmp_path / "later"
+    later.mkdir()
+    os.rename(feed / "ad_clicks-002.parquet", later / "ad_clicks-002.parquet")
+    job_dir = str(tmp_path / "job")
+    first = stateful.click_job(spark, str(feed), "ad_click_fraud_warnings_stream", job_dir,
+                               files_per_batch=1)
+    first.sequence()
+    os.rename(later / "ad_clicks-002.parquet", feed / "ad_clicks-002.parquet")
+    got = stateful.ad_click_fraud_warnings_stream(spark, str(feed), job_dir=job_dir,
+                                                  files_per_batch=1)
+    expected = arrival_duck(base).execute(stateful.AD_CLICK_FRAUD_WARNINGS_STREAM_SQL).df()
+    assert_same(got, expected)
+    again = stateful.ad_click_fraud_warnings_stream(spark, str(feed), job_dir=job_dir)
+    assert_same(again, expected)
+
+
+def test_order_status_stream_resumes(spark, tmp_path):
+    import os
+
+    from tests.test_streaming_windows import _split
+    base = data_dir("0.001")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    _split(spark, base, "order_events", 3, str(feed))
+    later = tmp_path / "later"
+    later.mkdir()
+    for name in ("order_events-001.parquet", "order_events-002.parquet"):
+        os.rename(feed / name, later / name)
+    job_dir = str(tmp_path / "job")
+    expected = arrival_duck(base).execute(orders.ORDER_PAY_STATUS_SQL).df()
+    for name in ("order_events-001.parquet", "order_events-002.parquet"):
+        stateful.TwoStageJob(spark, "order_pay_status_stream",
+                             stateful.arrival_stream(spark, str(feed), "order_events"),
+                             "epoch_s", job_dir=job_dir).sequence()
+        os.rename(later / name, feed / name)
+    got = stateful.order_pay_status_stream(spark, str(feed), job_dir=job_dir)
+    assert_same(got, expected)
