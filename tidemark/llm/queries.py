@@ -2,11 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.llm.host_reputation import Rule, filter_urls
+from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import judge_quality
+from tidemark.llm.shards import assign_shards
 from tidemark.llm.storage import read_table
 
+URL_RULES = [
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+]
+END_ID = 2
+
+
+def tokenizer_definition(folder: str | None = None) -> str:
+    """The byte-level tokenizer in ``folder`` (by default that in ``TOKENIZER_DIR``)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Every document's quality measures and whether it is kept."""
@@ -14,3 +35,31 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return judge_quality(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "distance")
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Every page's address judged by rules and host reputation.
+
+    A page's address ends with the number of the document it shows; pages of
+    labelled documents count as bad if those are toxic or of low quality.
+    """
+    pages = read_table(spark, base, "pages").select("page_id", "url")
+    labels = read_table(spark, base, "labels").select(
+        "doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    number = F.regexp_extract("url", r"/(\d{1,18})(?:\.html)?/?(?:[?#].*)?$", 1)
+    outcomes = pages.filter(number != "").select("page_id", number.cast("long").alias("doc_id")).join(labels, "doc_id")
+    return filter_urls(pages, outcomes, URL_RULES)
+
+
+def shard_plan(spark: SparkSession, base: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, equal texts together."""
+    rows = assign_shards(read_table(spark, base, "documents"), n_shards=24)
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                       F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens."""
+    packed = pack_documents(read_table(spark, base, "documents"), tokenizer_definition(), END_ID)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
