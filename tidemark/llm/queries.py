@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.host_reputation import Rule, filter_urls
+from tidemark.llm.language_id import predict_language
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import judge_quality
 from tidemark.llm.shards import assign_shards
@@ -29,6 +30,11 @@ def tokenizer_definition(folder: str | None = None) -> str:
         return f.read()
 
 
+def id_remainder(divisor: int) -> Column:
+    """Which of ``divisor`` folds a document belongs to, by a checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
+
+
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Every document's quality measures and whether it is kept."""
     docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
@@ -63,3 +69,10 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     packed = pack_documents(read_table(spark, base, "documents"), tokenizer_definition(), END_ID)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "sequence_id", "offset")
+
+
+def language_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The predicted language of every document; one fold of four is held out."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
+    held_out = id_remainder(4) == 2
+    return predict_language(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
