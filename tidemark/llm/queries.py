@@ -11,6 +11,8 @@ from tidemark.llm.host_reputation import Rule, filter_urls
 from tidemark.llm.language_id import predict_language
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import judge_quality
+from tidemark.llm.relative_parse import remove_copied_passages
+from tidemark.llm.run_index import remove_repeated_bytes
 from tidemark.llm.shards import assign_shards
 from tidemark.llm.storage import read_table
 
@@ -76,3 +78,15 @@ def language_predictions(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
     held_out = id_remainder(4) == 2
     return predict_language(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier."""
+    return remove_repeated_bytes(read_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def copied_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without 13-word sequences of earlier ones."""
+    return remove_copied_passages(read_table(spark, base, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
