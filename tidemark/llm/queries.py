@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.host_reputation import Rule, filter_urls
 from tidemark.llm.language_id import predict_language
+from tidemark.llm.near_duplicates import group_near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import judge_quality
 from tidemark.llm.relative_parse import remove_copied_passages
@@ -90,3 +91,8 @@ def copied_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without 13-word sequences of earlier ones."""
     return remove_copied_passages(read_table(spark, base, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return group_near_duplicates(read_table(spark, base, "documents"))
