@@ -25,18 +25,22 @@ SHINGLE = 5
 BANDS, ROWS = 9, 3
 COUNTERS = 1 << 16   # words share document-frequency counters by hash
 DRAWS = 1 << 16      # random draws of each sample, chosen by a shingle's hash
-_COUNTER_SHIFT = np.uint64(48)
+COUNTER_SHIFT = np.uint64(48)
 
 
-def word_frequencies(docs: DataFrame) -> np.ndarray:
-    """In how many documents each counter's words occur; the last entry counts documents."""
+def word_frequencies(docs: DataFrame, clean: np.ndarray | None = None) -> np.ndarray:
+    """In how many documents each counter's words occur; the last entry counts documents.
+
+    ``clean`` may map each byte to another before words are told apart.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS + 1, np.int64)
         for batch in batches:
             for some in slices(batch, "text"):
-                words = find_words(*text_bytes(some["text"]))
-                pairs = np.unique(words.row * COUNTERS + (words.hash >> _COUNTER_SHIFT).astype(np.int64))
+                data, bounds = text_bytes(some["text"])
+                words = find_words(data if clean is None else clean[data], bounds)
+                pairs = np.unique(words.row * COUNTERS + (words.hash >> COUNTER_SHIFT).astype(np.int64))
                 total[:COUNTERS] += np.bincount(pairs % COUNTERS, minlength=COUNTERS)
                 total[COUNTERS] += some.num_rows
         found = np.flatnonzero(total)
@@ -59,7 +63,7 @@ def weighted_shingles(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.
     A text of fewer than five words has one shingle of all its words.
     """
     counts = np.diff(words.first)
-    idf = np.append(0, np.cumsum(rarity[(words.hash >> _COUNTER_SHIFT).astype(np.int64)]))
+    idf = np.append(0, np.cumsum(rarity[(words.hash >> COUNTER_SHIFT).astype(np.int64)]))
     runs = run_hashes(words.hash, SHINGLE) if len(words.hash) >= SHINGLE else np.empty(0, np.uint64)
     start = np.flatnonzero(np.arange(len(words.row)) + SHINGLE <= words.first[1:][words.row])
     short = np.flatnonzero((counts > 0) & (counts < SHINGLE))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.contamination import find_contamination
 from tidemark.llm.host_reputation import Rule, filter_urls
 from tidemark.llm.language_id import predict_language
 from tidemark.llm.near_duplicates import group_near_duplicates
@@ -16,6 +17,7 @@ from tidemark.llm.relative_parse import remove_copied_passages
 from tidemark.llm.run_index import remove_repeated_bytes
 from tidemark.llm.shards import assign_shards
 from tidemark.llm.storage import read_table
+from tidemark.llm.suffix_tree import score_texts
 
 URL_RULES = [
     Rule("com", "/", "allow"),
@@ -96,3 +98,14 @@ def copied_passages(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return group_near_duplicates(read_table(spark, base, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the passage."""
+    return find_contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every text's log probability; one fold of seven is held out of the model."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return score_texts(docs, id_remainder(7) == 2)
