@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.near_duplicates import COUNTER_SHIFT, COUNTERS, rarities, word_frequencies
+from tidemark.llm.storage import named
 from tidemark.llm.words import Words, find_words, slices, text_bytes
 
 #: White space for all ASCII that is neither letter nor digit.
@@ -128,7 +129,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_cosine: floa
     documents once.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", F.lower("text").alias("text"))
+    docs = named(docs, F.lower("text").alias("text"))
     rarity = rarities(word_frequencies(docs, PLAIN)).astype(np.float32)
     passages = benchmark.select("item_id", F.lower("text").alias("text")).filter("text is not null and item_id is not null")
     n_blocks = passages.count() // passages_at_once + 1

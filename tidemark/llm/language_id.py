@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import named
+
 BITS = 15
 ANY_LETTER = re.compile(r"[^\W\d_]")
 
@@ -99,7 +101,8 @@ def learn(docs: DataFrame, most_samples: int = 4000) -> Model | None:
     Document frequencies cover all rows.  About ``most_samples`` rows, chosen
     by a hash of ``doc_id``, are sent to the driver as counts of columns.
     """
-    docs = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
+    docs = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    docs = named(docs, "text", "lang")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, rows = np.zeros(1 << BITS, np.int64), 0
@@ -161,4 +164,4 @@ def predict_language(docs: DataFrame, training: Column, most_samples: int = 4000
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(languages, pa.string()),
                                               pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return named(docs, "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import run_hashes
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import named, stored
 from tidemark.llm.words import Words, find_words, mix, slices, text_bytes
 
 SHINGLE = 5
@@ -138,7 +138,7 @@ def group_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, member
     with all those not yet connected with it, until nothing is left to compare,
     so large groups need about one comparison a member.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = named(docs, F.coalesce("text", F.lit("")).alias("text"))
     spark = docs.sparkSession
     rarity = spark.sparkContext.broadcast(rarities(word_frequencies(docs)))
 

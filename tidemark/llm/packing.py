@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import named
 from tidemark.llm.tokens import token_ids, tokenizer
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary, part long"
@@ -91,7 +92,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, capacity: int
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(definition)
-    docs = docs.select("doc_id", "text")
+    docs = named(docs, "text")
     n_parts = docs.count() // docs_per_part + 1
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import named, stored
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -115,7 +115,7 @@ def js_distance(counts: Column, reference: list[int]) -> Column:
 
 def judge_quality(docs: DataFrame, most_distance: float = 0.25, least_words: int = 50,
                   least_words_compared: int = 100, most_repeated: float = 0.5) -> DataFrame:
-    """Documents with their measures, distances and the verdict ``kept``.
+    """Every document's measures, distance and verdict ``kept``.
 
     ``base_failed``: fewer than ``least_words`` words, or more than the share
     ``most_repeated`` of them repeated.  Others are kept if ``distance`` to
@@ -123,10 +123,10 @@ def judge_quality(docs: DataFrame, most_distance: float = 0.25, least_words: int
     distances of both histograms; below ``least_words_compared`` words, where
     the common words say too little, that of the character classes alone.
     Without any reference (no document in a known language) only the fixed
-    rules hold.  All columns of ``docs`` stay, but for those named like a
-    result, which are replaced; names that begin with ``_`` are the job's own.
+    rules hold.  ``docs`` has ``doc_id``, ``text`` (null: empty) and ``lang``;
+    the result has a row for each, without the text.
     """
-    measured = stored(text_measures(docs), "text-measures")
+    measured = stored(text_measures(named(docs, "text", "lang")).drop("text"), "text-measures")
     references = language_references(measured, list(COMMON_WORDS))
     none = F.lit(None).cast("double")
     chars = [js_distance(F.col("char_counts"), r[0]) for r in references]

@@ -42,8 +42,7 @@ def id_remainder(divisor: int) -> Column:
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Every document's quality measures and whether it is kept."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
-    return judge_quality(docs).select(
+    return judge_quality(read_table(spark, base, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "distance")
 

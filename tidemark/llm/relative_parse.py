@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import run_hashes
 from tidemark.llm.repeats import Alphabet, Pieces, covered_symbols, repeated_windows
+from tidemark.llm.storage import named
 from tidemark.llm.words import IS_SPACE, find_words, mix, slices, text_bytes
 
 
@@ -70,5 +71,5 @@ def remove_copied_passages(docs: DataFrame, window: int = 13) -> DataFrame:
                     [some["doc_id"], pa.array(np.diff(words.first)), pa.array(removed), pa.array(kept, pa.string())],
                     ["doc_id", "n_words", "n_removed", "kept"])
 
-    return docs.select("doc_id", "text").join(places, "doc_id", "left").mapInArrow(
+    return named(docs, "text").join(places, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import window_ranges
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import named, stored
 from tidemark.llm.words import _BYTE, find_words, slices, text_bytes
 
 PLACES = 256  # a range's first window and its number of windows share one number
@@ -79,7 +79,7 @@ def repeated_windows(docs: DataFrame, alphabet: Alphabet,
     that share anchors and says of each window in them whether it is repeated.
     """
     window, gram = alphabet.window, alphabet.gram
-    docs = docs.select("doc_id", "text")
+    docs = named(docs, "text")
     symbols = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if alphabet.words:
         symbols //= 6

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.repeats import Alphabet, Pieces, covered_symbols, repeated_windows
+from tidemark.llm.storage import named
 
 
 def _ranks(keys: np.ndarray, alone: np.ndarray | None = None) -> np.ndarray:
@@ -99,13 +100,14 @@ def occurs_earlier(pieces: Pieces, alphabet: Alphabet) -> np.ndarray:
     return RunIndex(pieces, alphabet.window).repeated(alphabet.window) if len(pieces.doc) else np.empty(0, bool)
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = 100, as_text: bool = False) -> DataFrame:
     """Cut out every byte that lies in a ``window``-byte string that starts earlier.
 
     ``docs`` has ``doc_id`` and ``text`` (null: empty); order is by ``doc_id``
     and place, and strings are judged on the given texts.  Returns ``doc_id,
     n_bytes, n_removed, n_spans, kept`` with one row per row of ``docs``;
-    ``kept`` is binary, as a cut can part the bytes of a character.
+    ``kept`` is binary, as a cut can part the bytes of a character; with
+    ``as_text`` it is a string without such parts.
     """
     alphabet = Alphabet(words=False, window=window, gram=max(4, window // 3), within=True)
     places = repeated_windows(docs, alphabet, occurs_earlier)
@@ -122,9 +124,13 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
                 gone = covered_symbols(own.values.to_numpy(), len(data), window)
                 spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
                 rows.append((len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
+            *counts, kept = zip(*rows) if rows else [()] * 4
+            if as_text:
+                kept = [data.decode(errors="ignore") for data in kept]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *(pa.array(c, pa.int64()) for c in counts),
+                 pa.array(kept, pa.string() if as_text else pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.select("doc_id", "text").join(places, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return named(docs, "text").join(places, "doc_id", "left").mapInArrow(
+        cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")

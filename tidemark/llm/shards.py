@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import named, stored
 
 
 class RoomTree:
@@ -90,8 +90,8 @@ def assign_shards(docs: DataFrame, n_shards: int | None = None, capacity: int |
     most twice that many sizes come to the driver and go out by broadcast.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = stored(docs.select(
-        "doc_id", (F.octet_length(text) + extra_bytes).cast("long").alias("size"),
+    rows = stored(named(
+        docs, (F.octet_length(text) + extra_bytes).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.md5(text.cast("binary")).alias("same")), "shard-sizes")
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"), F.count("*").alias("rows")).first()
     unit = total.bytes // most_items

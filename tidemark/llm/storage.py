@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidemark.session import new_job_dir
 
@@ -12,6 +12,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def named(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns of documents that have a ``doc_id``.
+
+    Results are told apart by it, so the corpus jobs leave rows without one out.
+    """
+    return docs.filter("doc_id is not null").select("doc_id", *columns)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared job folder and read it back.
 
