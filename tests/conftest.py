@@ -75,6 +75,7 @@ def assert_same(spark_df, duck_df: pd.DataFrame, float_tol: float = 1e-9) -> Non
     for c in left.columns:
         a, b = left[c], right[c]
         if pd.api.types.is_float_dtype(a) or pd.api.types.is_float_dtype(b):
+            assert (pd.isna(a).values == pd.isna(b).values).all(), (c, "null on one side only")
             diff = (a.astype(float) - b.astype(float)).abs().fillna(0)
             assert (diff <= float_tol * (1 + b.astype(float).abs().fillna(0))).all(), c
         elif pd.api.types.is_datetime64_any_dtype(a):

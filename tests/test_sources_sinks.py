@@ -14,14 +14,14 @@ def test_text_log_files_parse_into_typed_rows(spark, tmp_path):
     # made-up behaviour log lines, one of them malformed
     (tmp_path / "log").mkdir()
     (tmp_path / "log" / "part-0.csv").write_text(
-        "543462,1715,1464116,pv,1511658000\n"
-        "662867,2244074,1575622,pv,1511658000\n"
-        "561558,3611281,965809,pv\n"
-        " 894923,3076029,1879194, cart ,1511658001\r\n")
+        "700001,31,5,pv,1772409600\n"
+        "700002,32,6,pv,1772409605\n"
+        "700003,33,pv\n"
+        " 700004,34,7, cart ,1772409610\r\n")
     good, bad = parse_log(read_lines(spark, str(tmp_path / "log")), "behavior")
     rows = sorted((r.user_id, r.behavior) for r in good.collect())
-    assert rows == [(543462, "pv"), (662867, "pv"), (894923, "cart")]
-    assert [r.line for r in bad.collect()] == ["561558,3611281,965809,pv"]
+    assert rows == [(700001, "pv"), (700002, "pv"), (700004, "cart")]
+    assert [r.line for r in bad.collect()] == ["700003,33,pv"]
 
 
 def test_branches_are_written_per_status(spark, tmp_path):

@@ -58,9 +58,9 @@ def _split(spark, base: str, table: str, parts: int, folder: str) -> None:
     step = n // parts + 1
     for p in range(parts):
         (df.where((F.col("_i") >= p * step) & (F.col("_i") < (p + 1) * step)).drop("_i")
-         .coalesce(1).write.parquet(f"{folder}/_part{p}"))
-        src = [f for f in os.listdir(f"{folder}/_part{p}") if f.endswith(".parquet")][0]
-        os.rename(f"{folder}/_part{p}/{src}", f"{folder}/{table}-{p:03d}.parquet")
+         .coalesce(1).write.parquet(f"{folder}/_{table}-part{p}"))
+        src = [f for f in os.listdir(f"{folder}/_{table}-part{p}") if f.endswith(".parquet")][0]
+        os.rename(f"{folder}/_{table}-part{p}/{src}", f"{folder}/{table}-{p:03d}.parquet")
 
 
 def test_resume_after_stop_gives_same_result(spark, tmp_path):
@@ -105,7 +105,7 @@ def test_url_rankings_are_revised_and_only_newest_kept(spark, tmp_path):
     got = jobs.newest_rankings(job.output("rankings"))
     expected = arrival_duck(base).execute(jobs.HOT_URLS_STREAM_SQL).df()
     assert_same(got, expected)
-    log = spark.read.parquet(f"{job_dir}/rankings")
+    log = job.output("rankings")
     per_window = log.groupBy("window_end").agg(F.countDistinct("batch").alias("b"))
     assert per_window.where(F.col("b") > 1).count() > 0
     assert got.groupBy("window_end", "rank").count().where(F.col("count") > 1).count() == 0
@@ -131,6 +131,7 @@ def test_item_windows_emitted_once_when_closed(spark, tmp_path):
     got = jobs.hot_items_stream(spark, str(feed), job_dir=job_dir)
     expected = arrival_duck(base).execute(jobs.HOT_ITEMS_STREAM_SQL).df()
     assert_same(got, expected)
-    out = spark.read.parquet(f"{job_dir}/out")
+    out = spark.read.parquet(f"{job_dir}/run-*/out/batch=*").select(
+        "window_end", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).alias("batch"))
     assert out.groupBy("window_end").agg(F.countDistinct("batch").alias("b")) \
         .where(F.col("b") > 1).count() == 0

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,20 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, stage tables and merged tables live under it, so
-    that a restarted job on any executor finds them.  It must be set by
-    whoever creates the session.
+    that a restarted job on any executor finds them.  Where it is not set, a
+    folder in the session's warehouse takes its place.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = _context_checkpoint_dir(spark)
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name, so the
-        # folder may be local; a cluster session must name a shared one.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
-        root = _context_checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        # The warehouse is the other folder that all executors share.
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_jobs"
     return str(root).rstrip("/")
 
 

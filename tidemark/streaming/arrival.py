@@ -100,9 +100,10 @@ class Sequencer:
         # _g: the largest event time of all rows up to the end of this batch.
         tagged = (tagged.withColumn("_g", F.lit(m).cast("bigint"))
                   .withColumn("_eos", F.lit(False)))
-        write_once(tagged, f"{self.stage}/data", f"batch={batch_id}")
+        # The maximum goes first: once the rows are there, a replay returns early.
         write_once(spark.createDataFrame([(batch_id, m)], "batch int, m bigint"),
                    f"{self.stage}/max", f"batch={batch_id}")
+        write_once(tagged, f"{self.stage}/data", f"batch={batch_id}")
 
 
 def write_end_marker(spark: SparkSession, stage: str, template: DataFrame,

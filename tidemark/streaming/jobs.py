@@ -148,7 +148,7 @@ def hot_items_stream(spark: SparkSession, base: str, job_dir: str | None = None,
                        [F.col("views").desc(), F.col("item_id").asc()], 3)
         return ranked.select("window_end", F.col("rank").cast("int"), "item_id", "views")
 
-    emit = WindowCloser(f"{job.dir}/partials", ["item_id"], HOUR, 300, count="views",
+    emit = WindowCloser(f"{job.work}/partials", ["item_id"], HOUR, 300, count="views",
                          finish=leaderboard)
     job.run({"out": pane_partials(["item_id"], "epoch_s", HOUR, 300, keep=keep,
                                   transform=emit)})
@@ -164,7 +164,7 @@ def _marketing(spark: SparkSession, base: str, name: str, keys: list[str],
     behavior = trim_ws("behavior")
     keep = behavior.isNull() | (behavior != F.lit(EXCLUDED_BEHAVIOR))
     exprs = {"channel": trim_ws("channel"), "behavior": behavior}
-    emit = WindowCloser(f"{job.dir}/partials", keys, 3_600_000, 10_000, unit=1000,
+    emit = WindowCloser(f"{job.work}/partials", keys, 3_600_000, 10_000, unit=1000,
                          count="events")
     job.run({"out": pane_partials(keys, "epoch_ms", 3_600_000, 10_000, unit=1000,
                                   keep=keep, key_exprs={k: exprs[k] for k in keys},
@@ -219,7 +219,7 @@ def hot_urls_job(spark: SparkSession, base: str, job_dir: str | None = None,
     job = TwoStageJob(spark, "hot_urls_stream", source, "epoch_s", prepare=prepare,
                       job_dir=job_dir)
     size, slide, k = 600, 5, 120
-    log_dir = f"{job.dir}/partials"
+    log_dir = f"{job.work}/partials"
 
     def rerank(changed: DataFrame, batch_id: int) -> DataFrame:
         write_once(changed, log_dir, f"batch={batch_id}")

@@ -176,10 +176,11 @@ def order_status(within: int = 900):
             else:
                 _wake_at(state, c + within)
         out = []
-        if status is not None and status != last:
+        now = f"{status} {c} {p}"
+        if status is not None and now != last:
             seq += 1
             out.append((key[0], status, c, p, seq))
-            last = status
+            last = now
         state.update((c, p, last, seq))
         if out:
             yield pd.DataFrame(out, columns=["order_id", "status", "create_s", "pay_s", "seq"])
@@ -189,16 +190,17 @@ def order_status(within: int = 900):
 
 # --- one-to-one reconciliation -------------------------------------------------------
 
-PAIR_OUT = ("tx_id string, status string, order_id long, event_type string, o_t long, "
+PAIR_OUT = ("tx_id string, status string, order_id string, event_type string, o_t long, "
             "pay_channel string, r_t long")
-PAIR_STATE = ("t array<long>, side array<int>, oid array<long>, et array<string>, "
-              "pc array<string>, w_t array<long>, w_side array<int>, w_oid array<long>, "
+PAIR_STATE = ("t array<long>, side array<int>, oid array<string>, et array<string>, "
+              "pc array<string>, w_t array<long>, w_side array<int>, w_oid array<string>, "
               "w_et array<string>, w_pc array<string>")
 
 
 def one_to_one_pairs(tolerance: int = 5, delay: int = 3600):
     """Greedy pairing of adjacent opposite-side rows per id, in time order
-    (order rows first, then order id, event type, channel)."""
+    (order rows first, then order id, event type, channel).  Order ids travel
+    as text: beside missing ones pandas would turn numbers into floats."""
 
     def emit_alone(tx, row):
         t, side, oid, et, pc = row
@@ -219,7 +221,7 @@ def one_to_one_pairs(tolerance: int = 5, delay: int = 3600):
             buf += [(int(r.t), int(r.side), _none(r.order_id), _none(r.event_type),
                      _none(r.pay_channel)) for r in new.itertuples(index=False)]
         cutoff = _seen_s(state) - delay
-        order = (lambda r: (r[0], r[1], r[2] is not None, r[2] or 0, r[3] is not None,
+        order = (lambda r: (r[0], r[1], r[2] is not None, int(r[2] or 0), r[3] is not None,
                             r[3] or "", r[4] is not None, r[4] or ""))
         rows = sorted(buf, key=order)
         ready = [r for r in rows if r[0] <= cutoff]

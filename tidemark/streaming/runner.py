@@ -2,8 +2,11 @@
 
 Stage one sequences the source into the stage folder; stage two is a native
 streaming query over the stage folder with its own checkpoint.  Both use the
-``availableNow`` trigger, so a run processes everything available and stops;
-running again with the same job folder resumes from the checkpoints.
+``availableNow`` trigger, so a run processes everything available and stops.
+Running again with the same job folder takes up the source where it stopped.
+Stage two starts afresh from the stored rows in a folder of its own, because
+the end of input has closed the windows of the run before: rows that arrive
+later must still find them open.
 
 A finite input is closed by two end-of-input markers: the first moves the
 watermark past every open window, the second gives Spark a batch in which to
@@ -12,13 +15,14 @@ evict and emit those windows (``availableNow`` runs no trailing empty batch).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import configure, new_job_dir
-from tidemark.streaming.arrival import Sequencer, write_end_marker
+from tidemark.streaming.arrival import END_BATCH, Sequencer, write_end_marker
 from tidemark.streaming.files import exists, write_once
 
 # Event time of the end-of-input markers: 2100-01-01 in epoch seconds.
@@ -67,6 +71,7 @@ class TwoStageJob:
         self.time_unit = time_unit
         self.dir = job_dir or new_job_dir(spark, name)
         self.stage = f"{self.dir}/stage"
+        self.work = f"{self.dir}/run-{uuid.uuid4().hex[:12]}"
         self.sequencer = Sequencer(self.stage, time_col, prepare, after)
 
     # -- stage one -----------------------------------------------------------
@@ -85,10 +90,17 @@ class TwoStageJob:
     # -- stage two -----------------------------------------------------------
     def aggregate(self, build: Callable[[DataFrame], StageQuery], out: str = "out") -> None:
         """Run the stage-two query built by ``build`` over the stage folder."""
-        run_to_end(build(self.stage_rows()), self.dir, out)
+        run_to_end(build(self.stage_rows()), self.work, out)
 
-    def end_marker(self, seq: int) -> None:
-        """Commit end-of-input marker number ``seq`` to the stage folder."""
+    def end_marker(self) -> None:
+        """Commit one more end-of-input marker to the stage folder.
+
+        Those of earlier runs do no harm: stage two reads them in its first
+        batch, together with all rows, and closes windows only after it.
+        """
+        seq = 0
+        while exists(self.spark, f"{self.stage}/data/batch={END_BATCH + seq}"):
+            seq += 1
         template = self.spark.read.parquet(f"{self.stage}/data")
         write_end_marker(self.spark, self.stage, template, self.time_col,
                          END_OF_INPUT_S * self.time_unit, seq)
@@ -96,26 +108,30 @@ class TwoStageJob:
     def finish(self, builds: dict[str, Callable[[DataFrame], StageQuery]]) -> None:
         """Close the input, drain every stage-two query, then emit what only
         the end of input closes (steps with a ``remaining`` method)."""
-        if not exists(self.spark, f"{self.stage}/data"):
+        if not self.has_rows():
             return
-        for seq in (0, 1):
-            self.end_marker(seq)
+        for _ in range(2):
+            self.end_marker()
             for out, build in builds.items():
                 self.aggregate(build, out)
         for out, build in builds.items():
             step = getattr(build, "transform", None)
             rest = step.remaining(self.spark) if hasattr(step, "remaining") else None
             if rest is not None:
-                write_once(rest, f"{self.dir}/{out}", f"batch={END_OF_INPUT_BATCH}")
+                write_once(rest, f"{self.work}/{out}", f"batch={END_OF_INPUT_BATCH}")
 
     def run(self, builds: dict[str, Callable[[DataFrame], StageQuery]]) -> None:
         """Sequence all input, then drain the stage-two queries."""
         self.sequence()
         self.finish(builds)
 
+    def has_rows(self) -> bool:
+        """Whether anything has been sequenced yet."""
+        return exists(self.spark, f"{self.stage}/data")
+
     def output(self, out: str = "out") -> DataFrame | None:
-        """Everything stage two has emitted to ``out`` (batch), or None."""
-        path = f"{self.dir}/{out}"
+        """Everything stage two has emitted to ``out`` in this run (batch), or None."""
+        path = f"{self.work}/{out}"
         if not exists(self.spark, path):
             return None
         return self.spark.read.parquet(path)

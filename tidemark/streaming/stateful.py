@@ -3,6 +3,8 @@ status, click caps, and payment reconciliation."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -198,7 +200,7 @@ def ad_clicks_by_province_stream(spark: SparkSession, base: str,
     """Capped clicks per province in 1-hour windows sliding 5 s, streamed;
     warnings go to a side output of the same job."""
     job = click_job(spark, base, "ad_clicks_by_province_stream", job_dir, files_per_batch)
-    emit = WindowCloser(f"{job.dir}/partials", ["province"], 3600, 5, count="clicks")
+    emit = WindowCloser(f"{job.work}/partials", ["province"], 3600, 5, count="clicks")
     counts = pane_partials(["province"], "epoch_s", 3600, 5, keep=F.col("_kept"),
                            key_exprs={"province": trim_ws("province")}, transform=emit)
     job.run({"out": counts, "warnings": _warnings_query})
@@ -220,13 +222,14 @@ def _payment_jobs(spark: SparkSession, base: str, name: str, job_dir: str | None
                   files_per_batch: int | None) -> tuple[TwoStageJob, TwoStageJob, str]:
     from tidemark.session import new_job_dir
     root = job_dir or new_job_dir(spark, name)
+    work = f"{root}/run-{uuid.uuid4().hex[:12]}"
     orders = TwoStageJob(spark, f"{name}_orders",
                          arrival_stream(spark, base, "order_events", files_per_batch),
                          "epoch_s", job_dir=f"{root}/orders")
     receipts = TwoStageJob(spark, f"{name}_receipts",
                            arrival_stream(spark, base, "receipts", files_per_batch),
                            "epoch_s", job_dir=f"{root}/receipts")
-    return orders, receipts, root
+    return orders, receipts, work
 
 
 def _sides(orders: TwoStageJob, receipts: TwoStageJob) -> tuple[DataFrame, DataFrame]:
@@ -245,7 +248,7 @@ OUTPUT = ["tx_id", "status", "order_id", "event_type", "order_ts", "pay_channel"
 
 
 def _finish(df: DataFrame) -> DataFrame:
-    return df.select("tx_id", "status", "order_id", "event_type",
+    return df.select("tx_id", "status", F.col("order_id").cast("bigint").alias("order_id"), "event_type",
                      _ts("o_t").alias("order_ts"), "pay_channel", _ts("r_t").alias("receipt_ts"))
 
 
@@ -253,10 +256,10 @@ def _drain(spark: SparkSession, orders: TwoStageJob, receipts: TwoStageJob, root
            build) -> None:
     orders.sequence()
     receipts.sequence()
-    for seq in (0, 1):
+    for _ in range(2):
         for side in (orders, receipts):
-            if side.output("stage/data") is not None:
-                side.end_marker(seq)
+            if side.has_rows():
+                side.end_marker()
         run_to_end(build(), root, "out")
 
 
@@ -315,11 +318,12 @@ def reconcile_payments_one_to_one_stream(spark: SparkSession, base: str,
     def build() -> StageQuery:
         o, r = _sides(orders, receipts)
         common = ["tx_id", "t", "side", "order_id", "event_type", "pay_channel", "_m", "_eos"]
-        o = o.select("tx_id", F.col("o_t").alias("t"), F.lit(0).alias("side"), "order_id",
+        o = o.select("tx_id", F.col("o_t").alias("t"), F.lit(0).alias("side"),
+                     F.col("order_id").cast("string").alias("order_id"),
                      "event_type", F.lit(None).cast("string").alias("pay_channel"), "_m",
                      "_eos")
         r = r.select("tx_id", F.col("r_t").alias("t"), F.lit(1).alias("side"),
-                     F.lit(None).cast("bigint").alias("order_id"),
+                     F.lit(None).cast("string").alias("order_id"),
                      F.lit(None).cast("string").alias("event_type"), "pay_channel", "_m",
                      "_eos")
 
