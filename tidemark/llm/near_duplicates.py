@@ -9,13 +9,13 @@ of a band are compared by their exact weighted Jaccard similarity.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from tidemark.llm.anchors import run_hashes
 from tidemark.llm.storage import named, stored
@@ -134,9 +134,10 @@ def group_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, member
 
     Equal texts are one group (null counts as empty), and texts that share a
     band and are at least ``least_similarity`` alike are linked; groups are
-    what links connect.  In each band one document after the other is compared
-    with all those not yet connected with it, until nothing is left to compare,
-    so large groups need about one comparison a member.
+    what links connect.  In each band the first document is compared with all
+    others, then four, sixteen and more at a time with those not yet connected
+    with them, until nothing is left to compare.  Large groups of
+    near-duplicates so need about one comparison a member.
     """
     docs = named(docs, F.coalesce("text", F.lit("")).alias("text"))
     spark = docs.sparkSession
@@ -184,24 +185,26 @@ def group_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, member
         return rows.join(texts, F.col("id") == F.col("doc_id")).drop("doc_id").groupBy("leader", "part").applyInArrow(
             compare, "a long, b long")
 
-    links, labels = [], None
-    pairs = members.filter("id != leader").select("leader", "id").distinct()
+    links = stored(alike(members.filter("id != leader").select("leader", "id").distinct()), "alike")
     led = members.select("band", F.col("leader").alias("id")).distinct()
+    at_once = 4
     while True:
-        links.append(stored(alike(pairs), "alike"))
-        labels = connected(reduce(DataFrame.union, links))
+        labels = connected(links)
         # Who is not yet connected with all others of the band, and has not
         # been compared with them?
         left = members.filter("n > 2").select("band", "id").join(labels, "id", "left").withColumn(
             "label", F.coalesce("label", "id"))
         mixed = left.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-        left = left.join(mixed.select("band"), "band").join(led, ["band", "id"], "left_anti")
-        leader = left.groupBy("band").agg(F.min(F.struct("id", "label")).alias("next"))
-        fresh = stored(left.join(leader, "band").filter("label != next.label").select(
-            "band", F.col("next.id").alias("leader"), "id"), "next-pairs")
-        if fresh.isEmpty():
+        left = stored(left.join(mixed.select("band"), "band").join(led, ["band", "id"], "left_anti").withColumn(
+            "rank", F.row_number().over(W.partitionBy("band").orderBy("id"))), "unconnected")
+        leaders = left.filter(F.col("rank") <= at_once).select(
+            "band", F.col("id").alias("leader"), F.col("label").alias("own"), F.col("rank").alias("at"))
+        pairs = stored(leaders.join(left, "band").filter("rank > at and own != label").select(
+            "leader", "id").distinct(), "next-pairs")
+        if pairs.isEmpty():
             break
-        led = stored(led.union(fresh.select("band", F.col("leader").alias("id"))).distinct(), "led")
-        pairs = fresh.select(F.least("leader", "id").alias("leader"), F.greatest("leader", "id").alias("id")).distinct()
+        links = stored(links.union(alike(pairs)), "alike")
+        led = stored(led.union(leaders.select("band", F.col("leader").alias("id"))), "led")
+        at_once *= 4
     return signed.select("doc_id", "same").join(copies.select("same", "first"), "same").join(
         labels, F.col("first") == F.col("id"), "left").select("doc_id", F.coalesce("label", "first").alias("group_id"))
