@@ -158,10 +158,14 @@ def group_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, member
         sign, "doc_id long, same string, bands array<long>"), "signatures")
     copies = signed.groupBy("same").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
     placed = copies.select("first", F.posexplode("bands").alias("band", "key"))
-    shared = placed.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("first").alias("leader")).filter("n > 1")
-    # Bands of the same documents need comparing once only.
-    members = stored(placed.join(shared, ["band", "key"]).select(
-        F.col("first").alias("id"), F.xxhash64("band", "key").alias("band"), "leader", "n"), "band-members")
+    shared = placed.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1")
+    sharing = placed.join(shared, ["band", "key"]).select(
+        F.col("first").alias("id"), F.xxhash64("band", "key").alias("band"), "n")
+    # The text that the others were made from agrees with most of them, so
+    # documents with many band partners are compared first.
+    partners = sharing.groupBy("id").agg((-F.sum("n")).alias("less"))
+    members = stored(sharing.join(partners, "id").withColumn("order", F.struct("less", "id")).drop("less"), "band-members")
+    first = members.groupBy("band").agg(F.min("order").alias("first")).select("band", F.col("first.id").alias("leader"))
     texts = stored(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "band-texts")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -185,18 +189,18 @@ def group_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, member
         return rows.join(texts, F.col("id") == F.col("doc_id")).drop("doc_id").groupBy("leader", "part").applyInArrow(
             compare, "a long, b long")
 
-    links = stored(alike(members.filter("id != leader").select("leader", "id").distinct()), "alike")
-    led = members.select("band", F.col("leader").alias("id")).distinct()
+    links = stored(alike(members.join(first, "band").filter("id != leader").select("leader", "id").distinct()), "alike")
+    led = first.select("band", F.col("leader").alias("id"))
     at_once = 4
     while True:
         labels = connected(links)
         # Who is not yet connected with all others of the band, and has not
         # been compared with them?
-        left = members.filter("n > 2").select("band", "id").join(labels, "id", "left").withColumn(
+        left = members.filter("n > 2").select("band", "id", "order").join(labels, "id", "left").withColumn(
             "label", F.coalesce("label", "id"))
         mixed = left.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
         left = stored(left.join(mixed.select("band"), "band").join(led, ["band", "id"], "left_anti").withColumn(
-            "rank", F.row_number().over(W.partitionBy("band").orderBy("id"))), "unconnected")
+            "rank", F.row_number().over(W.partitionBy("band").orderBy("order"))), "unconnected")
         leaders = left.filter(F.col("rank") <= at_once).select(
             "band", F.col("id").alias("leader"), F.col("label").alias("own"), F.col("rank").alias("at"))
         pairs = stored(leaders.join(left, "band").filter("rank > at and own != label").select(
