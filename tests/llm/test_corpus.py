@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +16,8 @@ from tokenizers import Tokenizer
 from tidemark.llm.contamination import common_subsequence, find_contamination
 from tidemark.llm.host_reputation import Rule, filter_urls
 from tidemark.llm.language_id import predict_language
-from tidemark.llm.near_duplicates import group_near_duplicates
+from tidemark.llm.near_duplicates import (
+    group_near_duplicates, rarities, similarity, weighted_shingles, word_frequencies)
 from tidemark.llm.packing import best_two_fit, pack_documents
 from tidemark.llm.quality import judge_quality
 from tidemark.llm.queries import tokenizer_definition
@@ -23,6 +25,7 @@ from tidemark.llm.relative_parse import remove_copied_passages
 from tidemark.llm.run_index import remove_repeated_bytes
 from tidemark.llm.shards import assign_shards, best_fit_decreasing
 from tidemark.llm.suffix_tree import score_texts
+from tidemark.llm.words import find_words, text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Extra columns named like ones the operators make themselves.
@@ -113,6 +116,32 @@ def test_near_duplicates_are_grouped(corpus):
     assert got[0].group_id == 0 and got[3].group_id == 3
 
 
+def test_large_groups_connect_as_by_brute_force(spark):
+    # Copies of one invented text with up to 35 of its 200 words changed.
+    rng = random.Random(8)
+    base = [f"w{rng.randint(0, 10**6)}" for _ in range(200)]
+    texts = []
+    for _ in range(150):
+        a, n = rng.randint(0, 150), rng.randint(1, 35)
+        texts.append(" ".join([*base[:a], *rng.choices(base, k=n), *base[a + n:]]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rarity = rarities(word_frequencies(docs))
+    row, key, weight = weighted_shingles(find_words(*text_bytes(pa.array(texts))), rarity)
+    sets = [(key[row == i], weight[row == i]) for i in range(len(texts))]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and similarity(sets[i], sets[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 3 < len(set(group)) < 100
+    for size in (7, 1500):
+        got = by_id(group_near_duplicates(docs, members_per_block=size))
+        differ = sum(got[i].group_id != g for i, g in enumerate(group))
+        assert differ <= 2, (size, differ)  # bands miss a pair at 0.8 now and then
+        assert all(group[r.group_id] == group[i] for i, r in got.items())
+
+
 def test_sequences_hold_every_token_once(corpus):
     docs, texts = corpus
     rows = pack_documents(docs, tokenizer_definition(), end_id=2).collect()

@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from tidemark.llm.anchors import run_hashes
 from tidemark.llm.storage import named, stored
@@ -26,6 +25,7 @@ BANDS, ROWS = 9, 3
 COUNTERS = 1 << 16   # words share document-frequency counters by hash
 DRAWS = 1 << 16      # random draws of each sample, chosen by a shingle's hash
 COUNTER_SHIFT = np.uint64(48)
+COLUMNS_AT_ONCE = 2048
 
 
 def word_frequencies(docs: DataFrame, clean: np.ndarray | None = None) -> np.ndarray:
@@ -111,6 +111,51 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(both / (a[1].sum() + b[1].sum() - both))
 
 
+def link_apart(ids: np.ndarray, label: np.ndarray, ours: np.ndarray, others: np.ndarray,
+               shingles: tuple[np.ndarray, np.ndarray, np.ndarray], least: float) -> list[tuple[int, int]]:
+    """Links of at least ``least`` between ``ours`` and ``others`` that connect different labels.
+
+    Rather than all links, just enough to connect what any link connects.  As
+    ``min(a, b) <= sqrt(a * b)``, a matrix product bounds every overlap from
+    above, and only pairs that may be alike enough are compared exactly.
+    """
+    row, key, weight = shingles
+    bounds = np.searchsorted(row, np.arange(len(ids) + 1))
+    total = np.bincount(row, weight, len(ids))
+    _, column, texts = np.unique(key, return_inverse=True, return_counts=True)
+    common = texts[column] > 1
+    # A text is like no other one here if too much of it is its own.
+    may = np.bincount(row[common], weight[common], len(ids)) >= least * total * (1 - 1e-6)
+    ours, others = ours[may[ours]], others[may[others]]
+    use = np.flatnonzero(common & may[row])
+    _, column = np.unique(column[use], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    use, column = use[order], column[order]
+    overlap = np.zeros((len(ours), len(others)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        a, b = np.searchsorted(column, [start, start + COLUMNS_AT_ONCE])
+        roots = np.zeros((len(ids), COLUMNS_AT_ONCE), np.float32)
+        roots[row[use[a:b]], column[a:b] - start] = np.sqrt(weight[use[a:b]])
+        overlap += roots[ours] @ roots[others].T
+    likely = overlap * (1 + least) >= (least - 1e-3) * (total[ours][:, None] + total[others])
+    likely &= label[ours][:, None] != label[others]
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while x in above:
+            x = above[x]
+        return x
+
+    found = []
+    for i, j in zip(*(x.tolist() for x in np.nonzero(likely))):
+        i, j = int(ours[i]), int(others[j])
+        a, b = top(int(label[i])), top(int(label[j]))
+        if a != b and similarity(*((key[bounds[k]:bounds[k + 1]], weight[bounds[k]:bounds[k + 1]]) for k in (i, j))) >= least:
+            above[max(a, b)] = min(a, b)
+            found.append((int(ids[i]), int(ids[j])))
+    return found
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``id, label``: the smallest id that each end of the links ``a, b`` is linked to."""
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
@@ -129,15 +174,16 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def group_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, members_per_task: int = 200) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, members_per_task: int = 200,
+                          members_per_block: int = 1500, bytes_per_block: int = 1 << 22) -> DataFrame:
     """``doc_id, group_id`` of every document; the group's smallest ``doc_id`` names it.
 
     Equal texts are one group (null counts as empty), and texts that share a
     band and are at least ``least_similarity`` alike are linked; groups are
     what links connect.  In each band the first document is compared with all
-    others, then four, sixteen and more at a time with those not yet connected
-    with them, until nothing is left to compare.  Large groups of
-    near-duplicates so need about one comparison a member.
+    others.  Those that this leaves apart from most of their band are compared
+    with all of it, in blocks of at most about ``members_per_block`` texts and
+    ``bytes_per_block`` bytes, which bounds what a task holds.
     """
     docs = named(docs, F.coalesce("text", F.lit("")).alias("text"))
     spark = docs.sparkSession
@@ -190,25 +236,41 @@ def group_near_duplicates(docs: DataFrame, least_similarity: float = 0.8, member
             compare, "a long, b long")
 
     links = stored(alike(members.join(first, "band").filter("id != leader").select("leader", "id").distinct()), "alike")
-    led = first.select("band", F.col("leader").alias("id"))
-    at_once = 4
-    while True:
-        labels = connected(links)
-        # Who is not yet connected with all others of the band, and has not
-        # been compared with them?
-        left = members.filter("n > 2").select("band", "id", "order").join(labels, "id", "left").withColumn(
-            "label", F.coalesce("label", "id"))
-        mixed = left.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-        left = stored(left.join(mixed.select("band"), "band").join(led, ["band", "id"], "left_anti").withColumn(
-            "rank", F.row_number().over(W.partitionBy("band").orderBy("order"))), "unconnected")
-        leaders = left.filter(F.col("rank") <= at_once).select(
-            "band", F.col("id").alias("leader"), F.col("label").alias("own"), F.col("rank").alias("at"))
-        pairs = stored(leaders.join(left, "band").filter("rank > at and own != label").select(
-            "leader", "id").distinct(), "next-pairs")
-        if pairs.isEmpty():
-            break
-        links = stored(links.union(alike(pairs)), "alike")
-        led = stored(led.union(leaders.select("band", F.col("leader").alias("id"))), "led")
-        at_once *= 4
+    labels = connected(links)
+    # Bands whose members are not all connected yet.
+    placed = members.filter("n > 2").select("band", "id").join(labels, "id", "left").withColumn(
+        "label", F.coalesce("label", "id"))
+    usual = placed.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max_by("label", F.struct("n", "label")).alias("usual"), F.count("*").alias("labels")).filter("labels > 1")
+    placed = stored(placed.join(usual, "band").select("band", "id", "label", (F.col("label") != F.col("usual")).alias("apart"))
+                    .join(texts.select(F.col("doc_id").alias("id"), F.octet_length("text").alias("bytes")), "id"), "unconnected")
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        """How many blocks the rows of each band make."""
+        return rows.groupBy("band").agg(F.ceil(F.greatest(
+            F.count("*") / members_per_block, F.sum("bytes") / bytes_per_block)).cast("int").alias(name))
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        return rows.withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+
+    apart = placed.filter("apart")
+    sized = placed.join(blocks(apart, "owns").join(blocks(placed, "alls"), "band"), "band")
+    columns = ["band", "own", "all", "id", "label"]
+    rows = spread(sized.filter("apart"), "own", "all").select(*columns, F.lit(True).alias("is_own")).union(
+        spread(sized, "all", "own").select(*columns, F.lit(False).alias("is_own")))
+
+    def link(table: pa.Table) -> pa.Table:
+        ids, at, place = np.unique(table["id"].to_numpy(), return_index=True, return_inverse=True)
+        own = table["is_own"].to_numpy()
+        shingles = weighted_shingles(find_words(*text_bytes(table["text"].take(pa.array(at)).combine_chunks())), rarity.value)
+        found = link_apart(ids, table["label"].to_numpy()[at], place[own], place[~own], shingles, least_similarity)
+        return pa.table([pa.array(x, pa.int64()) for x in (zip(*found) if found else ([], []))], ["a", "b"])
+
+    more = stored(rows.join(texts, F.col("id") == F.col("doc_id")).drop("doc_id").groupBy("band", "own", "all").applyInArrow(
+        link, "a long, b long"), "alike")
+    if not more.isEmpty():
+        labels = connected(links.union(more))
     return signed.select("doc_id", "same").join(copies.select("same", "first"), "same").join(
         labels, F.col("first") == F.col("id"), "left").select("doc_id", F.coalesce("label", "first").alias("group_id"))
