@@ -23,7 +23,7 @@ from tidemark.llm.quality import judge_quality
 from tidemark.llm.queries import tokenizer_definition
 from tidemark.llm.relative_parse import remove_copied_passages
 from tidemark.llm.run_index import remove_repeated_bytes
-from tidemark.llm.shards import assign_shards, best_fit_decreasing
+from tidemark.llm.shards import assign_shards, best_fit_decreasing, even_bins
 from tidemark.llm.suffix_tree import score_texts
 from tidemark.llm.words import find_words, text_bytes
 
@@ -173,6 +173,18 @@ def test_shards_are_even_and_keep_copies_together(corpus):
     assert best_fit_decreasing([7, 6, 4, 3], 10) == [0, 1, 1, 0]
 
 
+@pytest.mark.parametrize("large", [[1 / 3], [0.1], [0.4, 0.3, 0.05]])
+def test_large_groups_leave_the_other_shards_even(large):
+    rng = random.Random(4)
+    small = sorted((rng.randint(50, 150) for _ in range(5000)), reverse=True)
+    groups = [int(sum(small) * share / (1 - sum(large))) for share in large]
+    filled = Counter()
+    for size, shard in zip(groups + small, even_bins(groups + small, 24)):
+        filled[shard] += size
+    others = sorted(filled.values())[:24 - len(groups)]
+    assert len(filled) == 24 and others[-1] <= 1.02 * others[0]
+
+
 def test_language_is_learned_and_und_without_letters(spark):
     rng = random.Random(1)
     words = {"aa": ["kala", "mila", "tola"], "bb": ["zorg", "wurm", "kern"]}

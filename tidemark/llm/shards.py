@@ -69,12 +69,21 @@ def best_fit_decreasing(sizes: list[int], capacity: int, most_bins: int | None =
 
 
 def even_bins(sizes: list[int], n_bins: int) -> list[int]:
-    """Best-fit decreasing with about the smallest capacity for which ``n_bins`` do."""
-    least = max(-(-sum(sizes) // n_bins), max(sizes, default=0))
+    """Best-fit decreasing with about the smallest capacity for which ``n_bins`` do.
+
+    A size above the mean of the bins still free gets one of its own, so it
+    doesn't raise the capacity of the others.
+    """
+    alone, rest = 0, sum(sizes)
+    while alone < min(n_bins - 1, len(sizes)) and sizes[alone] * (n_bins - alone) > rest:
+        rest -= sizes[alone]
+        alone += 1
+    sizes, n_bins = sizes[alone:], n_bins - alone
+    least = max(-(-rest // n_bins), max(sizes, default=0))
     slack = 0
     while (placed := best_fit_decreasing(sizes, least + slack, n_bins)) is None:
         slack = max(8, 2 * slack)
-    return placed
+    return [*range(alone), *(alone + b for b in placed)]
 
 
 def assign_shards(docs: DataFrame, n_shards: int | None = None, capacity: int | None = None,
