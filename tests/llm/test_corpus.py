@@ -221,6 +221,16 @@ def test_reworded_benchmark_passages_are_found(spark, corpus):
     assert common_subsequence([1, 2, 3, 4], [2, 9, 4, 1]) == 2
 
 
+def test_copies_of_many_unlike_passages_are_all_found(spark):
+    rng = random.Random(8)
+    items = [" ".join(f"w{rng.randrange(20_000)}" for _ in range(38)) for _ in range(1100)]
+    ids = range(len(items))
+    docs = spark.createDataFrame(pa.table({"doc_id": ids, "text": [f"before it {t} and after" for t in items]}))
+    benchmark = spark.createDataFrame(pa.table({"item_id": ids, "text": items})).coalesce(1)
+    got = {(r.doc_id, r.item_id) for r in find_contamination(docs, benchmark).collect()}
+    assert got == {(i, i) for i in range(len(items))}
+
+
 def test_urls_follow_rules_then_reputation(spark):
     bad, good = "http://bad.site.org/", "http://ok.site.net/"
     rows = [(i, f"{bad if i < 40 else good}{i}") for i in range(80)]

@@ -115,8 +115,8 @@ def _search(words: Words, rarity: np.ndarray, known: np.ndarray, passages: Passa
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.45, least_share: float = 0.75,
-                       least_share_with_answer: float = 0.5, answer_words: int = 5, dimensions: int = 256,
-                       passages_at_once: int = 2000) -> DataFrame:
+                       least_share_with_answer: float = 0.5, answer_words: int = 5,
+                       passages_at_once: int = 256) -> DataFrame:
     """``doc_id, item_id, cosine, share, answer_share`` of documents that hold a passage.
 
     ``share`` is the part of the passage's words found in the same order in
@@ -124,9 +124,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_cosine: floa
     on, or from ``least_share_with_answer`` on if at least four fifths of the
     passage's last ``answer_words`` words, where the answer stands, are there
     too.  Documents without such a passage have no row.  Null and empty texts
-    never match.  Passages are searched for in blocks of ``passages_at_once``,
-    so what is sent to every task has a fixed size; each block reads the
-    documents once.
+    never match.  Passages are searched for in blocks of about
+    ``passages_at_once``, so what is sent to every task is bounded; each block
+    reads the documents once.  Its latent space has a dimension for every
+    passage, so that none lies outside it.
     """
     spark = docs.sparkSession
     docs = named(docs, F.lower("text").alias("text"))
@@ -142,7 +143,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_cosine: floa
         if not len(words.hash):
             continue
         vocabulary = np.unique(words.hash)
-        space = latent_space(own, vocabulary, rarity, min(dimensions, len(rows), len(vocabulary))).astype(np.float32)
+        space = latent_space(own, vocabulary, rarity, min(len(rows), len(vocabulary))).astype(np.float32)
         weight = rarity[(words.hash >> COUNTER_SHIFT).astype(np.int64)]
         column = np.searchsorted(vocabulary, words.hash)
         vectors = np.stack([weight[a:b] @ space[column[a:b]] for a, b in zip(words.first[:-1], words.first[1:])])
