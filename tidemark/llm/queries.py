@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.collocations import collocations
 from tidemark.llm.contamination import find_contamination
 from tidemark.llm.host_reputation import Rule, filter_urls
 from tidemark.llm.language_id import predict_language
+from tidemark.llm.line_repeats import remove_repeated_lines
 from tidemark.llm.near_duplicates import group_near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import judge_quality
@@ -108,3 +110,14 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every text's log probability; one fold of seven is held out of the model."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return score_texts(docs, id_remainder(7) == 2)
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 best phrases of two to four words in each language."""
+    return collocations(read_table(spark, base, "documents"))
+
+
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without lines that later documents share."""
+    return remove_repeated_lines(read_table(spark, base, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
