@@ -23,7 +23,7 @@ from tidemark.llm.words import LOWER, _power_tables, find_words, mix, slices, te
 # Phrases end at these characters; words are what spaces and tabs leave.
 ENDS = np.zeros(256, bool)
 ENDS[[*b".,;:!?\n\v\f\r"]] = True
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Frequent fingerprints are marked in a table of fixed size (16 MB).  The more
 # of it is marked, the less it rules out; it never rules out a frequent one.
 MARK_BITS = 27
@@ -39,15 +39,25 @@ class Phrases:
     """
 
     def __init__(self, batch: pa.RecordBatch):
-        data, bounds = text_bytes(batch["text"])
-        self.data = np.where(ENDS[data], np.uint8(0x0A), LOWER[data])
-        self.words = find_words(self.data, bounds)
-        self.lang = batch["lang_key"].to_numpy().view(np.uint64)[self.words.row]
-        piece = np.cumsum(self.data == 0x0A)[self.words.start] if len(self.words.start) else self.words.start
-        self.piece = piece + self.words.row * (len(data) + 1)
-        forward, self.back = _power_tables(len(self.piece) + 1)
-        self.sums = np.zeros(len(self.piece) + 1, np.uint64)
-        np.cumsum(self.words.hash * forward[:len(self.piece)], out=self.sums[1:])
+        read, hashes, rows, starts, ends, pieces = [], [], [], [], [], []
+        row = at = piece = 0
+        for some in slices(batch, "text"):
+            data, bounds = text_bytes(some["text"])
+            data = np.where(ENDS[data], np.uint8(0x0A), LOWER[data])
+            words = find_words(data, bounds)
+            breaks = (data == 0x0A).astype(np.int64)
+            np.add.at(breaks, bounds[bounds < len(data)], 1)  # so does every text
+            breaks = np.cumsum(breaks) + piece
+            for part, values in zip((read, hashes, rows, starts, ends, pieces), (
+                    data, words.hash, words.row + row, words.start + at, words.end + at, breaks[words.start])):
+                part.append(values)
+            row, at, piece = row + some.num_rows, at + len(data), breaks[-1] + 1 if len(breaks) else piece
+        self.data, words, self.row, self.start, self.end, self.piece = map(
+            np.concatenate, (read, hashes, rows, starts, ends, pieces))
+        self.lang = batch["lang_key"].to_numpy().view(np.uint64)[self.row]
+        forward, self.back = _power_tables(len(words) + 1)
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * forward[:len(words)], out=self.sums[1:])
 
     def prints(self, n: int) -> np.ndarray:
         count = min(max(0, len(self.sums) - n), len(self.lang))
@@ -61,7 +71,7 @@ class Phrases:
 
     def text(self, first: int, n: int) -> str:
         """The words from ``first`` on, with one space between each two."""
-        found = self.data[self.words.start[first]:self.words.end[first + n - 1]].tobytes() if n else b""
+        found = self.data[self.start[first]:self.end[first + n - 1]].tobytes() if n else b""
         return b" ".join(found.split()).decode()
 
 
@@ -143,7 +153,7 @@ def frequent_phrases(docs: DataFrame, least: int, bytes_per_part: int = 10_000_0
                     _, first, count = np.unique(prints[at], return_index=True, return_counts=True)
                     first = at[first].tolist()
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([langs[i] for i in phrases.words.row[first]], pa.string()),
+                        [pa.array([langs[i] for i in phrases.row[first]], pa.string()),
                          pa.array([phrases.text(i, n) for i in first], pa.string()),
                          pa.array([n] * len(first), pa.int32()), pa.array(count)], ["lang", "phrase", "words", "f"])
 
