@@ -39,7 +39,8 @@ def count_words(docs: DataFrame, shortest: int = 5) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in slices(batch, "text", 4 << 20):
+            found_words = []
+            for some in slices(batch, "text"):
                 data, bounds = text_bytes(some["text"])
                 found = letter_runs(data, bounds)
                 _, first, n = np.unique(found.hash, return_index=True, return_counts=True)
@@ -47,7 +48,10 @@ def count_words(docs: DataFrame, shortest: int = 5) -> DataFrame:
                 words = [raw[a:b].decode() for a, b in zip(found.start[first].tolist(), found.end[first].tolist())]
                 words = pa.array(words, pa.string())
                 long = pc.greater_equal(pc.utf8_length(words), shortest)
-                yield pa.RecordBatch.from_arrays([words.filter(long), pa.array(n).filter(long)], ["word", "n"])
+                found_words.append(pa.table([words.filter(long), pa.array(n).filter(long)], ["word", "n"]))
+            if found_words:
+                counts = pa.concat_tables(found_words).group_by("word").aggregate([("n", "sum")])
+                yield from counts.rename_columns(["word", "n"]).to_batches()
 
     return (docs.select("text").mapInArrow(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
