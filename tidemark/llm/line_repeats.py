@@ -87,7 +87,9 @@ def remove_repeated_lines(docs: DataFrame, shortest: int = 20, least_docs: int =
                 .mapInArrow(suspected_repeats, "mark long").distinct())
     repeats = stored(lines.join(suspects, "mark", "left_semi").select("doc_id", "key"), "suspected-lines")
     found = repeats.groupBy("key").agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("last"))
-    dropped = (repeats.join(found.filter(F.col("docs") >= least_docs), "key").filter("doc_id < last")
+    # Stored, so that the join deals its sides out anew and can split a line that very many documents share.
+    found = stored(found.filter(F.col("docs") >= least_docs), "repeated-lines")
+    dropped = (repeats.join(found, "key").filter("doc_id < last")
                .groupBy("doc_id").agg(F.collect_set("key").alias("dropped")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
