@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 
 from tidemark.plans import ads, orders
 from tests.conftest import assert_same, data_dir, duck, odd_dir
@@ -45,3 +46,14 @@ def test_published_lines_equal_feed_lines(spark):
     base = odd_dir()
     expected = duck(base).execute(ingest.PUBLISH_FEED_LINES_SQL).df()
     assert_same(ingest.publish_feed_lines(spark, base), expected)
+
+
+def test_merge_rewrites_touched_parts_only_and_takes_batches_in_any_order(spark, tmp_path):
+    columns = "user_id long, ad_id long, province string, city string, epoch_s long"
+    table = ads.blacklist_table(spark, str(tmp_path / "bl"))
+    days = {7: 0, 3: 0, 5: 86400}  # batch id -> time of its clicks, made up
+    for batch, t in days.items():
+        clicks = spark.createDataFrame([(1, 2, "a", "b", t)] * 30, columns)
+        assert ads.merge_click_batch(table, clicks, batch) and not ads.merge_click_batch(table, clicks, batch)
+    assert [r.clicks for r in table.read().orderBy("day").collect()] == [60, 30]
+    assert [n for n in sorted(os.listdir(tmp_path / "bl" / "v=3")) if "part=" in n] == ["_part=1"]

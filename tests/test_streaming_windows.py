@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,75 +64,72 @@ def _split(spark, base: str, table: str, parts: int, folder: str) -> None:
         os.rename(f"{folder}/_{table}-part{p}/{src}", f"{folder}/{table}-{p:03d}.parquet")
 
 
+class Feed:
+    """A folder that the parts of a table arrive in, one at a time."""
+
+    def __init__(self, spark, tmp_path, base: str, tables: list[str], parts: int):
+        self.path, self.inbox = tmp_path / "feed", tmp_path / "inbox"
+        self.path.mkdir()
+        self.inbox.mkdir()
+        for table in tables:
+            _split(spark, base, table, parts, str(self.inbox))
+        self.tables = tables
+
+    def arrive(self, part: int) -> None:
+        for table in self.tables:
+            os.rename(self.inbox / f"{table}-{part:03d}.parquet", self.path / f"{table}-{part:03d}.parquet")
+
+
 def test_resume_after_stop_gives_same_result(spark, tmp_path):
-    base = data_dir("0.001")
-    feed = tmp_path / "feed"
-    feed.mkdir()
-    _split(spark, base, "shop_behavior", 3, str(feed))
+    base, job_dir = data_dir("0.001"), str(tmp_path / "job")
+    feed = Feed(spark, tmp_path, base, ["shop_behavior"], 3)
     expected = arrival_duck(base).execute(jobs.HOT_ITEMS_STREAM_SQL).df()
-    # first run sees two files, then stops; the third file arrives later
-    later = tmp_path / "later"
-    later.mkdir()
-    os.rename(feed / "shop_behavior-002.parquet", later / "shop_behavior-002.parquet")
-    job_dir = str(tmp_path / "job")
-    job = jobs.behavior_job(spark, str(feed), "hot_items_stream", job_dir, files_per_batch=1)
-    job.sequence()
-    os.rename(later / "shop_behavior-002.parquet", feed / "shop_behavior-002.parquet")
-    again = jobs.hot_items_stream(spark, str(feed), job_dir=job_dir, files_per_batch=1)
-    assert_same(again, expected)
+    # the first run sees two files, then stops; the third file arrives later
+    feed.arrive(0)
+    feed.arrive(1)
+    jobs.hot_items_stream(spark, str(feed.path), job_dir=job_dir, files_per_batch=1)
+    feed.arrive(2)
+    assert_same(jobs.hot_items_stream(spark, str(feed.path), job_dir=job_dir, files_per_batch=1), expected)
     # running the finished job once more changes nothing
-    assert_same(jobs.hot_items_stream(spark, str(feed), job_dir=job_dir), expected)
+    assert_same(jobs.hot_items_stream(spark, str(feed.path), job_dir=job_dir), expected)
 
 
 def test_url_rankings_are_revised_and_only_newest_kept(spark, tmp_path):
-    base = data_dir("0.01")
-    feed = tmp_path / "feed"
-    feed.mkdir()
-    _split(spark, base, "access_log", 3, str(feed))
-    job_dir = str(tmp_path / "job")
-    # files arrive one at a time; both stages run after each arrival
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    names = sorted(n for n in os.listdir(feed) if n.endswith(".parquet"))
-    for name in names:
-        os.rename(feed / name, inbox / name)
-    job, builds = jobs.hot_urls_job(spark, str(feed), job_dir=job_dir)
-    for name in names:
-        os.rename(inbox / name, feed / name)
-        job.sequence()
-        for out, build in builds.items():
-            job.aggregate(build, out)
-    job.finish(builds)
-    got = jobs.newest_rankings(job.output("rankings"))
-    expected = arrival_duck(base).execute(jobs.HOT_URLS_STREAM_SQL).df()
-    assert_same(got, expected)
-    log = job.output("rankings")
-    per_window = log.groupBy("window_end").agg(F.countDistinct("batch").alias("b"))
-    assert per_window.where(F.col("b") > 1).count() > 0
+    base, job_dir = data_dir("0.01"), str(tmp_path / "job")
+    feed = Feed(spark, tmp_path, base, ["access_log"], 3)
+    for part in range(3):
+        feed.arrive(part)
+        got = jobs.hot_urls_stream(spark, str(feed.path), job_dir=job_dir)
+    assert_same(got, arrival_duck(base).execute(jobs.HOT_URLS_STREAM_SQL).df())
     assert got.groupBy("window_end", "rank").count().where(F.col("count") > 1).count() == 0
 
 
-def test_item_windows_emitted_once_when_closed(spark, tmp_path):
-    base = data_dir("0.001")
-    feed = tmp_path / "feed"
+def test_late_line_revises_the_rankings_of_its_windows(spark, tmp_path):
+    # made-up requests; the third comes 30 s after the end of the window up to 00:10:00
+    feed, job_dir = tmp_path / "feed", str(tmp_path / "job")
     feed.mkdir()
-    _split(spark, base, "shop_behavior", 3, str(feed))
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    names = sorted(n for n in os.listdir(feed) if n.endswith(".parquet"))
-    for name in names:
-        os.rename(feed / name, inbox / name)
-    job_dir = str(tmp_path / "job")
-    # files arrive one at a time; the whole job runs after each arrival
-    for name in names[:-1]:
-        os.rename(inbox / name, feed / name)
-        job = jobs.behavior_job(spark, str(feed), "hot_items_stream", job_dir)
-        job.sequence()
-    os.rename(inbox / names[-1], feed / names[-1])
-    got = jobs.hot_items_stream(spark, str(feed), job_dir=job_dir)
-    expected = arrival_duck(base).execute(jobs.HOT_ITEMS_STREAM_SQL).df()
-    assert_same(got, expected)
-    out = spark.read.parquet(f"{job_dir}/run-*/out/batch=*").select(
-        "window_end", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).alias("batch"))
-    assert out.groupBy("window_end").agg(F.countDistinct("batch").alias("b")) \
-        .where(F.col("b") > 1).count() == 0
+    for part, requests in enumerate([[("00:00:00", "/a"), ("00:10:30", "/b")], [("00:09:50", "/a"), ("00:12:00", "/b")], [("00:01:00", "/a")]]):
+        lines = [(10 * part + i, f"10.0.0.1 - - 02/03/2026:{t} +0000 GET {url}") for i, (t, url) in enumerate(requests)]
+        pd.DataFrame(lines, columns=["line_id", "line"]).to_parquet(feed / f"access_log-{part}.parquet")
+        got = jobs.hot_urls_stream(spark, str(feed), job_dir=job_dir)
+    at = "window_end = timestamp'2026-03-02 00:10:00'"
+    reports = spark.read.parquet(f"{job_dir}/out").where(at).orderBy("batch").collect()
+    # the last line is too late for this window, which is therefore not reported again
+    assert [(r.batch, r.rank, r.url, r.views) for r in reports] == [(0, 1, "/a", 1), (1, 1, "/a", 2)]
+    assert [r.views for r in got.where(at).collect()] == [2]
+
+
+def test_windows_are_reported_once_in_the_batch_that_closes_them(spark, tmp_path):
+    base, job_dir = data_dir("0.001"), str(tmp_path / "job")
+    feed = Feed(spark, tmp_path, base, ["shop_behavior"], 3)
+    reached = 0
+    for part in range(3):
+        feed.arrive(part)
+        jobs.hot_items_stream(spark, str(feed.path), job_dir=job_dir)
+        before, reached = reached, max(reached, spark.read.parquet(
+            str(feed.path / f"shop_behavior-{part:03d}.parquet")).agg(F.max("epoch_s")).first()[0])
+        ends = spark.read.parquet(f"{job_dir}/out/batch={part}").select(F.unix_seconds("window_end")).distinct()
+        ends = sorted(r[0] for r in ends.collect())
+        # every window that event time has passed since the last batch, and no other
+        assert before < ends[0] and reached - 300 < ends[-1] <= reached
+    assert not os.path.exists(f"{job_dir}/out/batch=3")

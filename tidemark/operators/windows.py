@@ -86,7 +86,13 @@ def windows_from_panes(panes: DataFrame, keys: list[str], names: list[str],
     partial counts in; it is later than the pane's own first window when its
     rows arrived after some of their windows had closed.
     """
-    out = _change_points(panes, list(keys), list(names), size // slide)
+    k = size // slide
+    if k <= EXPAND_LIMIT:
+        first = F.col("_enter") if "_enter" in panes.columns else F.col("_pane") + 1
+        ends = panes.select(*keys, *names, F.explode(F.sequence(first, F.col("_pane") + k)).alias("_end"))
+        out = ends.groupBy(*keys, "_end").agg(*[F.sum(n).alias(n) for n in names])
+    else:
+        out = _change_points(panes, list(keys), list(names), k)
     end = F.col("_end") * F.lit(slide)
     return out.select((end - F.lit(size)).alias("window_start_n"),
                       end.alias("window_end_n"), *keys, *names)

@@ -169,7 +169,7 @@ FROM ({_KEPT}) GROUP BY 1, 2, 3
 def blacklist_table(spark: SparkSession, path: str):
     """Clicks per user, ad and UTC day, merged batch by batch under ``path``."""
     from tidemark.streaming.keyed_table import KeyedTable
-    return KeyedTable(spark, path, [*PAIR, "day"], {"clicks": "sum"})
+    return KeyedTable(spark, path, [*PAIR, "day"], {"clicks": "sum"}, part=F.unix_date("day"))
 
 
 def merge_click_batch(table, clicks: DataFrame, batch_id: int) -> bool:

@@ -165,6 +165,7 @@ FROM ({_FIRSTS}) GROUP BY 1, 2
 # --- status table merged batch by batch ----------------------------------------
 
 REPLAY_BATCHES = 4
+ORDERS_PER_PART = 10_000_000
 
 
 def merge_order_batch(table, events: DataFrame, batch_id: int) -> bool:
@@ -178,9 +179,13 @@ def merge_order_batch(table, events: DataFrame, batch_id: int) -> bool:
 
 
 def order_status_table(spark: SparkSession, path: str):
-    """The order status table stored under ``path``."""
+    """The order status table stored under ``path``, in ranges of order ids.
+
+    Ids rise over time, so a batch mostly touches the newest ranges.
+    """
     from tidemark.streaming.keyed_table import KeyedTable
-    return KeyedTable(spark, path, ["order_id"], {"c": "min", "p": "min"})
+    return KeyedTable(spark, path, ["order_id"], {"c": "min", "p": "min"},
+                      part=F.floor(F.col("order_id") / ORDERS_PER_PART))
 
 
 def arrival_batches(df: DataFrame, batches: int) -> list[DataFrame]:

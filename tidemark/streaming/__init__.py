@@ -1,18 +1,8 @@
 """Structured Streaming forms of the analyses.
 
-A streamed table is processed in two stages:
-
-1. ``arrival.Sequencer`` (a ``foreachBatch`` stage) tags every row with the
-   largest event time of all rows that arrived before it.  That is the
-   watermark the row saw on arrival, exact per row rather than per
-   micro-batch, so late-data decisions do not depend on how the input was cut
-   into batches.  Tagged rows are committed once per batch id to a stage
-   folder.
-2. A native streaming query reads the stage folder, drops what was late
-   for the row's own watermark, and aggregates with Spark's state store,
-   watermark eviction and checkpointing.
-
-Both stages keep their progress in checkpoints under the session's
-``spark.checkpoint.dir``, so a stopped job resumes without loss or double
-counting.
+Each analysis is one streaming query (see :mod:`tidemark.streaming.job`).  A
+row's lateness is judged by the largest event time of all rows that arrived
+before it, exactly and whatever the micro-batches.  Results and whatever is
+still open are written once per batch under the session's
+``spark.checkpoint.dir``, so a stopped job goes on without loss or repeats.
 """

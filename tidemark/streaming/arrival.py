@@ -9,16 +9,12 @@ maximum of earlier batches seeds it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming.files import exists, write_once
 
 BLOCK_ROWS = 1 << 20
-END_BATCH = 1 << 30
 
 
 def arrival_stream(spark: SparkSession, folder: str, name: str,
@@ -59,67 +55,3 @@ def with_prior_max(df: DataFrame, value: str, prior: int | None,
     return joined.withColumn(out, F.greatest(seed, F.col("_before"),
                                              F.max(value).over(inside))) \
         .drop("_blk", "_before")
-
-
-class Sequencer:
-    """``foreachBatch`` stage: tag rows with their arrival watermark and
-    commit them to ``stage/data/batch=<id>``.
-
-    ``prepare`` turns the raw batch into the rows to keep (parsing, column
-    choice); it must keep ``_src``, ``_pos`` and the event-time column.
-    """
-
-    def __init__(self, stage: str, time_col: str,
-                 prepare: Callable[[DataFrame], DataFrame] | None = None,
-                 after: Callable[[DataFrame, int], DataFrame] | None = None):
-        self.stage = stage
-        self.time_col = time_col
-        self.prepare = prepare
-        self.after = after
-
-    def _prior(self, spark: SparkSession, batch_id: int) -> int | None:
-        path = f"{self.stage}/max"
-        if not exists(spark, path):
-            return None
-        row = (spark.read.parquet(path).where(F.col("batch") < batch_id)
-               .agg(F.max("m")).first())
-        return row[0]
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if exists(spark, f"{self.stage}/data/batch={batch_id}"):
-            return
-        rows = self.prepare(batch) if self.prepare else batch
-        prior = self._prior(spark, batch_id)
-        top = rows.agg(F.max(self.time_col)).first()[0]
-        known = [v for v in (prior, top) if v is not None]
-        m = max(known) if known else None
-        tagged = with_prior_max(rows, self.time_col, prior)
-        if self.after is not None:
-            tagged = self.after(tagged, batch_id)
-        # _g: the largest event time of all rows up to the end of this batch.
-        tagged = (tagged.withColumn("_g", F.lit(m).cast("bigint"))
-                  .withColumn("_eos", F.lit(False)))
-        # The maximum goes first: once the rows are there, a replay returns early.
-        write_once(spark.createDataFrame([(batch_id, m)], "batch int, m bigint"),
-                   f"{self.stage}/max", f"batch={batch_id}")
-        write_once(tagged, f"{self.stage}/data", f"batch={batch_id}")
-
-
-def write_end_marker(spark: SparkSession, stage: str, template: DataFrame,
-                     time_col: str, far: int, seq: int) -> None:
-    """Commit an end-of-input row: event time ``far``, ``_eos`` true.
-
-    It moves the watermark past every open window so that the downstream
-    query emits them; all its other fields are null.
-    """
-    cols = []
-    for field in template.schema.fields:
-        if field.name == time_col:
-            cols.append(F.lit(far).cast(field.dataType).alias(field.name))
-        elif field.name == "_eos":
-            cols.append(F.lit(True).alias("_eos"))
-        elif field.name != "batch":
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    marker = spark.range(1).select(*cols)
-    write_once(marker, f"{stage}/data", f"batch={END_BATCH + seq}")

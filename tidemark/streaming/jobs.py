@@ -1,13 +1,15 @@
-"""Streaming analyses: each reads its table as a stream in arrival order and
-returns the final result once the input has ended.
+"""Streaming analyses: each reads its table as a stream in arrival order.
 
-Arrival order is the stored order of the table's files (oldest file first),
-or ``line_id`` for logs that carry one.  The late-data rule of every job is
-stated against the row's arrival watermark (see ``streaming.arrival``).
+A job stops when it has processed everything available and returns the result
+so far, open windows included.  Run again with the same job folder, it goes on
+with what has arrived since.  Arrival order is the stored order of the table's
+files (oldest file first), or ``line_id`` for logs that carry one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,166 +19,135 @@ from tidemark.operators.ranking import top_n
 from tidemark.plans.marketing import EXCLUDED_BEHAVIOR
 from tidemark.sources.access_log import parse_access_log
 from tidemark.streaming.arrival import arrival_stream
-from tidemark.streaming.files import write_once
-from tidemark.streaming.runner import StageQuery, TwoStageJob
-from tidemark.streaming.windowed import (
-    after_watermark, WindowCloser, pane_partials, windows_of)
+from tidemark.streaming.job import Batch, StreamJob
+from tidemark.streaming.windowed import Merged, Windows, newest_reports
 
 HOUR = 3600
 
 
-def _is_view() -> F.Column:
-    return trim_ws("behavior") == F.lit("pv")
+def windowed_stream(job: StreamJob, source: DataFrame, windows: Windows,
+                    prepare: Callable[[DataFrame], DataFrame] | None = None,
+                    keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Reports of ``windows`` over ``source``: closed windows as they were
+    reported, then those still open.
 
+    All rows that ``prepare`` returns move event time on; those that ``keep``
+    returns are counted.
+    """
+    def step(batch: Batch) -> None:
+        rows = batch.arrived(prepare(batch.input) if prepare else batch.input, windows.time_col)
+        windows.step(batch, keep(rows) if keep else rows)
 
-def behavior_job(spark: SparkSession, base: str, name: str,
-                 job_dir: str | None = None, files_per_batch: int | None = None
-                 ) -> TwoStageJob:
-    """Sequenced behaviour log: all rows take part in the watermark."""
-    source = arrival_stream(spark, base, "shop_behavior", files_per_batch)
-    return TwoStageJob(spark, name, source, "epoch_s", job_dir=job_dir)
+    now = job.run(source, step)
+    reports = job.emitted("out")
+    reports = newest_reports(reports).drop("batch") if windows.revise else reports.drop("batch")
+    return reports.unionByName(windows.still_open(now).select(reports.columns))
 
 
 # --- shop behaviour -----------------------------------------------------------
 
+def _views(rows: DataFrame) -> DataFrame:
+    return rows.where(trim_ws("behavior") == F.lit("pv"))
+
+
+def _behavior_stream(spark: SparkSession, base: str, name: str, windows: Windows, job_dir: str | None,
+                     files_per_batch: int | None, keep: Callable[[DataFrame], DataFrame] = _views) -> DataFrame:
+    source = arrival_stream(spark, base, "shop_behavior", files_per_batch)
+    return windowed_stream(StreamJob(spark, name, job_dir), source, windows, keep=keep)
+
+
 def page_views_stream(spark: SparkSession, base: str, job_dir: str | None = None,
                       files_per_batch: int | None = None) -> DataFrame:
     """Page views per UTC hour; a view counts if it arrived before the hour closed."""
-    job = behavior_job(spark, base, "page_views_stream", job_dir, files_per_batch)
-    job.run({"out": pane_partials([], "epoch_s", HOUR, HOUR, keep=_is_view())})
-    return windows_of(job.output(), [], HOUR, HOUR, count="views").select(
-        "window_end", "views")
+    windows = Windows([], HOUR, HOUR, count="views", finish=lambda w: w.select("window_end", "views"))
+    return _behavior_stream(spark, base, "page_views_stream", windows, job_dir, files_per_batch)
 
 
-def _hour_views(rows: DataFrame) -> DataFrame:
-    late = F.col("_m") >= (F.floor(F.col("epoch_s") / HOUR) + 1) * HOUR
-    counted = ~F.col("_eos") & _is_view() & (F.col("_m").isNull() | ~late)
-    return (rows.withColumn("ts", F.timestamp_seconds("epoch_s"))
-            .withWatermark("ts", "0 seconds").where(after_watermark(counted)))
+def _visitors(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("window_end").agg(F.count(F.lit(1)).alias("visitors"))
 
 
 def unique_visitors_stream(spark: SparkSession, base: str, job_dir: str | None = None,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Distinct viewing users per UTC hour, each hour emitted once it closes."""
-    job = behavior_job(spark, base, "unique_visitors_stream", job_dir, files_per_batch)
-
-    def build(rows: DataFrame) -> StageQuery:
-        pairs = _hour_views(rows).groupBy(F.window("ts", "1 hour"), "user_id").count()
-
-        def per_hour(batch: DataFrame, _: int) -> DataFrame:
-            return batch.groupBy(F.col("window.end").alias("window_end")).agg(
-                F.count(F.lit(1)).alias("visitors"))
-        return StageQuery(pairs, transform=per_hour)
-
-    job.run({"out": build})
-    return job.output().select("window_end", "visitors")
+    """Distinct viewing users per UTC hour, each hour reported once it closes."""
+    windows = Windows(["user_id"], HOUR, HOUR, finish=_visitors)
+    return _behavior_stream(spark, base, "unique_visitors_stream", windows, job_dir, files_per_batch)
 
 
 def unique_visitors_approx_stream(spark: SparkSession, base: str,
                                   job_dir: str | None = None,
                                   files_per_batch: int | None = None) -> DataFrame:
-    """Approximate hourly visitors from a HyperLogLog++ sketch kept as state."""
-    job = behavior_job(spark, base, "unique_visitors_approx_stream", job_dir,
-                       files_per_batch)
-
-    def build(rows: DataFrame) -> StageQuery:
-        agg = _hour_views(rows).groupBy(F.window("ts", "1 hour")).agg(
-            F.approx_count_distinct("user_id", 0.01).cast("double")
-            .alias("visitors_estimate"))
-        return StageQuery(agg.select(F.col("window.end").alias("window_end"),
-                                     "visitors_estimate"))
-
-    job.run({"out": build})
-    return job.output().select("window_end", "visitors_estimate")
+    """Approximate hourly visitors from one sketch of 16 KB per batch and hour."""
+    windows = Merged([], HOUR, HOUR, build={"sketch": F.hll_sketch_agg("user_id", 14)},
+                     merge={"visitors_estimate": F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")},
+                     finish=lambda w: w.select("window_end", "visitors_estimate"))
+    return _behavior_stream(spark, base, "unique_visitors_approx_stream", windows, job_dir, files_per_batch)
 
 
 def unique_visitors_bitmap_stream(spark: SparkSession, base: str,
                                   job_dir: str | None = None,
                                   files_per_batch: int | None = None) -> DataFrame:
-    """Hourly count of distinct hash positions, reported after every batch.
+    """Hourly count of distinct hash positions, reported as it grows.
 
-    The state is one bitmap per hour and 32,768-position chunk; each batch
-    reports the bit counts of the chunks it changed (update mode), and the
-    count of an hour is the sum of its chunks' latest counts.
+    What is kept is one bitmap per hour and 32,768 positions; every batch
+    reports the hours that it changed.
     """
-    job = behavior_job(spark, base, "unique_visitors_bitmap_stream", job_dir,
-                       files_per_batch)
+    def positions(rows: DataFrame) -> DataFrame:
+        rows = _views(rows).withColumn("_place", poly_hash("user_id") + F.lit(1))
+        return rows.withColumn("chunk", F.bitmap_bucket_number("_place"))
 
-    def build(rows: DataFrame) -> StageQuery:
-        pos = poly_hash("user_id") + F.lit(1)
-        agg = (_hour_views(rows)
-               .groupBy(F.window("ts", "1 hour"), F.bitmap_bucket_number(pos).alias("chunk"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(pos)).alias("bits")))
-        return StageQuery(agg.select(F.col("window.end").alias("window_end"), "chunk",
-                                     F.bitmap_count("bits").alias("bits_set")),
-                          mode="update")
+    def counts(windows: DataFrame) -> DataFrame:
+        return windows.groupBy("window_end").agg(F.sum(F.bitmap_count("bits")).cast("bigint").alias("visitors"))
 
-    job.run({"out": build})
-    latest = job.output().groupBy("window_end", "chunk").agg(F.max("bits_set").alias("b"))
-    return latest.groupBy("window_end").agg(F.sum("b").cast("bigint").alias("visitors"))
+    windows = Merged(["chunk"], HOUR, HOUR, finish=counts, revise=True, delay=None,
+                     build={"bits": F.bitmap_construct_agg(F.bitmap_bit_position("_place"))},
+                     merge={"bits": F.bitmap_or_agg("bits")})
+    return _behavior_stream(spark, base, "unique_visitors_bitmap_stream", windows, job_dir, files_per_batch, positions)
 
 
 def unique_visitors_running_stream(spark: SparkSession, base: str,
                                    job_dir: str | None = None,
                                    files_per_batch: int | None = None) -> DataFrame:
-    """Running distinct visitors per hour, re-reported by every batch that
-    adds a visitor; returns every report with the batch that made it."""
-    job = behavior_job(spark, base, "unique_visitors_running_stream", job_dir,
-                       files_per_batch)
+    """Running distinct visitors per hour, reported again by every batch that
+    has views in the hour; returns every report with the batch that made it."""
+    windows = Windows(["user_id"], HOUR, HOUR, finish=_visitors, revise=True, delay=None)
+    job = StreamJob(spark, "unique_visitors_running_stream", job_dir)
+    windowed_stream(job, arrival_stream(spark, base, "shop_behavior", files_per_batch), windows, keep=_views)
+    return job.emitted("out").select("window_end", F.col("batch").alias("report_batch"), "visitors")
 
-    def build(rows: DataFrame) -> StageQuery:
-        firsts = (_hour_views(rows).withColumn("hour", F.window("ts", "1 hour"))
-                  .dropDuplicates(["hour", "user_id"]))
-        counts = firsts.groupBy("hour").agg(F.count(F.lit(1)).alias("visitors"))
-        return StageQuery(counts.select(F.col("hour.end").alias("window_end"), "visitors"),
-                          mode="update")
 
-    job.run({"out": build})
-    return job.output().select("window_end", F.col("batch").alias("report_batch"),
-                               "visitors")
+def item_leaderboard(counts: DataFrame) -> DataFrame:
+    """The three most viewed items of each window, ties to the smaller id."""
+    ranked = top_n(counts, ["window_end"], [F.col("views").desc(), F.col("item_id").asc()], 3)
+    return ranked.select("window_end", F.col("rank").cast("int"), "item_id", "views")
 
 
 def hot_items_stream(spark: SparkSession, base: str, job_dir: str | None = None,
                      files_per_batch: int | None = None) -> DataFrame:
     """Top 3 viewed items per 1-hour window sliding 5 minutes, counting a view
     in a window only if it arrived before the window closed."""
-    job = behavior_job(spark, base, "hot_items_stream", job_dir, files_per_batch)
-    keep = _is_view() & F.col("item_id").isNotNull()
-
-    def leaderboard(counts: DataFrame) -> DataFrame:
-        ranked = top_n(counts, ["window_end"],
-                       [F.col("views").desc(), F.col("item_id").asc()], 3)
-        return ranked.select("window_end", F.col("rank").cast("int"), "item_id", "views")
-
-    emit = WindowCloser(f"{job.work}/partials", ["item_id"], HOUR, 300, count="views",
-                         finish=leaderboard)
-    job.run({"out": pane_partials(["item_id"], "epoch_s", HOUR, 300, keep=keep,
-                                  transform=emit)})
-    return job.output().select("window_end", "rank", "item_id", "views")
+    windows = Windows(["item_id"], HOUR, 300, count="views", finish=item_leaderboard)
+    return _behavior_stream(spark, base, "hot_items_stream", windows, job_dir, files_per_batch,
+                            lambda rows: _views(rows).where("item_id is not null"))
 
 
 # --- app marketing ---------------------------------------------------------------
 
 def _marketing(spark: SparkSession, base: str, name: str, keys: list[str],
                job_dir: str | None, files_per_batch: int | None) -> DataFrame:
+    def keep(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("behavior", trim_ws("behavior")).withColumn("channel", trim_ws("channel"))
+        return rows.where(F.col("behavior").isNull() | (F.col("behavior") != F.lit(EXCLUDED_BEHAVIOR)))
+
+    windows = Windows(keys, 3_600_000, 10_000, "epoch_ms", unit=1000, count="events")
     source = arrival_stream(spark, base, "app_marketing", files_per_batch)
-    job = TwoStageJob(spark, name, source, "epoch_ms", time_unit=1000, job_dir=job_dir)
-    behavior = trim_ws("behavior")
-    keep = behavior.isNull() | (behavior != F.lit(EXCLUDED_BEHAVIOR))
-    exprs = {"channel": trim_ws("channel"), "behavior": behavior}
-    emit = WindowCloser(f"{job.work}/partials", keys, 3_600_000, 10_000, unit=1000,
-                         count="events")
-    job.run({"out": pane_partials(keys, "epoch_ms", 3_600_000, 10_000, unit=1000,
-                                  keep=keep, key_exprs={k: exprs[k] for k in keys},
-                                  transform=emit)})
-    return job.output()
+    return windowed_stream(StreamJob(spark, name, job_dir), source, windows, keep=keep)
 
 
 def marketing_total_stream(spark: SparkSession, base: str, job_dir: str | None = None,
                            files_per_batch: int | None = None) -> DataFrame:
     """Events other than uninstalls per 1-hour window sliding 10 s, streamed."""
-    return _marketing(spark, base, "marketing_total_stream", [], job_dir, files_per_batch) \
-        .select("window_start", "window_end", "events")
+    return _marketing(spark, base, "marketing_total_stream", [], job_dir, files_per_batch)
 
 
 def marketing_by_channel_stream(spark: SparkSession, base: str,
@@ -184,73 +155,32 @@ def marketing_by_channel_stream(spark: SparkSession, base: str,
                                 files_per_batch: int | None = None) -> DataFrame:
     """The same per channel and behaviour."""
     return _marketing(spark, base, "marketing_by_channel_stream", ["channel", "behavior"],
-                      job_dir, files_per_batch).select(
-        "window_start", "window_end", "channel", "behavior", "events")
+                      job_dir, files_per_batch)
 
 
 # --- access log --------------------------------------------------------------------
 
 def hot_urls_stream(spark: SparkSession, base: str, job_dir: str | None = None,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Top 5 URLs per 10-minute window sliding 5 s; a line counts in a window
-    if it arrived less than 61 s (1 s delay plus 60 s lateness) after the
-    window end was passed by the largest earlier request time.
-
-    Pane partials are kept in update mode: every batch logs the partials it
-    changed and re-ranks only the windows those panes belong to, so a late
-    line yields a revised ranking of its whole window.  The result keeps the
-    newest ranking of each window.
-    """
-    job, builds = hot_urls_job(spark, base, job_dir, files_per_batch)
-    job.run(builds)
-    return newest_rankings(job.output("rankings"))
-
-
-def hot_urls_job(spark: SparkSession, base: str, job_dir: str | None = None,
-                 files_per_batch: int | None = None):
-    """The URL leaderboard job and its stage-two queries, to run piecewise."""
-    source = arrival_stream(spark, base, "access_log", files_per_batch)
+    """Top 5 URLs per 10-minute window sliding 5 s, with 1 s delay.
 
-    def prepare(batch: DataFrame) -> DataFrame:
+    A line counts in a window if it arrived less than 61 s (the delay plus
+    60 s lateness) after the window end was passed by the largest earlier
+    request time.  A late line yields a revised ranking of its whole windows;
+    the result keeps the newest ranking of each window.
+    """
+    def requests(batch: DataFrame) -> DataFrame:
         valid = parse_access_log(batch.select("line_id", "line"))
         return valid.select("url", F.unix_seconds("ts").alias("epoch_s"),
                             F.lit("").alias("_src"), F.col("line_id").alias("_pos"))
 
-    job = TwoStageJob(spark, "hot_urls_stream", source, "epoch_s", prepare=prepare,
-                      job_dir=job_dir)
-    size, slide, k = 600, 5, 120
-    log_dir = f"{job.work}/partials"
-
-    def rerank(changed: DataFrame, batch_id: int) -> DataFrame:
-        write_once(changed, log_dir, f"batch={batch_id}")
-        span = changed.agg(F.min("_enter"), F.max("_pane")).first()
-        if span[0] is None:
-            return top_n(_empty_counts(spark), ["window_end"], [F.col("views")], 5) \
-                .select("window_end", F.col("rank").cast("int"), "url", "views")
-        lo, hi = span[0], span[1] + k
-        touched = (changed.select(F.explode(F.sequence("_enter", F.col("_pane") + k))
-                                  .alias("_e")).distinct())
-        log = (spark.read.parquet(log_dir)
-               .where((F.col("_pane") >= lo - k) & (F.col("_pane") <= hi)))
-        counts = windows_of(log, ["url"], size, slide, count="views", latest=True)
-        counts = counts.join(touched, F.unix_seconds("window_end") == F.col("_e") * slide,
-                             "left_semi")
+    def leaderboard(counts: DataFrame) -> DataFrame:
         ranked = top_n(counts, ["window_end"], [F.col("views").desc(), F.col("url").asc()], 5)
         return ranked.select("window_end", F.col("rank").cast("int"), "url", "views")
 
-    return job, {"rankings": pane_partials(["url"], "epoch_s", size, slide, lateness=61,
-                                           mode="update", transform=rerank)}
-
-
-def _empty_counts(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "window_end timestamp, url string, views bigint")
-
-
-def newest_rankings(rankings: DataFrame) -> DataFrame:
-    """Each window's ranking from the newest batch that ranked it."""
-    newest = rankings.groupBy("window_end").agg(F.max("batch").alias("batch"))
-    return (rankings.join(newest, ["window_end", "batch"])
-            .select("window_end", "rank", "url", "views"))
+    windows = Windows(["url"], 600, 5, count="views", finish=leaderboard, revise=True, delay=1, lateness=61)
+    source = arrival_stream(spark, base, "access_log", files_per_batch)
+    return windowed_stream(StreamJob(spark, "hot_urls_stream", job_dir), source, windows, prepare=requests)
 
 
 # --- reference SQL ------------------------------------------------------------

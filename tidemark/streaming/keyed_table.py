@@ -1,76 +1,84 @@
 """A keyed table merged batch by batch, exactly once per batch id.
 
-Each merge writes a new version, named by its batch id, holding the rows of
-the previous version combined with the batch by key (sum, min or max per
-column, or ``last``: the value of the row with the largest ``_version``).  A batch whose version already exists is skipped, so replaying a
-batch after a failure, or merging the same batch twice, changes nothing.
-A version folder is committed with one rename, so readers only ever see
-complete versions.  Old versions stay in place as the table's history.
+The table is split into parts by an expression over its keys, such as their
+day.  A merge reads and rewrites only the parts that its batch touches; the
+others stay where an earlier merge wrote them.  Each merge is committed with
+one rename, together with the list of where each part lies and of the batches
+merged so far.  A batch merged before is skipped, and batches may come in any
+order.  Replaced parts stay in place as the table's history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.streaming.files import exists, write_once
+from tidemark.streaming.files import names_in, read_note, write_once
 
 _COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    if not exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v="):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _with_batch(spans: list[list[int]], batch: int) -> list[list[int]]:
+    """Spans of merged batch ids with ``batch`` added; ids in a row share one."""
+    out: list[list[int]] = []
+    for first, last in sorted([*spans, [batch, batch]]):
+        if out and first <= out[-1][1] + 1:
+            out[-1][1] = max(out[-1][1], last)
+        else:
+            out.append([first, last])
+    return out
 
 
 class KeyedTable:
-    """Versioned table keyed by ``keys`` with per-column combine rules."""
+    """Table keyed by ``keys`` with a combine rule (sum, min or max) per column.
+
+    ``part`` gives the number of the part that a row's keys belong to; without
+    it the table has one part.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 combine: dict[str, str]):
+                 combine: dict[str, str], part: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.combine = dict(combine)
+        self.part = F.lit(0) if part is None else F.coalesce(part.cast("bigint"), F.lit(-1))
 
-    def version_before(self, batch_id: int) -> int | None:
-        older = [v for v in _versions(self.spark, self.path) if v < batch_id]
-        return older[-1] if older else None
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The latest version, or the latest one older than ``before``."""
-        versions = _versions(self.spark, self.path)
-        if before is not None:
-            versions = [v for v in versions if v < before]
+    def _newest(self) -> tuple[int, dict]:
+        versions = [int(n[2:]) for n in names_in(self.spark, self.path) if n.startswith("v=")]
         if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={versions[-1]}")
+            return 0, {"parts": {}, "batches": []}
+        return max(versions), read_note(self.spark, f"{self.path}/v={max(versions)}")
 
-    def merge(self, batch: DataFrame, batch_id: int, keep: Column | None = None) -> bool:
-        """Merge ``batch`` as version ``batch_id``; False if already merged.
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """Numbers of the parts that ``rows`` belong to."""
+        return [r[0] for r in rows.select(self.part.cast("bigint")).distinct().collect()]
 
-        ``keep`` drops rows from the new version (for example expired keys).
-        """
-        if exists(self.spark, f"{self.path}/v={batch_id}"):
-            return False
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame | None:
+        """The merged rows (of the given parts), or None if there are none."""
+        lies = self._newest()[1]["parts"]
+        wanted = lies if parts is None else [str(p) for p in parts if str(p) in lies]
+        paths = [f"{self.path}/v={lies[p]}/_part={p}" for p in wanted]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def combined(self, batch: DataFrame, parts: Iterable[int]) -> DataFrame:
+        """The rows of ``parts`` with those of ``batch`` merged into them."""
         rows = batch.select(*self.keys, *self.combine)
-        current = self.read(before=batch_id)
+        current = self.read(parts)
         if current is not None:
-            rows = current.select(*self.keys, *self.combine).unionByName(rows)
-        merged = rows.groupBy(*self.keys).agg(*[
-            (F.max_by(c, "_version") if rule == "last" else _COMBINE[rule](c)).alias(c)
-            for c, rule in self.combine.items()])
-        if keep is not None:
-            merged = merged.where(keep)
-        return write_once(merged, self.path, f"v={batch_id}")
+            rows = current.select(rows.columns).unionByName(rows)
+        return rows.groupBy(*self.keys).agg(*[
+            _COMBINE[rule](c).alias(c) for c, rule in self.combine.items()])
+
+    def merge(self, batch: DataFrame, batch_id: int) -> bool:
+        """Merge ``batch``; False if a batch with this id was merged before."""
+        version, state = self._newest()
+        if any(first <= batch_id <= last for first, last in state["batches"]):
+            return False
+        parts = self.parts_of(batch)
+        note = {"parts": state["parts"] | {str(p): version + 1 for p in parts},
+                "batches": _with_batch(state["batches"], batch_id)}
+        merged = self.combined(batch, parts).withColumn("_part", self.part.cast("bigint"))
+        return write_once(merged, self.path, f"v={version + 1}", by="_part", note=note)

@@ -1,46 +1,28 @@
-"""Streaming analyses with per-key state: login alerts, order timeouts and
-status, click caps, and payment reconciliation."""
+"""Streaming analyses that follow users, orders and payments over time.
+
+Every batch runs the same operators as the batch analyses, on its own rows and
+on what is still open from earlier ones.
+"""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions.text import trim_ws
 from tidemark.functions.timecols import DAY_S, floor_to
+from tidemark.operators.sequences import next_match_within, runs_of_hits
 from tidemark.plans.ads import DAILY_CAP, FRAUD_MESSAGE
 from tidemark.plans.logins import ALERT_MESSAGE
-from tidemark.plans.orders import PAY_WITHIN_S
-from tidemark.streaming import processors as P
+from tidemark.plans.orders import PAY_WITHIN_S, first_times, lifecycle_events, order_status_table, status_table
+from tidemark.plans.payments import (
+    OUTPUT, TOLERANCE_S, order_side, receipt_side, reconcile_one_to_one, reconcile_pairs_of)
 from tidemark.streaming.arrival import arrival_stream
+from tidemark.streaming.job import FIRST, LAST, Batch, Progress, StreamJob
 from tidemark.streaming.keyed_table import KeyedTable
-from tidemark.streaming.runner import StageQuery, TwoStageJob, run_to_end
-from tidemark.streaming.windowed import WindowCloser, pane_partials
-
-# Largest delay, in seconds, with which a row may arrive behind the newest
-# event time and still be placed in order by the reconciliation streams.
-REORDER_S = 3600
-# How long a day's click counts are kept after the day has ended.
-CAP_GRACE_S = DAY_S
-
-
-def _seen_ts() -> Column:
-    """Arrival watermark of a row as a timestamp: never behind Spark's own."""
-    seen = F.greatest(F.col("epoch_s"), F.coalesce(F.col("_m"), F.col("epoch_s")))
-    return F.timestamp_seconds(seen)
-
-
-def _keyed(rows: DataFrame, keys: list[str], counted: Column, func, out: str,
-           state: str) -> DataFrame:
-    df = (rows.withColumn("_seen_ts", _seen_ts())
-          .withWatermark("_seen_ts", "1 millisecond"))
-    wanted = F.when(F.col("_seen_ts").isNotNull(), ~F.col("_eos") & counted) \
-        .otherwise(F.lit(False))
-    return df.where(wanted).groupBy(*keys).applyInPandasWithState(
-        func, out, state, "append", GroupStateTimeout.EventTimeTimeout)
+from tidemark.streaming.windowed import Windows
 
 
 def _ts(col: str) -> Column:
@@ -50,298 +32,291 @@ def _ts(col: str) -> Column:
 # --- logins ---------------------------------------------------------------------------
 
 def login_fail_alerts_stream(spark: SparkSession, base: str, job_dir: str | None = None,
-                             files_per_batch: int | None = None,
-                             delay_s: int = 3) -> DataFrame:
+                             files_per_batch: int | None = None, delay_s: int = 3) -> DataFrame:
     """Repeated-failure alerts on the login log streamed with a 3 s delay.
 
     A row is dropped when its time is at least ``delay_s`` behind the largest
-    earlier time; the rest are buffered per user and matched in event-time
-    order once the delay has passed.
+    earlier time.  No later row can come before times that are passed by the
+    delay, so runs of failures that end there are final.
     """
-    source = arrival_stream(spark, base, "login_events", files_per_batch)
-    job = TwoStageJob(spark, "login_fail_alerts_stream", source, "epoch_s", job_dir=job_dir)
-
-    def build(rows: DataFrame) -> StageQuery:
-        rows = rows.withColumn("_is_fail", F.coalesce(trim_ws("event_type") == "fail",
-                                                      F.lit(False)))
-        on_time = F.col("_m").isNull() | (F.col("epoch_s") > F.col("_m") - delay_s)
-        out = _keyed(rows, ["user_id"], on_time, P.login_failure_runs(delay=delay_s),
-                     P.LOGIN_OUT, P.LOGIN_STATE)
-        return StageQuery(out)
-
-    job.run({"out": build})
-    return job.output().select("user_id", _ts("first_s").alias("first_fail_ts"),
-                               _ts("last_s").alias("last_fail_ts"),
-                               F.lit(ALERT_MESSAGE).alias("message"))
+    n, within = 3, 2
+
+    def alerts(known: Progress, after: int, until: int) -> DataFrame:
+        """Alerts whose last failure lies after one time and not after another."""
+        rows = known.rows("logins", after - within + 1, until)
+        if rows is None:
+            rows = known.rows("logins").limit(0)
+        order = [F.col("_t"), F.col("is_fail").desc(), F.col("ip").asc_nulls_first()]
+        found = runs_of_hits(rows, ["user_id"], "_t", F.col("is_fail"), order, n, within)
+        return found.where(F.col("_t") > F.lit(after)).select(
+            "user_id", _ts("_first_time").alias("first_fail_ts"), _ts("_t").alias("last_fail_ts"),
+            F.lit(ALERT_MESSAGE).alias("message"))
+
+    def step(batch: Batch) -> None:
+        rows = batch.arrived(batch.input, "epoch_s")
+        rows = rows.where(F.col("_m").isNull() | (F.col("epoch_s") > F.col("_m") - delay_s))
+        is_fail = F.coalesce(trim_ws("event_type") == "fail", F.lit(False))
+        batch.log("logins", rows.select("user_id", "ip", is_fail.alias("is_fail"), F.col("epoch_s").alias("_t")))
+        settled = batch.reached() - delay_s
+        batch.emit("out", alerts(batch, batch.before.reached() - delay_s, settled))
+        batch.forget("logins", settled - within + 1)
+
+    job = StreamJob(spark, "login_fail_alerts_stream", job_dir)
+    now = job.run(arrival_stream(spark, base, "login_events", files_per_batch), step)
+    return job.emitted("out").drop("batch").unionByName(alerts(now, now.reached() - delay_s, LAST))
 
 
 # --- orders -----------------------------------------------------------------------------
 
-def _order_rows(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("kind", trim_ws("event_type"))
-
-
 def order_pay_timeouts_stream(spark: SparkSession, base: str, job_dir: str | None = None,
                               files_per_batch: int | None = None) -> DataFrame:
     """Paid-or-timed-out per create on the order log streamed in ascending
-    event time; a row earlier than any earlier row is dropped, and a timeout
-    is emitted when event time passes the deadline."""
-    source = arrival_stream(spark, base, "order_events", files_per_batch)
-    job = TwoStageJob(spark, "order_pay_timeouts_stream", source, "epoch_s", job_dir=job_dir)
-
-    def build(rows: DataFrame) -> StageQuery:
-        rows = _order_rows(rows)
-        wanted = (F.col("kind").isin("create", "pay")
-                  & (F.col("_m").isNull() | (F.col("epoch_s") >= F.col("_m"))))
-        return StageQuery(_keyed(rows, ["order_id"], wanted, P.pay_timeouts(PAY_WITHIN_S),
-                                 P.TIMEOUT_OUT, P.TIMEOUT_STATE))
+    event time; a row earlier than any earlier row is dropped.
 
-    job.run({"out": build})
-    return job.output().select(
-        "order_id", "status", _ts("create_s").alias("create_ts"), _ts("pay_s").alias("pay_ts"),
-        F.timestamp_seconds(F.col("create_s") + PAY_WITHIN_S).alias("deadline"))
+    A payment is reported in the batch that brings it, and a timeout once
+    event time passes the deadline.  Only creates that are neither stay open.
+    """
+    def result(creates: DataFrame) -> DataFrame:
+        paid = F.col("_end_time").isNotNull()
+        return creates.select(
+            "order_id", F.when(paid, "paid").otherwise("timeout").alias("status"), _ts("_t").alias("create_ts"),
+            _ts("_end_time").alias("pay_ts"), F.timestamp_seconds(F.col("_t") + PAY_WITHIN_S).alias("deadline"))
+
+    def step(batch: Batch) -> None:
+        rows = batch.arrived(batch.input, "epoch_s").where("_m is null or epoch_s >= _m")
+        rows = lifecycle_events(rows).withColumnRenamed("epoch_s", "_t")
+        batch.log("pays", rows.where("kind = 'pay'").select("order_id", "_t"))
+        # Earlier payments can only meet creates of the same second now.
+        before = batch.before.reached()
+        pays = batch.rows("pays", before)
+        pays = batch.rows("pays").limit(0) if pays is None else pays
+        creates = rows.where("kind = 'create'").select("order_id", "_t")
+        if batch.batch:
+            waiting = spark.read.parquet(f"{job.dir}/open/batch={batch.batch - 1}")
+            creates = creates.unionByName(waiting.select("order_id", "_t"))
+        matched = next_match_within(creates, pays, ["order_id"], "_t", PAY_WITHIN_S)
+        over = F.col("_end_time").isNotNull() | (F.col("_t") + PAY_WITHIN_S <= F.lit(batch.reached()))
+        batch.emit("out", result(matched.where(over)))
+        batch.emit("open", matched.where(~over))
+        batch.forget("pays", batch.reached())
+
+    job = StreamJob(spark, "order_pay_timeouts_stream", job_dir)
+    now = job.run(arrival_stream(spark, base, "order_events", files_per_batch), step)
+    waiting = spark.read.parquet(f"{job.dir}/open/batch={now.batch}")
+    return job.emitted("out").drop("batch").unionByName(result(waiting))
 
 
 def order_pay_status_stream(spark: SparkSession, base: str, job_dir: str | None = None,
                             files_per_batch: int | None = None) -> DataFrame:
     """Order status as an upserted table: 'timeout' at the deadline, corrected
-    when a payment arrives later; returns the final table.
+    when a payment arrives later; returns the table.
 
-    Every status change is appended to the job's status log with its batch
-    and a per-order sequence number; the table is the latest entry per order
-    (merge on read), so a batch costs what it changed, not the table size.
+    The earliest create and payment of every order are kept by range of order
+    ids, and a batch reads the ranges that it touches.  Orders without a
+    payment wait in a table of their own until their deadline.  Every status
+    that a batch sets is appended to the log of changes.
     """
-    source = arrival_stream(spark, base, "order_events", files_per_batch)
-    job = TwoStageJob(spark, "order_pay_status_stream", source, "epoch_s", job_dir=job_dir)
-
-    def build(rows: DataFrame) -> StageQuery:
-        rows = _order_rows(rows)
-        return StageQuery(_keyed(rows, ["order_id"], F.col("kind").isin("create", "pay"),
-                                 P.order_status(PAY_WITHIN_S), P.STATUS_OUT,
-                                 P.STATUS_STATE))
-
-    job.run({"out": build})
-    return latest_status(job.output())
-
-
-def latest_status(log: DataFrame) -> DataFrame:
-    """The status table from a status log: the newest entry per order."""
-    version = F.struct(F.col("batch"), F.col("seq"))
-    latest = log.groupBy("order_id").agg(
-        F.max_by(F.struct("status", "create_s", "pay_s"), version).alias("s"))
-    return latest.select("order_id", F.col("s.status").alias("status"),
-                         _ts("s.create_s").alias("create_ts"), _ts("s.pay_s").alias("pay_ts"))
+    def step(batch: Batch) -> Callable[[], object]:
+        batch.reach(batch.input, "epoch_s")
+        new = first_times(batch.input)
+        touched = orders.combined(new, orders.parts_of(new)).join(new.select("order_id"), "order_id", "left_semi")
+        unpaid = touched.where("p is null").select("order_id", "c")
+        if batch.batch:
+            waiting = spark.read.parquet(f"{job.dir}/open/batch={batch.batch - 1}")
+            unpaid = unpaid.unionByName(waiting.join(new, "order_id", "left_anti").select("order_id", "c"))
+        over = F.col("c") + PAY_WITHIN_S <= F.lit(batch.reached())
+        timeouts = unpaid.where(over).select("order_id", "c", F.lit(None).cast("bigint").alias("p"))
+        batch.emit("changes", touched.where("p is not null").select("order_id", "c", "p").unionByName(timeouts))
+        batch.emit("open", unpaid.where(~over))
+        return lambda: orders.merge(new, batch.batch)
+
+    job = StreamJob(spark, "order_pay_status_stream", job_dir)
+    orders = order_status_table(spark, f"{job.dir}/orders")
+    now = job.run(arrival_stream(spark, base, "order_events", files_per_batch), step)
+    waiting = spark.read.parquet(f"{job.dir}/open/batch={now.batch}")
+    return latest_status(job.emitted("changes"), waiting)
+
+
+def latest_status(changes: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The status table: the newest change of each order, then those still waiting."""
+    newest = changes.groupBy("order_id").agg(F.max_by(F.struct("c", "p"), "batch").alias("s"))
+    known = newest.select("order_id", "s.c", "s.p").join(waiting, "order_id", "left_anti")
+    return status_table(known.unionByName(waiting.select("order_id", "c", F.lit(None).cast("bigint").alias("p"))))
 
 
 # --- ad clicks ------------------------------------------------------------------------------
 
-def capped_clicks(counts: KeyedTable, cap: int = DAILY_CAP, grace_s: int = CAP_GRACE_S):
-    """Sequencer hook: keep the clicks within the first ``cap`` of their
-    user, ad and UTC day in arrival order, plus the one warning (the
-    ``cap + 1``-th), against the counts of earlier batches, and merge this
-    batch's counts.  Dropped clicks leave the stage here.  Only groups that
-    cross the cap in this batch are ranked, under a ``cap + 1`` group limit,
-    so a burst never ships more than that many rows per task."""
-    keys = ["user_id", "ad_id", "_day"]
+def cap_clicks(clicks: DataFrame, counts: KeyedTable, cap: int = DAILY_CAP) -> tuple[DataFrame, DataFrame]:
+    """Clicks within the first ``cap`` of their user, ad and UTC day in arrival
+    order (``_kept``), with the one that raises a warning (``_warn``), and the
+    counts of this batch.
 
-    def after(tagged: DataFrame, batch_id: int) -> DataFrame:
-        rows = tagged.withColumn("_day", floor_to("epoch_s", DAY_S))
-        batch_counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
-        prior = counts.read(before=batch_id)
-        if prior is None:
-            prior = batch_counts.limit(0).select(*keys, F.col("clicks").alias("_prior"))
-        else:
-            prior = prior.select(*keys, F.col("clicks").alias("_prior"))
-        groups = (batch_counts.join(prior, keys, "left")
-                  .select(*keys, F.coalesce("_prior", F.lit(0)).alias("_prior"), "clicks"))
-        easy = groups.where((F.col("_prior") + F.col("clicks") <= cap)
-                            | (F.col("_prior") > cap))
-        hard = groups.where((F.col("_prior") + F.col("clicks") > cap)
-                            & (F.col("_prior") <= cap))
-        simple = (rows.join(easy.where(F.col("_prior") < cap).select(*keys, "_prior"), keys)
-                  .select("*", F.lit(True).alias("_kept"), F.lit(False).alias("_warn")))
-        w = Window.partitionBy(*keys).orderBy("_src", "_pos")
-        ranked = (rows.join(hard.select(*keys, "_prior"), keys)
-                  .withColumn("_rn", F.row_number().over(w)))
-        first = ranked.where(F.col("_rn") <= cap + 1)
-        first = first.select(
-            *[c for c in first.columns if c != "_rn"],
-            (F.col("_prior") + F.col("_rn") <= cap).alias("_kept"),
-            (F.col("_prior") + F.col("_rn") == cap + 1).alias("_warn"))
-        newest = tagged.agg(F.max(F.greatest("epoch_s", F.coalesce("_m", "epoch_s")))).first()[0]
-        counts.merge(batch_counts, batch_id,
-                     keep=F.col("_day") + DAY_S + grace_s >= F.lit(newest or 0))
-        return simple.unionByName(first).drop("_prior")
-
-    return after
-
-
-def click_job(spark: SparkSession, base: str, name: str, job_dir: str | None,
-              files_per_batch: int | None) -> TwoStageJob:
-    source = arrival_stream(spark, base, "ad_clicks", files_per_batch)
-    job = TwoStageJob(spark, name, source, "epoch_s", job_dir=job_dir)
-    counts = KeyedTable(spark, f"{job.dir}/cap_counts", ["user_id", "ad_id", "_day"],
-                        {"clicks": "sum"})
-    job.sequencer.after = capped_clicks(counts)
-    return job
-
-
-def _warnings_query(rows: DataFrame) -> StageQuery:
-    return StageQuery(rows.where(F.col("_warn") & ~F.col("_eos")).select(
-        "user_id", "ad_id",
-        F.date_from_unix_date((F.col("_day") / DAY_S).cast("int")).alias("day"),
-        F.timestamp_seconds("epoch_s").alias("warn_ts"),
-        F.lit(FRAUD_MESSAGE).alias("message")))
+    Earlier clicks are known from ``counts``, of which only the days in this
+    batch are read.  Only groups that cross the cap now are ranked, under a
+    group limit, so a burst ships at most ``cap + 1`` rows per task.
+    """
+    keys = ["user_id", "ad_id", "_day"]
+    rows = clicks.withColumn("_day", floor_to("epoch_s", DAY_S))
+    new = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
+    known = counts.read(counts.parts_of(new))
+    prior = (new.limit(0) if known is None else known).select(*keys, F.col("clicks").alias("_prior"))
+    groups = new.join(prior, keys, "left").withColumn("_prior", F.coalesce("_prior", F.lit(0)))
+    crosses = F.col("_prior") + F.col("clicks") > cap
+    simple = rows.join(groups.where(~crosses).select(*keys), keys).select(
+        "*", F.lit(True).alias("_kept"), F.lit(False).alias("_warn"))
+    order = Window.partitionBy(*keys).orderBy("_src", "_pos")
+    ranked = (rows.join(groups.where(crosses & (F.col("_prior") <= cap)).select(*keys, "_prior"), keys)
+              .withColumn("_seq", F.row_number().over(order)).where(F.col("_seq") <= cap + 1)
+              .withColumn("_seq", F.col("_seq") + F.col("_prior")))
+    ranked = ranked.select("*", (F.col("_seq") <= cap).alias("_kept"), (F.col("_seq") == cap + 1).alias("_warn"))
+    return simple.unionByName(ranked.drop("_seq", "_prior")).where("_kept or _warn"), new
+
+
+def _click_stream(spark: SparkSession, base: str, name: str, job_dir: str | None,
+                  files_per_batch: int | None, windows: Windows | None = None) -> tuple[StreamJob, Progress]:
+    """One pass over the clicks that writes warnings and, if asked for, counts."""
+    job = StreamJob(spark, name, job_dir)
+    counts = KeyedTable(spark, f"{job.dir}/click_counts", ["user_id", "ad_id", "_day"], {"clicks": "sum"},
+                        part=F.col("_day") / DAY_S)
+
+    def step(batch: Batch) -> Callable[[], object]:
+        clicks, new = cap_clicks(batch.arrived(batch.input, "epoch_s"), counts)
+        batch.emit("warnings", clicks.where("_warn").select(
+            "user_id", "ad_id", F.date_from_unix_date((F.col("_day") / DAY_S).cast("int")).alias("day"),
+            _ts("epoch_s").alias("warn_ts"), F.lit(FRAUD_MESSAGE).alias("message")))
+        if windows:
+            windows.step(batch, clicks.where("_kept").withColumn("province", trim_ws("province")))
+        return lambda: counts.merge(new, batch.batch)
+
+    return job, job.run(arrival_stream(spark, base, "ad_clicks", files_per_batch), step)
 
 
 def ad_clicks_by_province_stream(spark: SparkSession, base: str,
                                  job_dir: str | None = None,
                                  files_per_batch: int | None = None) -> DataFrame:
     """Capped clicks per province in 1-hour windows sliding 5 s, streamed;
-    warnings go to a side output of the same job."""
-    job = click_job(spark, base, "ad_clicks_by_province_stream", job_dir, files_per_batch)
-    emit = WindowCloser(f"{job.work}/partials", ["province"], 3600, 5, count="clicks")
-    counts = pane_partials(["province"], "epoch_s", 3600, 5, keep=F.col("_kept"),
-                           key_exprs={"province": trim_ws("province")}, transform=emit)
-    job.run({"out": counts, "warnings": _warnings_query})
-    return job.output().select("window_end", "province", "clicks")
+    the same pass writes the fraud warnings to a table beside it."""
+    windows = Windows(["province"], 3600, 5, count="clicks",
+                      finish=lambda w: w.select("window_end", "province", "clicks"))
+    job, now = _click_stream(spark, base, "ad_clicks_by_province_stream", job_dir, files_per_batch, windows)
+    return job.emitted("out").drop("batch").unionByName(windows.still_open(now))
 
 
 def ad_click_fraud_warnings_stream(spark: SparkSession, base: str,
                                    job_dir: str | None = None,
                                    files_per_batch: int | None = None) -> DataFrame:
     """The first click over 50 per user, ad and UTC day in arrival order."""
-    job = click_job(spark, base, "ad_click_fraud_warnings_stream", job_dir, files_per_batch)
-    job.run({"warnings": _warnings_query})
-    return job.output("warnings").drop("batch")
+    job, _ = _click_stream(spark, base, "ad_click_fraud_warnings_stream", job_dir, files_per_batch)
+    return job.emitted("warnings").drop("batch")
 
 
 # --- payments -------------------------------------------------------------------------------
 
-def _payment_jobs(spark: SparkSession, base: str, name: str, job_dir: str | None,
-                  files_per_batch: int | None) -> tuple[TwoStageJob, TwoStageJob, str]:
-    from tidemark.session import new_job_dir
-    root = job_dir or new_job_dir(spark, name)
-    work = f"{root}/run-{uuid.uuid4().hex[:12]}"
-    orders = TwoStageJob(spark, f"{name}_orders",
-                         arrival_stream(spark, base, "order_events", files_per_batch),
-                         "epoch_s", job_dir=f"{root}/orders")
-    receipts = TwoStageJob(spark, f"{name}_receipts",
-                           arrival_stream(spark, base, "receipts", files_per_batch),
-                           "epoch_s", job_dir=f"{root}/receipts")
-    return orders, receipts, work
-
-
-def _sides(orders: TwoStageJob, receipts: TwoStageJob) -> tuple[DataFrame, DataFrame]:
-    tx = trim_ws("tx_id")
-    o = (orders.stage_rows()
-         .select(tx.alias("tx_id"), "order_id", trim_ws("event_type").alias("event_type"),
-                 F.col("epoch_s").alias("o_t"), "_m", "_eos"))
-    r = (receipts.stage_rows()
-         .select(tx.alias("tx_id"), "pay_channel", F.col("epoch_s").alias("r_t"), "_m",
-                 "_eos"))
-    return o, r
+ORDERS, RECEIPTS = "order_events", "receipts"
+EVENT = ["tx_id", "order_id", "event_type", "pay_channel", "epoch_s", "_side"]
 
 
-OUTPUT = ["tx_id", "status", "order_id", "event_type", "order_ts", "pay_channel",
-          "receipt_ts"]
-
-
-def _finish(df: DataFrame) -> DataFrame:
-    return df.select("tx_id", "status", F.col("order_id").cast("bigint").alias("order_id"), "event_type",
-                     _ts("o_t").alias("order_ts"), "pay_channel", _ts("r_t").alias("receipt_ts"))
+class Reconciliation:
+    """Pairs and leftovers of two streams, kept right by a log of changes.
 
+    ``pairing`` reconciles order events with receipts.  A batch runs it twice
+    over the ids that it touches, without and with its own rows, and logs what
+    differs: new results count 1 and withdrawn ones -1.  Results depend on
+    rows at most ``tolerance_s`` apart, so only the times around the batch are
+    read, as far as rows of the same id follow each other that closely.  Rows
+    without a partner show once both streams have passed their wait.
+    """
 
-def _drain(spark: SparkSession, orders: TwoStageJob, receipts: TwoStageJob, root: str,
-           build) -> None:
-    orders.sequence()
-    receipts.sequence()
-    for _ in range(2):
-        for side in (orders, receipts):
-            if side.has_rows():
-                side.end_marker()
-        run_to_end(build(), root, "out")
+    def __init__(self, spark: SparkSession, pairing: Callable[[DataFrame, DataFrame, int], DataFrame],
+                 tolerance_s: int, reach_back_s: int = 3600):
+        self.spark, self.pairing = spark, pairing
+        self.tolerance, self.reach_back = tolerance_s, reach_back_s
+
+    def passed(self, known: Progress) -> int:
+        """The time whose wait for partners is over on both sides."""
+        return min(known.reached(ORDERS), known.reached(RECEIPTS)) - self.tolerance - 1
+
+    def results(self, rows: DataFrame, passed: int) -> DataFrame:
+        sides = [rows.where(F.col("_side") == side) for side in (ORDERS, RECEIPTS)]
+        found = self.pairing(*sides, self.tolerance)
+        time = F.unix_seconds(F.coalesce("order_ts", "receipt_ts"))
+        return found.where((F.col("status") == "matched") | (time <= F.lit(passed)))
+
+    def around(self, known: Progress, ids: DataFrame, first: int, last: int) -> DataFrame:
+        """Rows of ``ids`` between two times, and those they follow or lead to."""
+        def of_ids(low: int, high: int) -> DataFrame:
+            rows = known.rows("events", low, high)
+            rows = known.rows("events").limit(0) if rows is None else rows
+            return rows.join(ids, F.col("tx_id").eqNullSafe(F.col("_id")), "left_semi")
+
+        margin = self.reach_back
+        while True:
+            low, high = first - margin, last + margin
+            edges = of_ids(low - self.tolerance, low + self.tolerance).union(
+                of_ids(high - self.tolerance, high + self.tolerance))
+            if edges.isEmpty():
+                return of_ids(low, high)
+            margin *= 4
+
+    def step(self, batch: Batch) -> None:
+        for side in (ORDERS, RECEIPTS):
+            batch.reach(batch.input.where(F.col("_side") == side), "epoch_s", side)
+        rows = batch.input.withColumn("tx_id", trim_ws("tx_id"))
+        rows = rows.where((F.col("_side") == RECEIPTS) | (F.col("tx_id") != ""))
+        touched = batch.log("events", rows.withColumn("_t", F.col("epoch_s"))).select("tx_id", "_t")
+        before, now = self.passed(batch.before), self.passed(batch)
+        ended = batch.rows("events", before + 1, now) if now > before else None
+        if ended is not None:
+            touched = touched.union(ended.select("tx_id", "_t"))
+        low, high = touched.agg(F.min("_t"), F.max("_t")).first()
+        rows = self.around(batch, touched.select(F.col("tx_id").alias("_id")).distinct(), low or 0, high or 0)
+        after = self.results(rows, now).withColumn("change", F.lit(1))
+        earlier = self.results(rows.where(F.col("batch") < batch.batch), before).withColumn("change", F.lit(-1))
+        changes = after.unionByName(earlier).groupBy(*OUTPUT).agg(F.sum("change").alias("change"))
+        batch.emit("changes", changes.where("change != 0"))
+
+    def run(self, job: StreamJob, source: DataFrame) -> DataFrame:
+        """All results so far: the changes added up, then rows that still wait."""
+        now = job.run(source, self.step)
+        passed = self.passed(now)
+        net = job.emitted("changes").groupBy(*OUTPUT).agg(F.sum("change").cast("int").alias("n"))
+        shown = net.where("n > 0").select(*OUTPUT, F.explode(F.sequence(F.lit(1), "n"))).drop("col")
+        waiting = now.rows("events", passed + 1)
+        if waiting is None:
+            return shown
+        ids = waiting.select(F.col("tx_id").alias("_id")).distinct()
+        rows = self.around(now, ids, passed + 1, max(now.newest.values()))
+        time = F.unix_seconds(F.coalesce("order_ts", "receipt_ts"))
+        return shown.unionByName(self.results(rows, LAST).where((F.col("status") != "matched") & (time > passed)))
+
+
+def _payment_stream(spark: SparkSession, base: str, name: str, job_dir: str | None, files_per_batch: int | None,
+                    pairing: Callable[[DataFrame, DataFrame, int], DataFrame], tolerance_s: int) -> DataFrame:
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    orders = arrival_stream(spark, base, ORDERS, files_per_batch).withColumns(
+        {"pay_channel": text, "_side": F.lit(ORDERS)})
+    receipts = arrival_stream(spark, base, RECEIPTS, files_per_batch).withColumns(
+        {"order_id": number, "event_type": text, "_side": F.lit(RECEIPTS)})
+    job = StreamJob(spark, name, job_dir)
+    return Reconciliation(spark, pairing, tolerance_s).run(job, orders.select(*EVENT).union(receipts.select(*EVENT)))
 
 
 def reconcile_payments_stream(spark: SparkSession, base: str, job_dir: str | None = None,
-                              files_per_batch: int | None = None,
-                              tolerance_s: int = 5, reorder_s: int = REORDER_S) -> DataFrame:
-    """Every same-id order/receipt pair within 5 s from a stream-stream
-    full outer join; unmatched rows come out once both streams' event time
-    has passed their time plus the tolerance (and the reorder allowance)."""
-    orders, receipts, root = _payment_jobs(spark, base, "reconcile_payments_stream",
-                                           job_dir, files_per_batch)
-
-    def build() -> StageQuery:
-        o, r = _sides(orders, receipts)
-        o = (o.withColumn("o_ts", F.timestamp_seconds("o_t"))
-             .withWatermark("o_ts", f"{reorder_s} seconds")
-             .where(F.when(F.col("o_ts").isNotNull(),
-                           F.col("_eos") | (F.col("tx_id").isNotNull()
-                                            & (F.col("tx_id") != "")))
-                    .otherwise(F.lit(False)))
-             .withColumnRenamed("_eos", "_o_eos").drop("_m"))
-        r = (r.withColumn("r_ts", F.timestamp_seconds("r_t"))
-             .withWatermark("r_ts", f"{reorder_s} seconds")
-             .withColumnRenamed("tx_id", "r_tx").withColumnRenamed("_eos", "_r_eos")
-             .drop("_m"))
-        cond = ((o.tx_id == r.r_tx)
-                & (r.r_ts >= o.o_ts - F.expr(f"INTERVAL {tolerance_s} SECONDS"))
-                & (r.r_ts <= o.o_ts + F.expr(f"INTERVAL {tolerance_s} SECONDS")))
-        joined = o.join(r, cond, "full_outer")
-
-        def shape(batch: DataFrame, _: int) -> DataFrame:
-            rows = batch.where(~F.coalesce(F.col("_o_eos"), F.lit(False))
-                               & ~F.coalesce(F.col("_r_eos"), F.lit(False)))
-            status = (F.when(F.col("o_t").isNotNull() & F.col("r_t").isNotNull(), "matched")
-                      .when(F.col("o_t").isNotNull(), "unmatched_order")
-                      .otherwise("unmatched_receipt"))
-            return rows.select(F.coalesce("tx_id", "r_tx").alias("tx_id"),
-                               status.alias("status"), "order_id", "event_type", "o_t",
-                               "pay_channel", "r_t")
-        return StageQuery(joined, transform=shape)
-
-    _drain(spark, orders, receipts, root, build)
-    return _finish(spark.read.parquet(f"{root}/out"))
+                              files_per_batch: int | None = None, tolerance_s: int = TOLERANCE_S) -> DataFrame:
+    """Every pair of order event and receipt within 5 s on two streams, and the
+    rows without a partner, which a late partner replaces."""
+    return _payment_stream(spark, base, "reconcile_payments_stream", job_dir, files_per_batch,
+                           reconcile_pairs_of, tolerance_s)
 
 
 def reconcile_payments_one_to_one_stream(spark: SparkSession, base: str,
                                          job_dir: str | None = None,
                                          files_per_batch: int | None = None,
-                                         tolerance_s: int = 5,
-                                         reorder_s: int = REORDER_S) -> DataFrame:
-    """One-to-one 5-second reconciliation on two streams: rows wait per id
-    until matched or until event time passes their time plus the tolerance."""
-    orders, receipts, root = _payment_jobs(spark, base, "reconcile_one_to_one_stream",
-                                           job_dir, files_per_batch)
-
-    def build() -> StageQuery:
-        o, r = _sides(orders, receipts)
-        common = ["tx_id", "t", "side", "order_id", "event_type", "pay_channel", "_m", "_eos"]
-        o = o.select("tx_id", F.col("o_t").alias("t"), F.lit(0).alias("side"),
-                     F.col("order_id").cast("string").alias("order_id"),
-                     "event_type", F.lit(None).cast("string").alias("pay_channel"), "_m",
-                     "_eos")
-        r = r.select("tx_id", F.col("r_t").alias("t"), F.lit(1).alias("side"),
-                     F.lit(None).cast("string").alias("order_id"),
-                     F.lit(None).cast("string").alias("event_type"), "pay_channel", "_m",
-                     "_eos")
-
-        def watermarked(df: DataFrame) -> DataFrame:
-            seen = F.greatest(F.col("t"), F.coalesce(F.col("_m"), F.col("t")))
-            return (df.select(*common).withColumn("_seen_ts", F.timestamp_seconds(seen))
-                    .withWatermark("_seen_ts", "1 millisecond"))
-
-        both = watermarked(o).unionByName(watermarked(r))
-        wanted = F.when(F.col("_seen_ts").isNotNull(),
-                        ~F.col("_eos") & F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
-        out = both.where(F.coalesce(wanted, F.lit(False))).groupBy("tx_id") \
-            .applyInPandasWithState(P.one_to_one_pairs(tolerance_s, reorder_s), P.PAIR_OUT,
-                                    P.PAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-        return StageQuery(out)
-
-    _drain(spark, orders, receipts, root, build)
-    return _finish(spark.read.parquet(f"{root}/out"))
+                                         tolerance_s: int = TOLERANCE_S) -> DataFrame:
+    """One-to-one 5-second reconciliation on two streams; a late row replaces
+    the results that it changes."""
+    return _payment_stream(spark, base, "reconcile_payments_one_to_one_stream", job_dir, files_per_batch,
+                           reconcile_one_to_one, tolerance_s)
 
 
 # --- reference SQL ------------------------------------------------------------

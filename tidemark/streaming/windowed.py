@@ -1,149 +1,137 @@
-"""Stage-two builders for windowed aggregates over sequenced rows.
-
-Sliding windows are aggregated as panes (one slide long).  Each row carries
-``_enter``, the first window end (in slides) that it may still count in
-given its arrival watermark ``_m``: a window ending at ``E`` counts a row
-only if ``_m < E + lateness``.  Partials are kept per (keys, pane, enter) in
-Spark's state store and emitted once no later row could still count in any
-window of the pane, which the watermark delay ``size - slide + lateness``
-guarantees.  Window totals are then a change-point sum over the partials.
+"""Windowed counts of a stream, reported as windows close.
+
+A row counts in a window only if it arrived before the window was over, that
+is, while the largest event time of all rows before it was still below the
+window's end (plus an allowance for late rows).  Rows are counted by pane (one
+slide long) and by the first window they still count in.  Those counts are
+logged, and a batch computes the windows that it closes from the log.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.windows import windows_from_panes
-from tidemark.streaming.runner import StageQuery
-
-
-def after_watermark(cond: Column) -> Column:
-    """A filter that Catalyst keeps above the watermark operator.
-
-    Filters that do not mention the event-time column are pushed below
-    ``withWatermark``; the end-of-input marker (and every row) must reach the
-    watermark first, so row filters are phrased through the event time.
-    """
-    return F.when(F.col("ts").isNotNull(), cond).otherwise(F.lit(False))
-
+from tidemark.streaming.job import FIRST, LAST, Batch, Progress
 
-def _ts(col: Column, unit: int) -> Column:
-    return F.timestamp_millis(col) if unit == 1000 else F.timestamp_seconds(col)
+PARTIALS = "partials"
 
 
-def enter_slide(t: Column, m: Column, slide: int, lateness: int = 0) -> Column:
-    """First window end (in slides) a row at ``t`` may count in."""
-    own = F.floor(t / F.lit(slide)) + 1
-    seen = F.floor((m - F.lit(lateness)) / F.lit(slide)) + 1
-    return F.when(m.isNull(), own).otherwise(F.greatest(own, seen)).cast("bigint")
+@dataclass
+class Windows:
+    """Sliding counts by key; times in the unit of ``time_col`` (1 or 1000 per second).
 
-
-def pane_partials(keys: Sequence[str], time_col: str, size: int, slide: int,
-                  unit: int = 1, lateness: int = 0,
-                  keep: Column | None = None,
-                  key_exprs: dict[str, Column] | None = None,
-                  mode: str = "append",
-                  transform: Callable[[DataFrame, int], DataFrame] | None = None
-                  ) -> Callable[[DataFrame], StageQuery]:
-    """Builder of the pane-partial query (times in the unit of ``time_col``).
-
-    In ``append`` mode each partial is emitted once, when final; in
-    ``update`` mode every batch emits the partials it changed, with their
-    counts so far.
-    """
-    k = size // slide
-
-    def build(rows: DataFrame) -> StageQuery:
-        delay_s = (size - slide + lateness) / unit
-        pane = F.floor(F.col(time_col) / F.lit(slide)).cast("bigint")
-        df = (rows.withColumn("ts", _ts(F.col(time_col), unit))
-              .withWatermark("ts", f"{delay_s} seconds")
-              .withColumn("_pane", pane)
-              .withColumn("_enter", enter_slide(F.col(time_col), F.col("_m"), slide, lateness)))
-        wanted = ~F.col("_eos") & (F.col("_enter") <= F.col("_pane") + F.lit(k))
-        if keep is not None:
-            wanted = wanted & keep
-        df = df.where(after_watermark(wanted))
-        for name, expr in (key_exprs or {}).items():
-            df = df.withColumn(name, expr)
-        agg = df.groupBy(F.window("ts", f"{slide / unit} seconds"), "_pane", *keys,
-                         "_enter").agg(F.count(F.lit(1)).alias("n"))
-        return StageQuery(agg.select(*keys, "_pane", "_enter", "n"), mode=mode,
-                          transform=transform)
-
-    build.transform = transform
-    return build
-
-
-def windows_of(partials: DataFrame, keys: Sequence[str], size: int, slide: int,
-               unit: int = 1, count: str = "n", latest: bool = False) -> DataFrame:
-    """Window totals from emitted partials: ``window_start, window_end``.
-
-    ``latest`` reads an update log, where a partial's newest count is its
-    largest one.
-    """
-    keys = list(keys)
-    combine = F.max("n") if latest else F.sum("n")
-    summed = partials.groupBy(*keys, "_pane", "_enter").agg(combine.alias(count))
-    out = windows_from_panes(summed, keys, [count], size, slide)
-    return out.select(_ts(F.col("window_start_n"), unit).alias("window_start"),
-                      _ts(F.col("window_end_n"), unit).alias("window_end"),
-                      *keys, count)
-
-
-class WindowCloser:
-    """Sink step for append-mode pane partials: emit each window once, in
-    the batch where it closes.
-
-    Partials are evicted in time order, so once pane ``p`` is emitted every
-    pane up to ``p`` is final, and so is every window whose last pane is at
-    most ``p``.  The batch's partials are logged; the windows that became
-    final are summed from the log (read only over their pane range) and
-    passed through ``finish`` (a ranking, say).  The windows after the last
-    pane close when the input ends (``remaining``).
+    ``finish`` turns ``window_start, window_end``, keys and ``count`` into the
+    results to report.  With ``revise``, a window is reported again whenever a
+    late row changes it.  ``delay`` is how long after its end a window is
+    first reported (None: at once, while it still grows), and ``lateness`` how
+    long rows may still join it (None: for ever).
     """
 
-    def __init__(self, log_dir: str, keys: Sequence[str], size: int, slide: int,
-                 unit: int = 1, count: str = "n",
-                 finish: Callable[[DataFrame], DataFrame] | None = None):
-        self.log_dir = log_dir
-        self.keys = list(keys)
-        self.size, self.slide, self.unit, self.count = size, slide, unit, count
-        self.finish = finish
-        self.k = size // slide
-
-    def _emit(self, log: DataFrame, lo: int, last: int) -> DataFrame:
-        rows = log.where((F.col("_pane") >= lo - self.k) & (F.col("_pane") <= last))
-        windows = windows_of(rows, self.keys, self.size, self.slide, self.unit, self.count)
-        end_slide = _n(F.col("window_end"), self.unit) / F.lit(self.slide)
-        windows = windows.where((end_slide - 1 >= F.lit(lo)) & (end_slide - 1 <= F.lit(last)))
+    keys: Sequence[str]
+    size: int
+    slide: int
+    time_col: str = "epoch_s"
+    unit: int = 1
+    count: str = "n"
+    finish: Callable[[DataFrame], DataFrame] | None = None
+    revise: bool = False
+    delay: int | None = 0
+    lateness: int | None = 0
+
+    def closed(self, reached: int, wait: int | None) -> int:
+        """The last window end, in slides, that event time has passed by ``wait``."""
+        return LAST if wait is None else (reached - wait) // self.slide
+
+    def partials(self, rows: DataFrame) -> DataFrame:
+        """Counts by key, pane ``_t`` and first window ``_enter``, from rows with ``_m``."""
+        pane = F.floor(F.col(self.time_col) / F.lit(self.slide))
+        enter = pane + 1
+        if self.lateness is not None:
+            seen = F.floor((F.col("_m") - F.lit(self.lateness)) / F.lit(self.slide)) + 1
+            enter = F.greatest(enter, seen)  # the first row has seen nothing: null is left out
+        rows = rows.select(*self.keys, pane.alias("_t"), enter.alias("_enter"))
+        return rows.where(F.col("_enter") <= F.col("_t") + self.size // self.slide).groupBy(
+            *self.keys, "_t", "_enter").agg(F.count(F.lit(1)).alias("n"))
+
+    def totals(self, known: Progress, first: int, last: int) -> DataFrame:
+        """Windows whose end, in slides, lies between ``first`` and ``last``."""
+        k = self.size // self.slide
+        rows = known.rows(PARTIALS, max(FIRST, first - k), last)
+        if rows is None:
+            rows = known.rows(PARTIALS).limit(0)
+        clipped = rows.select(
+            *self.keys, F.greatest("_enter", F.lit(first)).alias("_enter"),
+            (F.least(F.col("_t") + k, F.lit(last)) - k).alias("_pane"), F.col("n").alias(self.count))
+        out = windows_from_panes(clipped.where(F.col("_enter") <= F.col("_pane") + k), list(self.keys),
+                                 [self.count], self.size, self.slide)
+        ts = F.timestamp_millis if self.unit == 1000 else F.timestamp_seconds
+        return out.select(ts("window_start_n").alias("window_start"), ts("window_end_n").alias("window_end"),
+                          *self.keys, self.count, (F.col("window_end_n") / self.slide).cast("bigint").alias("_end"))
+
+    def finished(self, windows: DataFrame) -> DataFrame:
+        windows = windows.drop("_end")
         return self.finish(windows) if self.finish else windows
 
-    def __call__(self, partials: DataFrame, batch_id: int) -> DataFrame:
-        from tidemark.streaming.files import write_once
-        spark = partials.sparkSession
-        write_once(partials, self.log_dir, f"batch={batch_id}")
-        log = spark.read.parquet(self.log_dir)
-        prev = log.where(F.col("batch") < batch_id).agg(F.max("_pane")).first()[0]
-        top = partials.agg(F.max("_pane")).first()[0]
-        lo = -(1 << 62) if prev is None else prev + 1
-        last = top if top is not None and top >= lo else lo - 1
-        return self._emit(log, lo, last)
-
-    def remaining(self, spark) -> DataFrame | None:
-        """Windows still open when the input has ended."""
-        from tidemark.streaming.files import exists
-        if not exists(spark, self.log_dir):
-            return None
-        log = spark.read.parquet(self.log_dir)
-        top = log.agg(F.max("_pane")).first()[0]
-        if top is None:
-            return None
-        return self._emit(log, top + 1, top + self.k)
-
-
-def _n(ts: Column, unit: int) -> Column:
-    return F.unix_millis(ts) if unit == 1000 else F.unix_seconds(ts)
+    def step(self, batch: Batch, rows: DataFrame) -> None:
+        """Log the counts of ``rows`` and report the windows that are due."""
+        k = self.size // self.slide
+        new = batch.log(PARTIALS, self.partials(rows))
+        before, now = self.closed(batch.before.reached(), self.delay), self.closed(batch.reached(), self.delay)
+        first, due = before + 1, F.col("_end") > F.lit(before)
+        if self.revise:
+            low = new.agg(F.min("_enter")).first()[0]
+            first = min(first, LAST if low is None else low)
+            changed = new.where(F.col("_enter") <= F.lit(before)).select(F.explode(F.sequence(
+                F.col("_enter"), F.least(F.col("_t") + k, F.lit(before)))).alias("_end")).distinct()
+            windows = self.totals(batch, first, now)
+            windows = windows.join(changed.withColumn("_again", F.lit(True)), "_end", "left").where(
+                due | F.col("_again")).drop("_again")
+        else:
+            windows = self.totals(batch, first, now)
+        batch.emit("out", self.finished(windows))
+        if self.lateness is not None:
+            batch.forget(PARTIALS, min(now, self.closed(batch.reached(), self.lateness)) - k)
+
+    def still_open(self, known: Progress) -> DataFrame:
+        """What the windows that event time has not passed hold so far."""
+        return self.finished(self.totals(known, self.closed(known.reached(), self.delay) + 1, LAST))
+
+
+@dataclass
+class Merged(Windows):
+    """Tumbling windows over partial results that merge, such as sketches.
+
+    ``build`` makes them from rows and ``merge`` joins those of one window and
+    key, each by output name.
+    """
+
+    build: dict[str, Column] = field(default_factory=dict)
+    merge: dict[str, Column] = field(default_factory=dict)
+
+    def partials(self, rows: DataFrame) -> DataFrame:
+        pane = F.floor(F.col(self.time_col) / F.lit(self.slide))
+        rows = rows.withColumn("_t", pane).where(
+            F.col("_m").isNull() | (F.col("_m") < (F.col("_t") + 1) * self.slide))
+        return rows.groupBy(*self.keys, "_t").agg(
+            (F.max("_t") + 1).alias("_enter"), *[c.alias(n) for n, c in self.build.items()])
+
+    def totals(self, known: Progress, first: int, last: int) -> DataFrame:
+        rows = known.rows(PARTIALS, max(FIRST, first - 1), last - 1)
+        if rows is None:
+            rows = known.rows(PARTIALS).limit(0)
+        merged = rows.groupBy(*self.keys, "_t").agg(*[c.alias(n) for n, c in self.merge.items()])
+        return merged.select(
+            F.timestamp_seconds(F.col("_t") * self.slide).alias("window_start"),
+            F.timestamp_seconds((F.col("_t") + 1) * self.slide).alias("window_end"),
+            *self.keys, *self.merge, (F.col("_t") + 1).alias("_end"))
+
+
+def newest_reports(reports: DataFrame, window: str = "window_end") -> DataFrame:
+    """Each window's results from the newest batch that reported it."""
+    newest = reports.groupBy(window).agg(F.max("batch").alias("batch"))
+    return reports.join(newest, [window, "batch"])
