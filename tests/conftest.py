@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["shop_behavior", "access_log", "app_marketing", "ad_clicks",
-          "login_events", "order_events", "receipts", "feed_lines"]
+          "login_events", "order_events", "receipts", "feed_lines", "app_behavior"]
 
 
 def data_dir(scale: str) -> str:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidemark.plans import payments, shop
+from tidemark.plans import ads, payments, shop, traffic
+from tidemark.sources.access_log import access_log_rejects
 from tidemark.sources.sinks import write_branches
 from tidemark.sources.text_logs import parse_log, read_lines
-from tests.conftest import odd_dir
+from tests.conftest import assert_same, duck, odd_dir
 
 
 def test_text_log_files_parse_into_typed_rows(spark, tmp_path):
@@ -33,6 +34,23 @@ def test_branches_are_written_per_status(spark, tmp_path):
     assert matched.count() == out.where(F.col("status") == "matched").count()
 
 
+def test_rejected_requests_go_to_quarantine(spark, tmp_path):
+    lines = spark.read.parquet(f"{odd_dir()}/access_log.parquet")
+    traffic.write_access_log(lines, str(tmp_path / "log"))
+    bad = spark.read.parquet(str(tmp_path / "log" / "status=rejected")).select("line_id", "line", "reason")
+    assert bad.exceptAll(access_log_rejects(lines)).isEmpty() and bad.count() == access_log_rejects(lines).count() > 0
+    good = spark.read.parquet(str(tmp_path / "log" / "status=parsed"))
+    assert good.count() + bad.count() == lines.count() and good.where("line is not null").isEmpty()
+
+
+def test_click_counts_and_warnings_come_from_one_pass(spark, tmp_path):
+    clicks = spark.read.parquet(f"{odd_dir()}/ad_clicks.parquet")
+    ads.write_click_tables(clicks, str(tmp_path / "clicks"))
+    con = duck(odd_dir())
+    assert_same(spark.read.parquet(str(tmp_path / "clicks" / "warnings")), con.execute(ads.AD_CLICK_FRAUD_WARNINGS_SQL).df())
+    assert_same(spark.read.parquet(str(tmp_path / "clicks" / "counts")), con.execute(ads.AD_CLICKS_BY_PROVINCE_SQL).df())
+
+
 def test_truncated_mean_option(spark):
     df = spark.createDataFrame([(1, 7, 1, "pv", 3600), (2, 7, 1, "pv", 3601)],
                                "user_id long, item_id long, category_id int, "

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, revisions
 from tests.conftest import TABLES, assert_same, data_dir, odd_dir
 
 
@@ -104,6 +104,22 @@ def test_url_rankings_are_revised_and_only_newest_kept(spark, tmp_path):
     assert got.groupBy("window_end", "rank").count().where(F.col("count") > 1).count() == 0
 
 
+@pytest.mark.parametrize("base", [data_dir("0.001"), odd_dir()], ids=["sf0.001", "odd"])
+def test_leaderboard_revisions(spark, base):
+    expected = arrival_duck(base).execute(revisions.HOT_ITEMS_STREAM_REVISIONS_SQL).df()
+    assert_same(revisions.hot_items_stream_revisions(spark, base), expected)
+
+
+def test_deliveries_added_later_report_as_if_read_at_once(spark, tmp_path):
+    base, job_dir, feed = data_dir("0.001"), str(tmp_path / "job"), tmp_path / "feed"
+    feed.mkdir()
+    for part, (first, last) in enumerate([(1, 11), (12, 13), (14, 42)]):
+        duckdb.sql(f"COPY (FROM '{base}/app_behavior.parquet' WHERE batch_no BETWEEN {first} AND {last}) "
+                   f"TO '{feed}/app_behavior-{part}.parquet'")
+        got = revisions.hot_items_stream_revisions(spark, str(feed), job_dir)
+    assert_same(got, arrival_duck(base).execute(revisions.HOT_ITEMS_STREAM_REVISIONS_SQL).df())
+
+
 def test_late_line_revises_the_rankings_of_its_windows(spark, tmp_path):
     # made-up requests; the third comes 30 s after the end of the window up to 00:10:00
     feed, job_dir = tmp_path / "feed", str(tmp_path / "job")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import floor_to
+from tidemark.sources.sinks import written
 
 
 def with_period(df: DataFrame, time_col: str, period_s: int | None,
@@ -69,3 +70,15 @@ def first_over_cap(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return (first_events_of_capped(df, keys, order, cap)
             .where(F.col("_seq") == cap + 1).drop("_seq"))
 
+
+def cap_once(df: DataFrame, keys: Sequence[str], order: Sequence[Column], cap: int,
+             path: str) -> tuple[DataFrame, DataFrame]:
+    """What :func:`apply_cap` and :func:`first_over_cap` return, from one ranking.
+
+    The first events of over-cap groups are written to ``path`` and feed both.
+    """
+    firsts = written(first_events_of_capped(df, keys, order, cap), path)
+    over = firsts.where(F.col("_seq") == cap + 1)
+    under = df.join(over.select(*keys), list(keys), "left_anti")
+    kept = under.unionByName(firsts.where(F.col("_seq") <= cap).drop("_seq"))
+    return kept, over.drop("_seq")

@@ -1,6 +1,6 @@
 """Reconciliation of two event sides that share an id.
 
-Three forms:
+Two forms:
 
 * ``interval_pairs``: every left/right pair with the same id and
   ``|gap| <= tolerance``, plus the rows of either side with no partner.  Both
@@ -78,64 +78,20 @@ def interval_pairs(left: DataFrame, right: DataFrame, key: str, lt: str, rt: str
 
 def one_to_one(left: DataFrame, right: DataFrame, key: str, lt: str, rt: str,
                tolerance: int | None, left_cols: Sequence[str],
-               right_cols: Sequence[str], tie_order: Sequence[Column]) -> DataFrame:
+               right_cols: Sequence[str], tie_order: Sequence[Column],
+               bucket_s: int = 3600) -> DataFrame:
     """Greedy one-to-one pairing of adjacent opposite rows per id.
 
     Returns one row per matched pair (``_status`` = 'matched') and per
     leftover row ('left' or 'right'), with the absent side's columns null.
-    ``tie_order`` breaks ties after time and side (left first).
-    """
-    lcols, rcols = [lt, *left_cols], [rt, *right_cols]
-    both = (left.select(key, F.col(lt).alias("_t"), F.lit(0).alias("_side"),
-                        *lcols, *[F.lit(None).cast(right.schema[c].dataType).alias(c)
-                                  for c in rcols])
-            .unionByName(right.select(
-                key, F.col(rt).alias("_t"), F.lit(1).alias("_side"),
-                *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols],
-                *rcols)))
-    w = Window.partitionBy(key).orderBy(F.col("_t"), F.col("_side"), *tie_order)
-    gap_ok = (F.lit(True) if tolerance is None
-              else (F.col("_t") - F.lag("_t").over(w) <= F.lit(tolerance)))
-    mark = F.coalesce((F.col("_side") != F.lag("_side").over(w)) & gap_ok, F.lit(False))
-    step1 = both.select("*", mark.alias("_mark"), F.row_number().over(w).alias("_rn"))
-    last_plain = F.max(F.when(~F.col("_mark"), F.col("_rn"))).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    even_in_run = ((F.col("_rn") - last_plain - 1) % 2) == 0
-    step2 = step1.select("*", (even_in_run & F.col("_mark")).alias("_take"))
-    prev = {c: F.lag(c).over(w) for c in [*lcols, *rcols]}
-    step3 = step2.select(
-        "*", F.coalesce(F.lead("_take").over(w), F.lit(False)).alias("_taken_next"),
-        *[prev[c].alias(f"_prev_{c}") for c in [*lcols, *rcols]])
-    is_left = F.col("_side") == 0
-    pair_cols = [F.when(is_left, F.col(c)).otherwise(F.col(f"_prev_{c}")).alias(c)
-                 for c in lcols] + \
-                [F.when(~is_left, F.col(c)).otherwise(F.col(f"_prev_{c}")).alias(c)
-                 for c in rcols]
-    pairs = step3.where("_take").select(key, F.lit("matched").alias("_status"),
-                                        *pair_cols)
-    alone = step3.where(~F.col("_take") & ~F.col("_taken_next")).select(
-        key, F.when(is_left, F.lit("left")).otherwise(F.lit("right")).alias("_status"),
-        *[F.col(c) for c in [*lcols, *rcols]])
-    return pairs.unionByName(alone)
-
-
-def one_to_one_bucketed(left: DataFrame, right: DataFrame, key: str, lt: str, rt: str,
-                        tolerance: int, left_cols: Sequence[str],
-                        right_cols: Sequence[str], tie_order: Sequence[Column],
-                        bucket_s: int = 3600) -> DataFrame:
-    """``one_to_one`` with a finite tolerance, split by time buckets.
+    ``tie_order`` breaks ties after time and side (left first); without a
+    ``tolerance`` adjacent rows may be any time apart.
 
-    A mark needs the previous row within ``tolerance``, so each bucket plus
-    the last ``tolerance`` seconds of the bucket before it yields every mark
-    exactly.  Runs of marks may cross buckets: a per-bucket summary (rows,
-    whether a run breaks inside, marks after the last break) is scanned per
-    id to give each bucket the length of the run it continues, and a mark is
-    taken when its place in its run is odd.  No id is ever sorted whole.
+    An id is sorted in buckets of time only.  One summary per bucket (its last
+    row, and how long the run of marks at its end is) is scanned per id and
+    tells the next bucket which row and which run it continues.
     """
-    if bucket_s < tolerance:
-        raise ValueError("buckets must be at least as long as the tolerance")
     lcols, rcols = [lt, *left_cols], [rt, *right_cols]
-    allc = [*lcols, *rcols]
     both = (left.select(key, F.col(lt).alias("_t"), F.lit(0).alias("_side"),
                         *lcols, *[F.lit(None).cast(right.schema[c].dataType).alias(c)
                                   for c in rcols])
@@ -143,68 +99,43 @@ def one_to_one_bucketed(left: DataFrame, right: DataFrame, key: str, lt: str, rt
                 key, F.col(rt).alias("_t"), F.lit(1).alias("_side"),
                 *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols],
                 *rcols)))
-    order = [F.col("_t"), F.col("_side"), *tie_order]
-    bucket = floor_to("_t", bucket_s)
-    # 1. number the rows of each (id, bucket) in order
-    own = both.withColumn("_bucket", bucket)
-    numbered = own.withColumn("_r", F.row_number().over(
-        Window.partitionBy(key, "_bucket").orderBy(*order)))
-    # 2. marks, with the tail of the previous bucket as context (one pass:
-    #    rows near a bucket's end also explode into a copy for the next one)
-    in_tail = F.col("_t") >= F.col("_bucket") + F.lit(bucket_s - tolerance)
-    copies = F.when(in_tail, F.array(F.lit(False), F.lit(True))).otherwise(
-        F.array(F.lit(False)))
-    rows = (numbered.withColumn("_home", F.col("_bucket"))
-            .withColumn("_context", F.explode(copies))
-            .withColumn("_bucket", F.col("_bucket") + F.when(F.col("_context"),
-                                                             F.lit(bucket_s))
-                        .otherwise(F.lit(0))))
-    w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    prev = {c: F.lag(c).over(w) for c in ["_t", "_side", "_home", "_r", *allc]}
-    marked = rows.select(
-        "*", *[prev[c].alias(f"_prev{c}" if c.startswith("_") else f"_prev_{c}")
-               for c in prev])
-    marked = marked.where(~F.col("_context")).withColumn(
-        "_mark", F.coalesce((F.col("_side") != F.col("_prev_side"))
-                            & (F.col("_t") - F.col("_prev_t") <= F.lit(tolerance)),
-                            F.lit(False)))
-    # 3. per-bucket summary and the run length carried into each bucket
-    summary = marked.groupBy(key, "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(~F.col("_mark"), F.col("_r"))).alias("_last_plain"))
-    summary = summary.withColumn(
-        "_trailing", F.col("_n") - F.coalesce(F.col("_last_plain"), F.lit(0)))
-    wb = Window.partitionBy(key).orderBy("_bucket")
-    before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_cum_n", F.sum("_n").over(
-        wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    last_break = F.last(F.when(F.col("_last_plain").isNotNull(),
-                               F.struct(F.col("_trailing").alias("tr"),
-                                        F.col("_cum_n").alias("cn"))),
-                        ignorenulls=True).over(before)
-    summary = summary.select(
-        key, "_bucket",
-        (last_break["tr"] + (F.col("_cum_n") - F.col("_n") - last_break["cn"]))
-        .alias("_carry"))
-    # 4. place in run; odd places are taken
-    plain_so_far = F.max(F.when(~F.col("_mark"), F.col("_r"))).over(
-        Window.partitionBy(key, "_bucket").orderBy("_r")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = marked.join(summary, [key, "_bucket"], "left").withColumn(
-        "_place", F.when(plain_so_far.isNotNull(), F.col("_r") - plain_so_far)
-        .otherwise(F.col("_r") + F.coalesce(F.col("_carry"), F.lit(0))))
-    placed = placed.withColumn("_take", F.col("_mark") & (F.col("_place") % 2 == 1))
-    is_left = F.col("_side") == 0
-    pair_cols = [F.when(is_left, F.col(c)).otherwise(F.col(f"_prev_{c}")).alias(c)
-                 for c in lcols] + \
-                [F.when(~is_left, F.col(c)).otherwise(F.col(f"_prev_{c}")).alias(c)
-                 for c in rcols]
-    taken = placed.where("_take")
-    pairs = taken.select(key, F.lit("matched").alias("_status"), *pair_cols)
-    used = taken.select(key, F.col("_prev_home").alias("_bucket"),
-                        F.col("_prev_r").alias("_r")).unionByName(
-        taken.select(key, "_bucket", "_r"))
-    alone = placed.join(used, [key, "_bucket", "_r"], "left_anti").select(
-        key, F.when(is_left, F.lit("left")).otherwise(F.lit("right")).alias("_status"),
-        *[F.col(c) for c in allc])
+    bucket = [key, "_bucket"]
+    rows = both.withColumn("_bucket", floor_to("_t", bucket_s))
+    rows = rows.withColumn("_r", F.row_number().over(
+        Window.partitionBy(*bucket).orderBy("_t", "_side", *tie_order)))
+    whole = F.struct("_bucket", "_r", "_t", "_side", *lcols, *rcols)
+    inside = Window.partitionBy(*bucket).orderBy("_r")
+    rows = rows.withColumn("_prev", F.lag(whole).over(inside))
+
+    def follows(row: Column, prev: Column) -> Column:
+        near = F.lit(True) if tolerance is None else row["_t"] - prev["_t"] <= F.lit(tolerance)
+        return F.coalesce((row["_side"] != prev["_side"]) & near, F.lit(False))
+
+    # One row per id and bucket: what it passes on, and what it takes over.
+    mark = follows(whole, F.col("_prev"))
+    ends = rows.groupBy(*bucket).agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by(whole, "_r").alias("_first"), F.max_by(whole, "_r").alias("_last"),
+        F.max(F.when(~mark & (F.col("_r") > 1), F.col("_r"))).alias("_plain"))
+    buckets = Window.partitionBy(key).orderBy("_bucket")
+    ends = ends.withColumn("_before", F.lag("_last").over(buckets))
+    breaks = F.when(~follows(F.col("_first"), F.col("_before")), F.lit(1))
+    ends = ends.withColumn("_plain", F.coalesce("_plain", breaks)).withColumn("_rows", F.sum("_n").over(
+        buckets.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Rows of the id up to its last break before this bucket.
+    last_break = F.last(F.col("_rows") - F.col("_n") + F.col("_plain"), ignorenulls=True).over(
+        buckets.rowsBetween(Window.unboundedPreceding, -1))
+    ends = ends.select(*bucket, "_before", (F.col("_rows") - F.col("_n") - last_break).alias("_carry"))
+
+    rows = rows.join(ends, bucket, "left").withColumn("_prev", F.coalesce("_prev", "_before")).withColumn("_mark", mark)
+    plain = F.max(F.when(~F.col("_mark"), F.col("_r"))).over(
+        inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    place = F.coalesce(F.col("_r") - plain, F.col("_r") + F.coalesce("_carry", F.lit(0)))
+    rows = rows.withColumn("_take", F.col("_mark") & (place % 2 == 1))
+    is_left, taken = F.col("_side") == 0, rows.where("_take")
+    pairs = taken.select(key, F.lit("matched").alias("_status"), *[
+        F.when(is_left if c in lcols else ~is_left, F.col(c)).otherwise(F.col("_prev")[c]).alias(c)
+        for c in [*lcols, *rcols]])
+    used = taken.select(key, "_prev._bucket", "_prev._r").union(taken.select(*bucket, "_r"))
+    alone = rows.join(used, [*bucket, "_r"], "left_anti").select(
+        key, F.when(is_left, F.lit("left")).otherwise(F.lit("right")).alias("_status"), *lcols, *rcols)
     return pairs.unionByName(alone)

@@ -16,13 +16,14 @@ from tidemark.functions.text import trim_ws
 from tidemark.functions.timecols import DAY_S, HOUR_S, epoch_ts, window_end_ts
 from tidemark.functions.timecols import day_of as day_of_s
 from tidemark.operators.caps import (
-    apply_cap, first_over_cap, over_cap_groups, with_period)
+    apply_cap, cap_once, first_over_cap, over_cap_groups, with_period)
 from tidemark.operators.windows import sliding_sums
 from tidemark.plans.common import load
 from tidemark.plans.sql_common import day as day_sql
 from tidemark.plans.sql_common import hour_end as hour_sql
 from tidemark.plans.sql_common import trim as trim_sql
 from tidemark.plans.sql_common import ts as ts_sql
+from tidemark.session import new_job_dir
 
 DAILY_CAP = 50
 WINDOW_S = 3600
@@ -49,27 +50,39 @@ def kept_clicks(clicks: DataFrame, cap: int = DAILY_CAP,
     return apply_cap(_with_day(clicks, period_s), [*PAIR, "_period"], click_order(), cap)
 
 
+def _as_warnings(first: DataFrame) -> DataFrame:
+    return first.select(*PAIR, "_period", epoch_ts("epoch_s").alias("warn_ts"),
+                        F.lit(FRAUD_MESSAGE).alias("message"))
+
+
 def fraud_warnings(clicks: DataFrame, cap: int = DAILY_CAP,
                    period_s: int | None = DAY_S) -> DataFrame:
     """The first click over the cap per pair and period."""
-    first = first_over_cap(_with_day(clicks, period_s), [*PAIR, "_period"],
-                           click_order(), cap)
-    return first.select(*PAIR, "_period", epoch_ts("epoch_s").alias("warn_ts"),
-                        F.lit(FRAUD_MESSAGE).alias("message"))
+    return _as_warnings(first_over_cap(_with_day(clicks, period_s), [*PAIR, "_period"], click_order(), cap))
 
 
 def _day(col: str = "_period") -> F.Column:
     return F.date_from_unix_date((F.col(col) / F.lit(DAY_S)).cast("int"))
 
 
+def write_click_tables(clicks: DataFrame, path: str, cap: int = DAILY_CAP) -> None:
+    """Write capped clicks per province and window to ``path/counts``, and the
+    fraud warnings to ``path/warnings``; the cap is applied once for both."""
+    kept, first = cap_once(_with_day(clicks), [*PAIR, "_period"], click_order(), cap, f"{path}/over_cap")
+    warnings = _as_warnings(first).select(*PAIR, _day().alias("day"), "warn_ts", "message")
+    warnings.write.parquet(f"{path}/warnings")
+    counts = sliding_sums(kept.select(trim_ws("province").alias("province"), "epoch_s"), "epoch_s",
+                          WINDOW_S, SLIDE_S, ["province"], {"clicks": F.lit(1).cast("bigint")})
+    counts = counts.select(epoch_ts("window_end_n").alias("window_end"), "province", "clicks")
+    counts.write.parquet(f"{path}/counts")
+
+
 def ad_clicks_by_province(spark: SparkSession, base: str) -> DataFrame:
-    """Kept clicks per province in 1-hour windows sliding every 5 seconds."""
-    kept = kept_clicks(load(spark, base, "ad_clicks")).select(
-        trim_ws("province").alias("province"), "epoch_s")
-    counts = sliding_sums(kept, "epoch_s", WINDOW_S, SLIDE_S, ["province"],
-                          {"clicks": F.lit(1).cast("bigint")})
-    return counts.select(epoch_ts("window_end_n").alias("window_end"), "province",
-                         "clicks")
+    """Kept clicks per province in 1-hour windows sliding every 5 seconds; the
+    same job writes the fraud warnings to a table of their own."""
+    path = new_job_dir(spark, "ad_clicks_by_province")
+    write_click_tables(load(spark, base, "ad_clicks"), path)
+    return spark.read.parquet(f"{path}/counts")
 
 
 def ad_click_fraud_warnings(spark: SparkSession, base: str) -> DataFrame:
@@ -191,7 +204,6 @@ def blacklist(table) -> DataFrame:
 def fraud_blacklist_merge(spark: SparkSession, base: str) -> DataFrame:
     """Replay the click log in arrival batches into the blacklist table."""
     from tidemark.plans.orders import REPLAY_BATCHES, arrival_batches
-    from tidemark.session import new_job_dir
     table = blacklist_table(spark, new_job_dir(spark, "fraud_blacklist_merge"))
     for i, part in enumerate(arrival_batches(load(spark, base, "ad_clicks"), REPLAY_BATCHES)):
         merge_click_batch(table, part, i)

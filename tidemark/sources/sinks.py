@@ -1,4 +1,4 @@
-"""Writing results: one table per result branch, batch or streaming."""
+"""Writing results: tables, and one table per branch of a result."""
 
 from __future__ import annotations
 
@@ -12,16 +12,7 @@ def write_branches(df: DataFrame, path: str, by: str = "status",
     df.write.mode(mode).partitionBy(by).parquet(path)
 
 
-def stream_branches(df: DataFrame, path: str, checkpoint: str, by: str = "status"):
-    """Append a streaming result to ``path`` partitioned by its branch column;
-    returns the started query (exactly once through the file sink log)."""
-    return (df.writeStream.format("parquet").partitionBy(by)
-            .option("path", path).option("checkpointLocation", checkpoint)
-            .outputMode("append").start())
-
-
-def console(df: DataFrame, label: str | None = None, rows: int = 20) -> None:
-    """Print a batch result under an optional label."""
-    if label:
-        print(f"{label}>")
-    df.show(rows, truncate=False)
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a new table at ``path`` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

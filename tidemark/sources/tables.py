@@ -21,6 +21,12 @@ SCHEMAS: dict[str, StructType] = {
         ("user_id", LongType()), ("item_id", LongType()),
         ("category_id", IntegerType()), ("behavior", StringType()),
         ("epoch_s", LongType())),
+    # Behaviour log of the phone app, in numbered delivery batches.
+    "app_behavior": _schema(
+        ("arrival_id", LongType()), ("batch_no", LongType()),
+        ("user_id", LongType()), ("item_id", LongType()),
+        ("category_id", IntegerType()), ("behavior", StringType()),
+        ("epoch_s", LongType())),
     # Web server access log, one raw line per request.
     "access_log": _schema(("line_id", LongType()), ("line", StringType())),
     # App promotion events; time in milliseconds.
