@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import floor_to
+from tidemark.session import new_job_dir
+from tidemark.sources.sinks import written
 
 EXPAND_LIMIT = 16
 CHUNK_SLIDES = 4096
@@ -98,6 +100,36 @@ def windows_from_panes(panes: DataFrame, keys: list[str], names: list[str],
                       end.alias("window_end_n"), *keys, *names)
 
 
+def leading_windows(df: DataFrame, time_col: str, size: int, slide: int, key: str, n: int,
+                    count: str = "n") -> DataFrame:
+    """Counts per ``key`` and sliding window, for keys that may be among the
+    ``n`` most frequent of a window; returns what :func:`windows_from_panes` does.
+
+    Windows are taken in stretches of ``size``.  A key's rows around a stretch
+    bound its count in each window there from above.  The ``n`` keys with the
+    highest bounds are counted first, and the least they reach in any window
+    rules out all keys whose bound is lower, before their windows are expanded.
+    """
+    k = size // slide
+    panes = df.groupBy(key, F.floor(F.col(time_col) / F.lit(slide)).cast("bigint").alias("_pane")).agg(
+        F.count(F.lit(1)).alias(count))
+    block = F.floor(F.col("_pane") / k)
+    # Stretch p has the windows that end after pane p * k, up to pane (p + 1) * k.
+    panes = panes.withColumn("_stretch", F.explode(F.array(block, block + 1)))
+    panes = panes.withColumn("_enter", F.greatest(F.col("_pane") + 1, F.col("_stretch") * k + 1)).withColumn(
+        "_pane", F.least(F.col("_pane"), F.col("_stretch") * k)).where(F.col("_enter") <= F.col("_pane") + k)
+    panes = written(panes, new_job_dir(df.sparkSession, "panes"))  # read several times
+    bounds = panes.groupBy("_stretch", key).agg(F.sum(count).alias("_bound"))
+    order = Window.partitionBy("_stretch").orderBy(F.col("_bound").desc(), key)
+    leaders = bounds.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= n)
+    led = windows_from_panes(panes.join(leaders.select("_stretch", key), ["_stretch", key]), ["_stretch", key], [count], size, slide)
+    led = led.groupBy("_stretch", "window_end_n").agg(F.count(F.lit(1)).alias("_keys"), F.min(count).alias("_least"))
+    least = led.where(F.col("_keys") == n).groupBy("_stretch").agg(
+        F.count(F.lit(1)).alias("_full"), F.min("_least").alias("_least")).where(F.col("_full") == k)
+    chosen = bounds.join(least, "_stretch", "left").where(F.col("_least").isNull() | (F.col("_bound") >= F.col("_least")))
+    return windows_from_panes(panes.join(chosen.select("_stretch", key), ["_stretch", key]), [key], [count], size, slide)
+
+
 def _change_points(panes: DataFrame, keys: list[str], names: list[str],
                    k: int) -> DataFrame:
     first = F.col("_enter") if "_enter" in panes.columns else F.col("_pane") + 1

@@ -54,7 +54,8 @@ def _rank_deliveries(batch: Batch) -> None:
     closed = reached[0][1] // SLIDE_S
     first = min(new.agg(F.min("_t")).first()[0] or LAST, closed) + 1 - PANES
     counts = _by_window(batch.rows("views", first))
-    counts = counts.withColumn("closing", _closing_delivery(reached)).where("closing is not null")
+    ends = counts.select("end").distinct().withColumn("closing", _closing_delivery(reached))
+    counts = counts.join(ends.where("closing is not null"), "end")
     fresh = (F.col("batch") == batch.batch) | (F.col("closing") > F.lit(FIRST))
     reports = counts.where(fresh).select("end", F.when(
         F.col("batch") == batch.batch, F.greatest("batch_no", "closing")).otherwise(F.col("closing")).alias("report"))
