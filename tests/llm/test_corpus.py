@@ -189,11 +189,11 @@ def test_language_is_learned_and_und_without_letters(spark):
     rng = random.Random(1)
     words = {"aa": ["kala", "mila", "tola"], "bb": ["zorg", "wurm", "kern"]}
     rows = [(i, " ".join(rng.choices(words[lang], k=12)), lang) for i in range(60) for lang in [["aa", "bb"][i % 2]]]
-    docs = spark.createDataFrame([*rows, (90, None, "aa"), (91, "12 !", "bb"), (92, "", None)],
+    docs = spark.createDataFrame([*rows, (90, None, "aa"), (91, "12 !", "bb"), (92, "", None), (93, "½ ² ① Ⅳ", "aa")],
                                  "doc_id long, text string, lang string")
     got = by_id(predict_language(docs, F.col("doc_id") < 40))
     assert all(got[i].lang_pred == lang for i, _, lang in rows)
-    assert {got[i].lang_pred for i in (90, 91, 92)} == {"und"}
+    assert {got[i].lang_pred for i in (90, 91, 92, 93)} == {"und"}
     assert all(0 <= r.score <= 1 for r in got.values())
 
 

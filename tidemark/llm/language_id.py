@@ -9,19 +9,19 @@ the sample not learned from makes the probabilities honest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import named
 
 BITS = 15
-ANY_LETTER = re.compile(r"[^\W\d_]")
+ANY_LETTER = regex.compile(r"\p{L}")
 
 
 def ngram_columns(text: str) -> np.ndarray:
