@@ -41,13 +41,6 @@ def test_blacklist_merge_counts_each_batch_once(spark, tmp_path):
     assert warned.exceptAll(ads.blacklist(table).select("user_id", "ad_id", "day")).count() == 0
 
 
-def test_published_lines_equal_feed_lines(spark):
-    from tidemark.plans import ingest
-    base = odd_dir()
-    expected = duck(base).execute(ingest.PUBLISH_FEED_LINES_SQL).df()
-    assert_same(ingest.publish_feed_lines(spark, base), expected)
-
-
 def test_merge_rewrites_touched_parts_only_and_takes_batches_in_any_order(spark, tmp_path):
     columns = "user_id long, ad_id long, province string, city string, epoch_s long"
     table = ads.blacklist_table(spark, str(tmp_path / "bl"))

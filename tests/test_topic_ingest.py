@@ -1,24 +1,17 @@
-"""Topic ingest: starts at the latest offset, resumes, quarantines bad lines."""
+"""Topic ingest: resumes where it stopped, quarantines bad lines."""
 
 from __future__ import annotations
 
-from tidemark.sources.topic import create_folder_topic, publish
 from tidemark.streaming.topic_ingest import behavior_table, ingest_behavior_topic
 
 
-def test_ingest_starts_at_latest_and_resumes(spark, tmp_path):
+def test_ingest_resumes(spark, tmp_path):
     root = str(tmp_path)
-    topic = create_folder_topic(spark, "behavior", f"{root}/topic")
-    lines = lambda rows: spark.createDataFrame([(r,) for r in rows], "value string")
-    # made-up behaviour lines; the first one is published before the job starts
-    publish(lines(["1,2,3,pv,100"]), topic)
-    args = (spark, topic, f"{root}/table", f"{root}/quarantine", f"{root}/ckpt")
-    ingest_behavior_topic(*args)
-    publish(lines(["4,5,6,cart,200", "bad line"]), topic)
-    ingest_behavior_topic(*args)
-    publish(lines(["7,8,9, buy ,300"]), topic)
-    ingest_behavior_topic(*args)
-    ingest_behavior_topic(*args)
+    # made-up behaviour lines, with a folder of files as the source of messages
+    for lines in (["4,5,6,cart,200", "bad line"], ["7,8,9, buy ,300"], []):
+        spark.createDataFrame([(line,) for line in lines], "value string").write.mode("append").parquet(f"{root}/topic")
+        messages = spark.readStream.schema("value string").parquet(f"{root}/topic")
+        ingest_behavior_topic(messages, f"{root}/table", f"{root}/quarantine", f"{root}/ckpt")
     got = sorted((r.user_id, r.behavior, r.epoch_s) for r in
                  behavior_table(spark, f"{root}/table").collect())
     assert got == [(4, "cart", 200), (7, "buy", 300)]

@@ -8,6 +8,7 @@ from tidemark.plans.common import load
 from tidemark.sources.feed_lines import FEEDS, OUTPUT_COLUMNS, classify_feed_lines
 from tidemark.sources.feed_lines import feed_line_rejects as rejects_of
 from tidemark.sources.feed_lines import parse_feed_lines, typed_feed
+from tidemark.sources.topic import as_messages
 
 
 def ingest_feed_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -84,19 +85,9 @@ INGEST_FEED_LINES_SQL = _feed_sql()
 
 # --- publishing raw lines ------------------------------------------------------------
 
-def publish_feed_lines_to(spark: SparkSession, base: str, topic) -> None:
-    """Publish every feed line, unchanged, as one unkeyed message."""
-    from tidemark.sources.topic import publish
-    publish(load(spark, base, "feed_lines"), topic, value="line")
-
-
-def publish_feed_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Publish all feed lines to a new topic; returns the topic's messages."""
-    from tidemark.session import new_job_dir
-    from tidemark.sources.topic import create_folder_topic, messages
-    topic = create_folder_topic(spark, "feed_lines", new_job_dir(spark, "feed_topic"))
-    publish_feed_lines_to(spark, base, topic)
-    return messages(spark, topic)
+def feed_line_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Every feed line, unchanged, as a message for :func:`tidemark.sources.topic.publish`."""
+    return as_messages(load(spark, base, "feed_lines"), "line")
 
 
 PUBLISH_FEED_LINES_SQL = "SELECT line AS value FROM feed_lines"

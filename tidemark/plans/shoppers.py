@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import trim_ws
 from tidemark.functions.timecols import DAY_S, day_of, epoch_ts, floor_to
+from tidemark.operators.ranking import top_n
 from tidemark.plans.common import load, page_view_rows
 from tidemark.plans.sql_common import day as day_sql
 from tidemark.plans.sql_common import trim as trim_sql
@@ -132,6 +133,26 @@ def shopper_profiles(spark: SparkSession, base: str) -> DataFrame:
     return written(profiles, new_job_dir(spark, "shopper_profiles"))
 
 
+def bought_together_of(behavior: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` partners of each item with the most shared buyers.
+
+    Each two items of a buyer are counted once, and only as counts do they
+    leave the tasks that find them; both directions come from one count.
+    """
+    bought = behavior.where((trim_ws("behavior") == "buy") & F.col("item_id").isNotNull()).select(
+        "user_id", "item_id").distinct()
+    pairs = bought.join(bought.withColumnRenamed("item_id", "other_item_id"), "user_id").where("item_id < other_item_id")
+    shared = pairs.groupBy("item_id", "other_item_id").agg(F.count("*").alias("buyers"))
+    back = shared.select(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id"), "buyers")
+    ranked = top_n(shared.unionByName(back), ["item_id"], [F.col("buyers").desc(), F.col("other_item_id").asc()], n)
+    return ranked.select("item_id", F.col("rank").cast("int"), "other_item_id", "buyers")
+
+
+def items_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """For every purchased item, the ten that most of its buyers also bought."""
+    return bought_together_of(load(spark, base, "shop_behavior"))
+
+
 # --- reference SQL ------------------------------------------------------------
 
 _KIND = trim_sql("behavior")
@@ -194,3 +215,13 @@ people AS (
 SELECT user_id, first_seen, last_seen, active_days, views, carts, favourites, purchases, top_category, ad_clicks, province
 FROM people LEFT JOIN categories USING (user_id) LEFT JOIN provinces USING (user_id)
 """
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH bought AS (SELECT DISTINCT user_id, item_id FROM shop_behavior WHERE {_KIND} = 'buy' AND item_id IS NOT NULL),
+shared AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*) AS buyers
+  FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+)
+SELECT item_id, CAST(row_number() OVER w AS INTEGER) AS rank, other_item_id, buyers
+FROM shared WINDOW w AS (PARTITION BY item_id ORDER BY buyers DESC, other_item_id) QUALIFY row_number() OVER w <= 10
+"""

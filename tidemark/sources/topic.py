@@ -1,88 +1,40 @@
-"""Message topics: publish text messages and read them back as a stream.
+"""Message topics on Kafka: publish text messages and read them as a stream.
 
-With ``servers`` set, a topic is a Kafka topic (the Spark Kafka connector
-must be on the classpath).  Without, it is a folder of Parquet segments with
-one ``value`` column, committed once each; Spark's file source then plays
-the consumer, which keeps tests and single-machine runs free of a broker.
-Messages are unkeyed; the value is the UTF-8 text, unchanged.
+The Spark Kafka connector must be on the classpath.  Messages are unkeyed; the
+value is the UTF-8 text, unchanged.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.streaming.files import write_once
-
 
 @dataclass
 class Topic:
-    """Where a topic lives: Kafka (``servers``) or a segment folder."""
+    """A topic and the servers that hold it."""
 
     name: str
-    servers: str | None = None
-    folder: str | None = None
+    servers: str
 
 
-def publish(df: DataFrame, topic: Topic, value: str = "value") -> None:
-    """Publish every row's ``value`` as one unkeyed message."""
-    values = df.select(F.col(value).cast("string").alias("value"))
-    if topic.servers:
-        (values.write.format("kafka")
-         .option("kafka.bootstrap.servers", topic.servers)
-         .option("topic", topic.name).save())
-        return
-    # Segment names start with the publish time, so they sort in publish order.
-    write_once(values, topic.folder, f"segment={time.time_ns():020d}-{uuid.uuid4().hex}")
+def as_messages(df: DataFrame, value: str) -> DataFrame:
+    """One message per row: the text of column ``value``."""
+    return df.select(F.col(value).cast("string").alias("value"))
 
 
-def start_position(spark: SparkSession, path: str) -> str:
-    """Where a consumer started: recorded at ``path`` on its first start and
-    read back on every restart, so "latest" means latest at the first start."""
-    from tidemark.streaming.files import exists
-    if not exists(spark, path):
-        write_once(spark.createDataFrame([(f"{time.time_ns():020d}",)], "since string"),
-                   path.rsplit("/", 1)[0], path.rsplit("/", 1)[1])
-    return spark.read.parquet(path).first()[0]
+def publish(messages: DataFrame, topic: Topic) -> None:
+    """Publish every row's ``value`` as one unkeyed message."""
+    (messages.select("value").write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
+     .option("topic", topic.name).save())
 
 
-def read_stream(spark: SparkSession, topic: Topic, starting: str = "latest",
-                since: str | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, topic: Topic, starting: str = "latest") -> DataFrame:
     """The topic's messages as a stream with one ``value`` column.
 
-    Kafka starts at ``starting`` on the first run and from the checkpoint
-    after that.  A segment folder yields the segments published at or after
-    ``since`` (see ``start_position``), or all of them when it is None.
+    The first run starts at ``starting``; later ones go on from the checkpoint.
     """
-    if topic.servers:
-        return (spark.readStream.format("kafka")
-                .option("kafka.bootstrap.servers", topic.servers)
-                .option("subscribe", topic.name)
-                .option("startingOffsets", starting).load()
-                .select(F.col("value").cast("string").alias("value")))
-    stream = spark.readStream.schema("value string, segment string").parquet(topic.folder)
-    if since is not None:
-        stream = stream.where(F.col("segment") >= F.lit(since))
-    return stream.select("value")
-
-
-def messages(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Every message currently in the topic (batch read)."""
-    if topic.servers:
-        return (spark.read.format("kafka")
-                .option("kafka.bootstrap.servers", topic.servers)
-                .option("subscribe", topic.name).load()
-                .select(F.col("value").cast("string").alias("value")))
-    return spark.read.parquet(topic.folder).select("value")
-
-
-def create_folder_topic(spark: SparkSession, name: str, folder: str) -> Topic:
-    """Create an empty segment-folder topic."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
-    return Topic(name, folder=folder)
+    return as_messages(spark.readStream.format("kafka").option("kafka.bootstrap.servers", topic.servers)
+                       .option("subscribe", topic.name).option("startingOffsets", starting).load(), "value")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tidemark.session import configure
 from tidemark.sources.feed_lines import FEEDS, classify_feed_lines
-from tidemark.sources.topic import Topic, read_stream, start_position
 from tidemark.streaming.files import write_once
 
 BEHAVIOR_COLUMNS = [c for c, _ in FEEDS["behavior"]]
@@ -27,14 +26,13 @@ def typed_behavior_messages(batch: DataFrame) -> DataFrame:
     return classify_feed_lines(lines)
 
 
-def ingest_behavior_topic(spark: SparkSession, topic: Topic, table: str,
-                          quarantine: str, checkpoint: str) -> None:
+def ingest_behavior_topic(messages: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
     """Process every message available now, then stop (resumable).
 
-    The job starts at the latest offset: messages published before its first
-    start are not read.
+    ``messages`` is a stream with a ``value`` column, such as
+    :func:`tidemark.sources.topic.read_stream` returns.
     """
-    configure(spark)
+    configure(messages.sparkSession)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         classified = typed_behavior_messages(batch).persist()
@@ -48,10 +46,9 @@ def ingest_behavior_topic(spark: SparkSession, topic: Topic, table: str,
         finally:
             classified.unpersist()
 
-    since = None if topic.servers else start_position(spark, f"{checkpoint}-start")
-    q = (read_stream(spark, topic, "latest", since).writeStream.foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    query = (messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def behavior_table(spark: SparkSession, table: str) -> DataFrame:
