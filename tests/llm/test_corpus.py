@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm import tokens
 from tidemark.llm.contamination import common_subsequence, find_contamination
 from tidemark.llm.host_reputation import Rule, filter_urls
 from tidemark.llm.language_id import predict_language
@@ -159,6 +160,19 @@ def test_sequences_hold_every_token_once(corpus):
         assert sum(n for _, n in own) <= 1024
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \t", "\u3000"])
+@pytest.mark.parametrize("after", ["", "word", "!", "<s>"])
+def test_long_white_space_keeps_its_ids(monkeypatch, space, after):
+    encoder = tokens.tokenizer(tokenizer_definition())
+    after = next(iter(encoder.special_tokens_set), "") if after == "<s>" else after
+    text = f"begin{space * 301}{after} end{space * 150}"
+    want = tokens.token_ids(encoder, text).tolist()
+    monkeypatch.setattr(tokens, "LONG_SPACE", re.compile(tokens.LONG_SPACE.pattern.replace("20000", "100")))
+    assert tokens.token_ids(encoder, text).tolist() == want
+    monkeypatch.undo()
+    assert len(tokens.token_ids(encoder, f"a{space * 1_000_000}{after}")) > 1
+
+
 def test_two_pieces_replace_one_that_fills_the_gap_worse():
     assert [sorted(b) for b in best_two_fit([6, 3, 2, 2], 10)] == [[0, 2, 3], [1]]
 
