@@ -211,17 +211,58 @@ def test_language_is_learned_and_und_without_letters(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def tree_score(texts: list[list], train: list[list], word_share: float, depth: int = 3) -> list[float]:
+    """Log10 probabilities by a plain suffix tree; texts are lists of tokens that end with 0."""
+    words = Counter(w for t in train for w in t)
+    total, kinds = sum(words.values()), len(words)
+    after: dict[tuple, Counter] = {}
+    for t in train:
+        for i in range(len(t)):
+            for k in range(1, min(i, depth) + 1):
+                after.setdefault(tuple(t[i - k:i]), Counter())[t[i]] += 1
+    state: dict[tuple, bool] = {}
+    alone = {w: (n + kinds / (kinds + 1)) / (total + kinds) for w, n in words.items() if w == 0 or n >= word_share * total}
+    rare = (1 - sum(alone.values())) / (kinds + 1 - len(alone))
+
+    def chance(context: tuple, word: object) -> float:
+        if not context:
+            return alone.get(word, rare)
+        above = chance(context[1:], word)
+        if not is_state(context):
+            return above
+        own = after[context]
+        return (own[word] + len(own) * above) / (sum(own.values()) + len(own))
+
+    def is_state(context: tuple) -> bool:
+        if context not in state:
+            own, gain = after.get(context, Counter()), 0.0
+            for word, n in own.items():
+                above, others = chance(context[1:], word), len(own) - (n == 1)
+                if sum(own.values()) > 1:
+                    gain += n * np.log((n - 1 + others * above) / (sum(own.values()) - 1 + others) / above)
+            state[context] = gain > 0
+        return state[context]
+
+    return [sum(np.log10(chance(tuple(t[max(0, i - depth):i]), t[i])) for i in range(len(t))) for t in texts]
+
+
 def test_scores_of_text_and_base(corpus):
     docs, texts = corpus
-    got = by_id(score_texts(docs, F.col("doc_id") % 7 == 2))
-    count = Counter(w for i, t in texts.items() if i % 7 != 2 for w in [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), 0])
+    split = {i: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), 0] for i, t in texts.items()}
+    train = [t for i, t in split.items() if i % 7 != 2]
+    count = Counter(w for t in train for w in t)
     total = sum(count.values())
-    for i, text in texts.items():
-        words = [*WORD.findall(text or ""), 0]
-        base = sum(np.log10((count[w] + 1) / (total + len(count) + 1)) for w in words)
-        assert (got[i].n_tokens, got[i].train_tokens) == (len(words), total)
-        assert got[i].base_score == pytest.approx(base)
-        assert got[i].score <= 0
+    for word_share, context_share, near in ((0, 1.1, 1e-5), (1.1, 1.1, 1e-5), (0.002, 1.1, 1e-5), (0, 0.01, 0.2)):
+        # Only in the last run are there contexts that every task knows.
+        got = by_id(score_texts(docs, F.col("doc_id") % 7 == 2, 500, 5, word_share, context_share))
+        want = tree_score(list(split.values()), train, word_share)
+        assert got.keys() == texts.keys()
+        for (i, words), score in zip(split.items(), want):
+            base = sum(np.log10((count[w] + 1) / (total + len(count) + 1)) for w in words)
+            assert (got[i].n_tokens, got[i].train_tokens) == (len(words), total)
+            assert got[i].n_known == sum(count[w] > 0 for w in words)
+            assert got[i].base_score == pytest.approx(base)
+            assert got[i].score == pytest.approx(score, rel=near, abs=10 * near), (i, word_share, context_share)
 
 
 def test_reworded_benchmark_passages_are_found(spark, corpus):
