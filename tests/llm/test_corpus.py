@@ -254,7 +254,7 @@ def test_scores_of_text_and_base(corpus):
     total = sum(count.values())
     for word_share, context_share, near in ((0, 1.1, 1e-5), (1.1, 1.1, 1e-5), (0.002, 1.1, 1e-5), (0, 0.01, 0.2)):
         # Only in the last run are there contexts that every task knows.
-        got = by_id(score_texts(docs, F.col("doc_id") % 7 == 2, 500, 5, word_share, context_share))
+        got = by_id(score_texts(docs, F.col("doc_id") % 7 == 2, 5000, 3, 1500, word_share, context_share))
         want = tree_score(list(split.values()), train, word_share)
         assert got.keys() == texts.keys()
         for (i, words), score in zip(split.items(), want):
