@@ -31,9 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, without long strings that occur earlier in the corpus."""
-    kept = remove_repeated_bytes(docs, as_text=True).select("doc_id", "kept")
-    cut = docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("text", F.col("kept")).withColumn(
-        "n_chars", F.length("text").cast("long"))
+    kept = remove_repeated_bytes(docs, as_text=True).select("doc_id", F.col("kept").alias("text"))
+    cut = docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
     return cut.select(docs.columns)
 
 

@@ -199,6 +199,20 @@ def test_large_groups_leave_the_other_shards_even(large):
     assert len(filled) == 24 and others[-1] <= 1.02 * others[0]
 
 
+def test_shards_keep_to_a_small_capacity(spark):
+    rng = random.Random(5)
+    texts = ["x" * rng.randint(0, 60) + str(i % 3000) for i in range(3000)] + ["same text"] * 12 + ["y" * 2000, None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(assign_shards(docs, capacity=1000, most_items=700))
+    filled = Counter()
+    for r in got.values():
+        filled[r.shard] += r.size
+    assert len(got) == len(texts) and sorted(filled) == list(range(len(filled)))
+    assert [n for n in filled.values() if n > 1000] == [2008]
+    assert len(filled) <= sum(filled.values()) / 1000 * 1.01 + 6
+    assert len({got[i].shard for i in range(3000, 3012)}) == 1
+
+
 def test_language_is_learned_and_und_without_letters(spark):
     rng = random.Random(1)
     words = {"aa": ["kala", "mila", "tola"], "bb": ["zorg", "wurm", "kern"]}

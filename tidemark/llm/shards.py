@@ -9,6 +9,7 @@ whatever the corpus holds.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -86,6 +87,23 @@ def even_bins(sizes: list[int], n_bins: int) -> list[int]:
     return [*range(alone), *(alone + b for b in placed)]
 
 
+def shards_of_capacity(groups: DataFrame, capacity: int, groups_per_task: int) -> DataFrame:
+    """``same, shard`` of groups ``same, size``: as few shards of ``capacity`` as each task can do with."""
+    groups = stored(groups, "shard-groups")
+    tasks = groups.count() // groups_per_task + 1
+
+    def place(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("size", "descending"), ("same", "ascending")])
+        own = pa.array(best_fit_decreasing(table["size"].to_pylist(), capacity), pa.int32())
+        return pa.table({"same": table["same"], "task": table["task"], "own": own})
+
+    placed = stored(groups.withColumn("task", F.pmod(F.xxhash64("same"), F.lit(tasks)).cast("int")).groupBy("task").applyInArrow(
+        place, "same string, task int, own int"), "placed-groups")
+    used = placed.groupBy("task").agg((F.max("own") + 1).alias("used"))
+    first = used.select("task", (F.sum("used").over(W.orderBy("task")) - F.col("used")).alias("first"))
+    return placed.join(first, "task").select("same", (F.col("first") + F.col("own")).cast("int").alias("shard"))
+
+
 def assign_shards(docs: DataFrame, n_shards: int | None = None, capacity: int | None = None,
                   extra_bytes: int = 8, most_items: int = 10_000) -> DataFrame:
     """Each document's shard and its place there.
@@ -94,23 +112,31 @@ def assign_shards(docs: DataFrame, n_shards: int | None = None, capacity: int |
     ``capacity`` for as few shards of that many bytes as possible.  ``docs``
     has ``doc_id`` and ``text``; null texts count as empty and stay with empty
     ones.  Returns ``doc_id, size, text_crc32, shard, slot``, with slots from 0
-    without gaps.  Groups over one part in ``most_items`` of the corpus are
+    without gaps.
+
+    For ``n_shards``, groups over one part in ``most_items`` of the corpus are
     placed one by one and the rest in at most ``most_items`` bundles, so at
-    most twice that many sizes come to the driver and go out by broadcast.
+    most twice that many sizes come to the driver and go out by broadcast.  For
+    ``capacity``, every group is placed by itself, in tasks of about
+    ``most_items`` groups; each task may leave one shard partly filled.  Only a
+    group larger than the capacity exceeds it, in a shard of its own.
     """
     text = F.coalesce("text", F.lit(""))
     rows = stored(named(
         docs, (F.octet_length(text) + extra_bytes).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.md5(text.cast("binary")).alias("same")), "shard-sizes")
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"), F.count("*").alias("rows")).first()
+    if not n_shards:
+        placed = shards_of_capacity(rows.groupBy("same").agg(F.sum("size").alias("size")), capacity, most_items)
+        rows = rows.join(placed, "same").select("doc_id", "size", "text_crc32", "shard")
+        return number_rows(rows, "shard", ["doc_id", "text_crc32"], total.rows)
     unit = total.bytes // most_items
     bundle = F.concat(F.lit("bundle "), F.pmod(F.xxhash64("same"), F.lit(most_items)))
     items = (rows.groupBy("same").agg(F.sum("size").alias("size"))
              .groupBy(F.when(F.col("size") > unit, F.col("same")).otherwise(bundle).alias("item"))
              .agg(F.sum("size").alias("size")).collect())
     items.sort(key=lambda r: (-r.size, r.item))
-    sizes = [r.size for r in items]
-    bins = even_bins(sizes, n_shards) if n_shards else best_fit_decreasing(sizes, capacity)
+    bins = even_bins([r.size for r in items], n_shards)
     placed = F.broadcast(docs.sparkSession.createDataFrame(
         [(r.item, b) for r, b in zip(items, bins)], "item string, shard int"))
     rows = (rows.join(placed.withColumnRenamed("shard", "own"), F.col("same") == F.col("item"), "left").drop("item")
