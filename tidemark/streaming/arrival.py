@@ -21,20 +21,22 @@ def arrival_stream(spark: SparkSession, folder: str, name: str,
                    files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` in ``folder`` with arrival positions.
 
-    Files are taken oldest first; within a file rows arrive in stored order.
+    The table is one file or more, or a folder of part files.  Files are taken
+    oldest first; among those of the same time shorter names come first, so
+    that part 2 is before part 10.  Within a file rows arrive in stored order.
     Adds ``_src`` (file modification time and path) and ``_pos`` (row index
     in the file).
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    df = reader.parquet(folder)
+    df = reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    path = F.col("_metadata.file_path")
     return df.select(
         *SCHEMAS[name].fieldNames(),
         F.concat(F.lpad(F.unix_micros(F.col("_metadata.file_modification_time"))
                         .cast("string"), 20, "0"),
-                 F.col("_metadata.file_path")).alias("_src"),
+                 F.lpad(F.length(path).cast("string"), 5, "0"), path).alias("_src"),
         F.col("_metadata.row_index").alias("_pos"))
 
 
