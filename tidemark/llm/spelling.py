@@ -61,7 +61,9 @@ def near_words(words: DataFrame) -> DataFrame:
     """``word, n, other, other_n``: each two words one letter apart, both ways round.
 
     A group of words that differ in one place has at most one word for each
-    letter of the alphabet, so no group grows with the corpus.
+    letter of the alphabet, so no group grows with the corpus.  The nodes are
+    many times the words and are always sorted and merged: a plan that goes by
+    the size of the words would send all nodes to the driver.
     """
     def nodes(skip: int) -> DataFrame:
         at = F.explode(F.sequence(F.lit(0), F.length("word") - skip)).alias("at")
@@ -72,8 +74,8 @@ def near_words(words: DataFrame) -> DataFrame:
             "word", "n", F.xxhash64(left).alias("prefix"), F.xxhash64(right).alias("suffix"), first.alias("first"))
 
     skipped, other = nodes(1), ["prefix", "suffix", F.col("word").alias("other"), F.col("n").alias("other_n")]
-    replaced = skipped.join(skipped.select(*other), ["prefix", "suffix"]).filter("word != other")
-    inserted = skipped.filter("first").join(nodes(0).select(*other), ["prefix", "suffix"])
+    replaced = skipped.join(skipped.select(*other).hint("merge"), ["prefix", "suffix"]).filter("word != other")
+    inserted = skipped.filter("first").join(nodes(0).select(*other).hint("merge"), ["prefix", "suffix"])
     columns = ["word", "n", "other", "other_n"]
     shorter = inserted.select("other", "other_n", "word", "n").toDF(*columns)
     return (replaced.select(*columns).union(inserted.select(*columns)).union(shorter)
@@ -91,7 +93,7 @@ def spelling_forms(words: DataFrame, ratio: int = 2) -> DataFrame:
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("n"), "other")).alias("best"))
     usual = -F.col("best.n") >= ratio * F.col("n")
-    forms = stored(words.join(best, "word", "left").select(
+    forms = stored(words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(usual, F.col("best.other")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(usual, -F.col("best.n")).alias("form_n")), "forms")
     # Each step at least doubles n, so chains are short; each round doubles the steps taken.
@@ -99,8 +101,8 @@ def spelling_forms(words: DataFrame, ratio: int = 2) -> DataFrame:
     roots = forms.filter("form is not null").select("word", F.col("form").alias("root"))
     for _ in range(math.ceil(math.log2(steps)) if steps > 1 else 0):
         onward = roots.toDF("root", "next")
-        roots = stored(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
-    return forms.join(roots, "word", "left").select(
+        roots = stored(roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
+    return forms.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
