@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.sql import functions as F
+
 from tidemark.llm.spelling import near_words
+from tidemark.plans import recommendations
+from tidemark.sources.sinks import written
 
 
 def test_letters_of_words_are_not_sent_to_the_driver(spark, tmp_path):
@@ -11,3 +17,27 @@ def test_letters_of_words_are_not_sent_to_the_driver(spark, tmp_path):
     assert {(r.word, r.other) for r in near.collect()} == {
         ("house", "hause"), ("hause", "house"), ("house", "houses"), ("houses", "house")}
     assert "BroadcastHashJoin" not in near._jdf.queryExecution().toString()
+
+
+def _shuffled(spark) -> set[str]:
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for i in range(blocks.size()) if (name := blocks.apply(i).getName()).startswith("shuffle_")}
+
+
+def test_written_tables_leave_no_shuffled_rows(spark, tmp_path):
+    before = _shuffled(spark)
+    table = written(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), f"{tmp_path}/table")
+    for _ in range(20):
+        if not (left := _shuffled(spark) - before):
+            break
+        time.sleep(0.2)
+    assert not left
+    assert table.count() == 7
+
+
+def test_turns_give_the_same_recommendations(spark, monkeypatch):
+    rows = spark.range(600).select((F.col("id") % 40).alias("user_id"), (F.xxhash64("id") % 30).alias("item_id"))
+    calls = recommendations.in_turns
+    whole = recommendations.recommended(rows).drop("score").collect()
+    monkeypatch.setattr(recommendations, "in_turns", lambda *a: calls(*a, least_rows=100))
+    assert sorted(recommendations.recommended(rows).drop("score").collect()) == sorted(whole)
