@@ -7,6 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from tidemark.llm.spelling import near_words
+from tidemark.operators import windows
 from tidemark.plans import recommendations
 from tidemark.sources.sinks import written
 
@@ -41,3 +42,16 @@ def test_turns_give_the_same_recommendations(spark, monkeypatch):
     whole = recommendations.recommended(rows).drop("score").collect()
     monkeypatch.setattr(recommendations, "in_turns", lambda *a: calls(*a, least_rows=100))
     assert sorted(recommendations.recommended(rows).drop("score").collect()) == sorted(whole)
+
+
+def test_windows_are_spread_over_tasks_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 10)
+    rows = [(i % 3, 7 * i) for i in range(-50, 50)]
+    got = windows.sliding_sums(spark.createDataFrame(rows, "k long, t long"), "t", 60, 5, ["k"], {"n": F.lit(1)})
+    assert got.rdd.getNumPartitions() == 11
+    expected = {(k, end): 0 for k, t in rows for end in range(t // 5 * 5 + 5, t // 5 * 5 + 65, 5)}
+    for k, t in rows:
+        for end in range(t // 5 * 5 + 5, t // 5 * 5 + 65, 5):
+            expected[k, end] += 1
+    assert {(r.k, r.window_end_n): r.n for r in got.collect()} == expected
+    assert got.count() == len(expected)
