@@ -34,21 +34,20 @@ STREAMS = [
 
 
 @pytest.fixture(scope="module")
-def tables(tmp_path_factory) -> tuple[str, str]:
-    """The first rows of each table as one file, and as part files that were all written at the same time."""
-    files, folders = tmp_path_factory.mktemp("files"), tmp_path_factory.mktemp("folders")
+def folders(tmp_path_factory) -> str:
+    """The tables in folders of part files that were all written at the same time."""
+    base = tmp_path_factory.mktemp("folders")
     for name in TABLES:
-        rows = pq.read_table(f"{data_dir('0.001')}/{name}.parquet").slice(0, 20 * PARTS)
-        pq.write_table(rows, files / f"{name}.parquet")
-        (folders / f"{name}.parquet").mkdir()
+        table = pq.read_table(f"{data_dir('0.001')}/{name}.parquet")
+        (base / f"{name}.parquet").mkdir()
+        size = table.num_rows // PARTS + 1
         for part in range(PARTS):
-            path = folders / f"{name}.parquet" / f"part-{part}.parquet"
-            pq.write_table(rows.slice(part * 20, 20), path)
+            path = base / f"{name}.parquet" / f"part-{part}.parquet"
+            pq.write_table(table.slice(part * size, size), path)
             os.utime(path, (1_700_000_000, 1_700_000_000))
-    return str(files), str(folders)
+    return str(base)
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=[s.__name__ for s in STREAMS])
-def test_parts_in_a_folder_are_read_like_one_file(spark, tables, stream):
-    file, folder = tables
-    assert_same(stream(spark, folder), stream(spark, file).toPandas())
+def test_parts_in_a_folder_are_read_like_one_file(spark, folders, stream):
+    assert_same(stream(spark, folders), stream(spark, data_dir("0.001")).toPandas())
