@@ -6,6 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from tidemark.llm.near_duplicates import likely_in
 from tidemark.llm.spelling import near_words
 from tidemark.operators import windows
 from tidemark.plans import recommendations
@@ -55,3 +56,10 @@ def test_windows_are_spread_over_tasks_by_the_number_of_rows(spark, monkeypatch)
             expected[k, end] += 1
     assert {(r.k, r.window_end_n): r.n for r in got.collect()} == expected
     assert got.count() == len(expected)
+
+
+def test_texts_without_a_partner_are_ruled_out_before_a_join(spark):
+    ids = spark.range(-3000, 3000, 3)
+    passed = {r.id for r in spark.range(-100_000, 100_000).filter(likely_in(ids)(F.col("id"))).collect()}
+    assert passed >= set(range(-3000, 3000, 3))
+    assert len(passed) < 2100
