@@ -225,7 +225,7 @@ def test_language_is_learned_and_und_without_letters(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
-def tree_score(texts: list[list], train: list[list], word_share: float, depth: int = 3) -> list[float]:
+def tree_score(texts: list[list], train: list[list], depth: int = 3) -> list[float]:
     """Log10 probabilities by a plain suffix tree; texts are lists of tokens that end with 0."""
     words = Counter(w for t in train for w in t)
     total, kinds = sum(words.values()), len(words)
@@ -235,12 +235,10 @@ def tree_score(texts: list[list], train: list[list], word_share: float, depth: i
             for k in range(1, min(i, depth) + 1):
                 after.setdefault(tuple(t[i - k:i]), Counter())[t[i]] += 1
     state: dict[tuple, bool] = {}
-    alone = {w: (n + kinds / (kinds + 1)) / (total + kinds) for w, n in words.items() if w == 0 or n >= word_share * total}
-    rare = (1 - sum(alone.values())) / (kinds + 1 - len(alone))
 
     def chance(context: tuple, word: object) -> float:
         if not context:
-            return alone.get(word, rare)
+            return (words[word] + kinds / (kinds + 1)) / (total + kinds)
         above = chance(context[1:], word)
         if not is_state(context):
             return above
@@ -266,17 +264,17 @@ def test_scores_of_text_and_base(corpus):
     train = [t for i, t in split.items() if i % 7 != 2]
     count = Counter(w for t in train for w in t)
     total = sum(count.values())
-    for word_share, context_share, near in ((0, 1.1, 1e-5), (1.1, 1.1, 1e-5), (0.002, 1.1, 1e-5), (0, 0.01, 0.2)):
-        # Only in the last run are there contexts that every task knows.
-        got = by_id(score_texts(docs, F.col("doc_id") % 7 == 2, 5000, 3, 1500, word_share, context_share))
-        want = tree_score(list(split.values()), train, word_share)
+    want = tree_score(list(split.values()), train)
+    for shares in ((0, 1.1), (1.1, 1.1), (0.002, 1.1), (0, 0.01), (0.002, 0.004, 0.001), (0.001, 0.002, 1.1)):
+        # Whatever share of the counts every task knows, the scores are those of all counts.
+        got = by_id(score_texts(docs, F.col("doc_id") % 7 == 2, 5000, 3, 1500, *shares))
         assert got.keys() == texts.keys()
         for (i, words), score in zip(split.items(), want):
             base = sum(np.log10((count[w] + 1) / (total + len(count) + 1)) for w in words)
             assert (got[i].n_tokens, got[i].train_tokens) == (len(words), total)
             assert got[i].n_known == sum(count[w] > 0 for w in words)
             assert got[i].base_score == pytest.approx(base)
-            assert got[i].score == pytest.approx(score, rel=near, abs=10 * near), (i, word_share, context_share)
+            assert got[i].score == pytest.approx(score, rel=1e-5, abs=1e-4), (i, shares)
 
 
 def test_reworded_benchmark_passages_are_found(spark, corpus):
